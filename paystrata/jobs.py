@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystrata.plans import enrichment, reports
+from paystrata.plans import audits, enrichment, reports, secured
 from paystrata.sources.datasets import read_table
 
 # The date the HR data describes; reports are computed as of this day.
@@ -88,3 +88,106 @@ def compensation_vs_department_avg(spark: SparkSession, data_dir: str) -> DataFr
 
 def hires_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hires_by_month(read_table(spark, data_dir, "employees"))
+
+
+def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, n) for n in names]
+
+
+def employment_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.employment_type_violations(read_table(spark, data_dir, "employees"))
+
+
+def email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.email_conflicts(read_table(spark, data_dir, "employees"))
+
+
+def employees_without_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.employees_without_salary(*_t(spark, data_dir, "employees", "salaries"))
+
+
+def unknown_department_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.unknown_department_employees(*_t(spark, data_dir, "employees", "departments"))
+
+
+def orphan_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.orphan_salaries(*_t(spark, data_dir, "employees", "salaries"))
+
+
+def salary_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.salary_anomalies(read_table(spark, data_dir, "salaries"), as_of=AS_OF)
+
+
+def duplicate_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.duplicate_employee_ids(read_table(spark, data_dir, "employees"))
+
+
+def update_feed_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.update_feed_resends(read_table(spark, data_dir, "employees_updates"))
+
+
+def new_hires_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.new_hires_from_updates(*_t(spark, data_dir, "employees", "employees_updates"))
+
+
+def title_changes_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.title_changes_from_updates(*_t(spark, data_dir, "employees", "employees_updates"))
+
+
+def manager_span_of_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.manager_span_of_control(read_table(spark, data_dir, "employees"))
+
+
+def manager_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.manager_reference_check(read_table(spark, data_dir, "employees"))
+
+
+def late_salary_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.late_salary_events(read_table(spark, data_dir, "salary_events"))
+
+
+def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.landing_inventory(*_t(spark, data_dir, "employees_updates", "salary_events"))
+
+
+def salary_as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.salary_as_of_date(*_t(spark, data_dir, "employees", "salaries"), as_of="2026-01-01")
+
+
+def pii_column_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+    employees, members = _t(spark, data_dir, "employees", "group_members")
+    return secured.pii_column_mask(employees, members, secured.first_member(members, "pii_hr_access"))
+
+
+def _policy_inputs(spark: SparkSession, data_dir: str):
+    members, entitlements = _t(spark, data_dir, "group_members", "row_entitlements")
+    return _enriched(spark, data_dir), members, entitlements
+
+
+def department_row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched, members, entitlements = _policy_inputs(spark, data_dir)
+    reader = secured.first_entitled_non_admin(members, entitlements)
+    return secured.department_row_filter(enriched, members, entitlements, reader)
+
+
+def secured_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched, members, entitlements = _policy_inputs(spark, data_dir)
+    reader = secured.first_entitled_non_admin(members, entitlements, pii=True)
+    return secured.secured_enriched(enriched, members, entitlements, reader)
+
+
+def secured_payroll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched, members, entitlements = _policy_inputs(spark, data_dir)
+    reader = secured.first_entitled_non_admin(members, entitlements)
+    return secured.secured_payroll_summary(enriched, members, entitlements, reader)
+
+
+def secured_headcount_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched, members, entitlements = _policy_inputs(spark, data_dir)
+    reader = secured.first_entitled_non_admin(members, entitlements)
+    departments = read_table(spark, data_dir, "departments")
+    return secured.secured_headcount_vs_budget(departments, enriched, members, entitlements, reader)
+
+
+def reader_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return secured.reader_access_summary(*_t(spark, data_dir, "group_members", "row_entitlements", "departments"))
