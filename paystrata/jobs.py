@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystrata.plans import audits, enrichment, reports, secured
-from paystrata.sources.datasets import read_table
+from paystrata.operators import changes
+from paystrata.plans import audits, enrichment, history, layers, reports, secured
+from paystrata.schemas import EMPLOYEE_COLUMNS, EMPLOYEES
+from paystrata.session import fresh_folder
+from paystrata.sources.datasets import read_export, read_table, write_csv
+from paystrata.sources.lakehouse import Lakehouse
 
 # The date the HR data describes; reports are computed as of this day.
 AS_OF = "2026-07-01"
@@ -191,3 +195,118 @@ def secured_headcount_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame
 
 def reader_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return secured.reader_access_summary(*_t(spark, data_dir, "group_members", "row_entitlements", "departments"))
+
+
+# -- jobs that write versioned tables ----------------------------------------------
+
+# The date the change feed is merged into the type 2 history.
+APPLY_DATE = "2026-10-01"
+
+
+def new_lakehouse(spark: SparkSession, label: str = "lakehouse") -> Lakehouse:
+    """A fresh lakehouse under the shared checkpoint folder."""
+    return Lakehouse(spark, fresh_folder(spark, label))
+
+
+def bronze_employees_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    lh = new_lakehouse(spark)
+    layers.land_employees(lh, read_table(spark, data_dir, "employees"), layers.run_start())
+    return lh.read("bronze", "employees")
+
+
+def bronze_salaries_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    lh = new_lakehouse(spark)
+    layers.land_salaries(lh, read_table(spark, data_dir, "salaries"), layers.run_start())
+    return lh.read("bronze", "salaries")
+
+
+def bronze_departments_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    lh = new_lakehouse(spark)
+    layers.land_departments(lh, read_table(spark, data_dir, "departments"), layers.run_start())
+    return lh.read("bronze", "departments")
+
+
+def employees_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    employees, updates = _t(spark, data_dir, "employees", "employees_updates")
+    lh = new_lakehouse(spark)
+    lh.commit(employees.select(*EMPLOYEE_COLUMNS), "silver", "employee_snapshot", "WRITE")
+    merged = layers.upsert_employees(lh.read("silver", "employee_snapshot"), updates)
+    lh.commit(merged, "silver", "employee_snapshot", "MERGE (upsert)")
+    return lh.read("silver", "employee_snapshot")
+
+
+def _bronze_employees_twice(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """bronze.employees written at version 0 from the export and version 1 from the upserted snapshot."""
+    employees, updates = _t(spark, data_dir, "employees", "employees_updates")
+    lh = new_lakehouse(spark)
+    layers.land_employees(lh, employees, layers.run_start())
+    layers.land_employees(lh, layers.upsert_employees(employees, updates), layers.run_start())
+    return lh
+
+
+def employees_version_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    lh = _bronze_employees_twice(spark, data_dir)
+    return lh.read("bronze", "employees", version=0).select(*EMPLOYEE_COLUMNS)
+
+
+def employees_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _bronze_employees_twice(spark, data_dir).history("bronze", "employees")
+
+
+def csv_roundtrip_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = fresh_folder(spark, "csv-export")
+    write_csv(read_table(spark, data_dir, "employees"), folder)
+    return read_export(spark, folder, EMPLOYEES, fmt="csv")
+
+
+def scd2_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    lh = new_lakehouse(spark)
+    layers.seed_history(lh, read_table(spark, data_dir, "employees"), AS_OF)
+    return lh.read("silver", "employees")
+
+
+def _merged_history(spark: SparkSession, data_dir: str) -> Lakehouse:
+    employees, updates = _t(spark, data_dir, "employees", "employees_updates")
+    lh = new_lakehouse(spark)
+    layers.seed_history(lh, employees, AS_OF)
+    layers.merge_history(lh, updates, APPLY_DATE)
+    return lh
+
+
+def scd2_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _merged_history(spark, data_dir).read("silver", "employees")
+
+
+def employee_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.employee_history_report(_merged_history(spark, data_dir).read("silver", "employees"))
+
+
+def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.scd2_integrity_check(_merged_history(spark, data_dir).read("silver", "employees"))
+
+
+def headcount_as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    merged = _merged_history(spark, data_dir).read("silver", "employees")
+    return history.headcount_as_of_dates(merged, [AS_OF, APPLY_DATE])
+
+
+def enriched_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    employees, updates, salaries, departments = _t(
+        spark, data_dir, "employees", "employees_updates", "salaries", "departments"
+    )
+    lh = new_lakehouse(spark)
+    before = lh.commit(enrichment.enrich(employees, salaries, departments, as_of=AS_OF), "silver", "employees_enriched", "WRITE")
+    upserted = layers.upsert_employees(employees, updates)
+    after = lh.commit(enrichment.enrich(upserted, salaries, departments, as_of=AS_OF), "silver", "employees_enriched", "WRITE")
+    return changes.change_feed(
+        lh.read("silver", "employees_enriched", version=before),
+        lh.read("silver", "employees_enriched", version=after),
+        "employee_id",
+    )
+
+
+def enriched_zorder_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    lh = new_lakehouse(spark)
+    lh.commit(_enriched(spark, data_dir), "silver", "employees_enriched", "WRITE")
+    layers.compact_enriched(lh)
+    return lh.read("silver", "employees_enriched")

@@ -41,8 +41,12 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
 
 
 # Options that make headed CSV round-trip every value: quotes are doubled,
-# spaces are kept, the empty string is written quoted so it stays distinct
-# from NULL (written as nothing), and values may span lines.
+# spaces are kept, and values may span lines. NULL is written as an empty
+# unquoted field and the empty string as a quoted "" . On reading, an
+# unquoted empty field becomes the NULL marker below (a value no field
+# holds), which Spark turns into NULL, while a quoted "" stays "".
+NULL_MARKER = "\u0000null\u0000"
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -65,7 +69,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "enforceSchema": "false",
     "mode": "FAILFAST",
     "dateFormat": "yyyy-MM-dd",
