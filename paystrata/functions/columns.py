@@ -74,15 +74,30 @@ def plain_number(text: str | Column) -> Column:
 
 
 def event_timestamp(text: str | Column) -> Column:
-    """'YYYY-MM-DD' as midnight UTC, 'YYYY-MM-DD HH:MM:SS' as that time, other text NULL."""
+    """'YYYY-MM-DD' as midnight UTC, 'YYYY-MM-DD HH:MM:SS' as that time in UTC, other text NULL.
+
+    The text is parsed with an explicit UTC offset, so the result does not
+    depend on the session time zone; impossible dates become NULL.
+    """
     trimmed = F.trim(_col(text))
+    pattern = F.lit("yyyy-MM-dd HH:mm:ss XXX")
     return (
-        F.when(trimmed.rlike(DATE_TEXT), F.try_to_timestamp(trimmed, F.lit("yyyy-MM-dd")))
-        .when(trimmed.rlike(DATE_TIME_TEXT), F.try_to_timestamp(trimmed, F.lit("yyyy-MM-dd HH:mm:ss")))
+        F.when(trimmed.rlike(DATE_TEXT), F.try_to_timestamp(F.concat(trimmed, F.lit(" 00:00:00 +00:00")), pattern))
+        .when(trimmed.rlike(DATE_TIME_TEXT), F.try_to_timestamp(F.concat(trimmed, F.lit(" +00:00")), pattern))
         .cast("timestamp")
     )
 
 
+def utc_timestamp(text: str) -> Column:
+    """A 'YYYY-MM-DD HH:MM:SS' literal read as UTC."""
+    return F.to_timestamp(F.lit(f"{text} +00:00"), "yyyy-MM-dd HH:mm:ss XXX")
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_timestamp(_col(ts)) / 86400).cast("int"))
+
+
 def employment_type_ok(employment_type: str | Column = "employment_type") -> Column:
     """True only for an allowed type written exactly; NULL and other text fail."""
     return F.coalesce(_col(employment_type).isin(*ALLOWED_EMPLOYMENT_TYPES), F.lit(False))

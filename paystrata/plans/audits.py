@@ -17,6 +17,7 @@ from paystrata.functions.columns import (
     employment_type_ok,
     event_timestamp,
     text_key,
+    utc_timestamp,
 )
 from paystrata.operators.latest import latest_per_key
 from paystrata.schemas import EMPLOYEE_COLUMNS
@@ -201,7 +202,7 @@ def landing_inventory(updates: DataFrame, events: DataFrame, last_run: str = "20
         ).select(F.lit(feed).alias("feed"), "landing_file", "line_count", "landed_at")
 
     both = files(updates, "employees").unionByName(files(events, "salaries"))
-    cutoff = F.to_timestamp(F.lit(last_run))
+    cutoff = utc_timestamp(last_run)
     return both.withColumn("status", F.when(F.col("landed_at") < cutoff, "ingested").otherwise("pending"))
 
 

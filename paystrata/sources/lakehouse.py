@@ -44,6 +44,8 @@ LOG_SCHEMA = T.StructType(
         T.StructField("rows_added", T.LongType()),
         T.StructField("manifest", T.ArrayType(T.LongType())),
         T.StructField("schema_json", T.StringType()),
+        T.StructField("txn_app", T.StringType()),
+        T.StructField("txn_id", T.LongType()),
     ]
 )
 
@@ -105,13 +107,22 @@ class Lakehouse:
         operation: str,
         mode: str = "overwrite",
         sort_within: list[str] | None = None,
-    ) -> int:
+        txn: tuple[str, int] | None = None,
+    ) -> int | None:
         """Write ``df`` as the next version of ``layer.name`` and return that version.
 
         ``mode`` is ``overwrite`` (the new version holds exactly ``df``) or
-        ``append`` (the previous rows plus ``df``).
+        ``append`` (the previous rows plus ``df``). ``txn`` is an (application,
+        sequence number) pair, such as a streaming query's name and
+        micro-batch id: when the log already holds that application with a
+        number at least as large, the write is skipped and ``None`` returned,
+        so a micro-batch replayed after a failure is not written twice.
         """
         entries = self.log(layer, name)
+        if txn is not None:
+            app, seq = txn
+            if any(e.txn_app == app and e.txn_id is not None and e.txn_id >= seq for e in entries):
+                return None
         version = entries[-1].version + 1 if entries else 0
         if mode == "append" and entries:
             manifest = list(entries[-1].manifest) + [version]
@@ -138,6 +149,8 @@ class Lakehouse:
             added,
             manifest,
             df.schema.json(),
+            txn[0] if txn else None,
+            txn[1] if txn else None,
         )
         (
             self.spark.createDataFrame([entry], LOG_SCHEMA)
