@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.operators import changes
-from paystrata.plans import audits, enrichment, history, layers, reports, secured
+from paystrata.plans import audits, enrichment, history, layers, org, reports, secured
 from paystrata.schemas import EMPLOYEE_COLUMNS, EMPLOYEES
 from paystrata.session import fresh_folder
 from paystrata.sources.datasets import read_export, read_table, write_csv
@@ -310,3 +310,21 @@ def enriched_zorder_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     lh.commit(_enriched(spark, data_dir), "silver", "employees_enriched", "WRITE")
     layers.compact_enriched(lh)
     return lh.read("silver", "employees_enriched")
+
+
+# -- management hierarchy -----------------------------------------------------------
+
+def org_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return org.org_chain_depth(read_table(spark, data_dir, "employees"))
+
+
+def manager_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return org.manager_cycles(read_table(spark, data_dir, "employees"))
+
+
+def org_rollup_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return org.org_rollup_headcount(read_table(spark, data_dir, "employees"))
+
+
+def org_rollup_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    return org.org_rollup_payroll(*_t(spark, data_dir, "employees", "salaries"))
