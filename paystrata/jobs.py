@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.operators import changes
-from paystrata.plans import audits, enrichment, history, layers, org, reports, secured
+from paystrata.plans import audits, enrichment, history, layers, models, org, reports, secured, sketches
 from paystrata.schemas import EMPLOYEE_COLUMNS, EMPLOYEES
 from paystrata.session import fresh_folder
 from paystrata.sources.datasets import read_export, read_table, write_csv
@@ -328,3 +328,32 @@ def org_rollup_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def org_rollup_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     return org.org_rollup_payroll(*_t(spark, data_dir, "employees", "salaries"))
+
+
+def salary_raise_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.salary_raise_history(read_table(spark, data_dir, "salaries"))
+
+
+# -- approximate aggregates ----------------------------------------------------------
+
+def approx_distinct_employees_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_employees_by_department(read_table(spark, data_dir, "employees"))
+
+
+def approx_salary_quantiles_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_salary_quantiles_by_department(_enriched(spark, data_dir))
+
+
+def approx_top_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.top_job_titles(read_table(spark, data_dir, "employees"))
+
+
+# -- learned views ----------------------------------------------------------------------
+
+def salary_outlier_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    employees, salaries = _t(spark, data_dir, "employees", "salaries")
+    return models.salary_outliers(models.salary_features(employees, salaries, AS_OF))
+
+
+def title_normalization_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.title_clusters(*_t(spark, data_dir, "employees", "employees_updates"))

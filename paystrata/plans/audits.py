@@ -352,3 +352,42 @@ WITH pick AS (
 SELECT e.employee_id, p.salary_id, p.base_salary, p.bonus_pct, p.effective_date
 FROM (SELECT DISTINCT employee_id FROM employees) e LEFT JOIN pick p ON p.employee_id = e.employee_id
 """
+
+
+def salary_raise_history(salaries: DataFrame) -> DataFrame:
+    """Each salary change with the previous base salary of the same employee and the raise in percent.
+
+    Exact copies count once; rows without employee or date are left out.
+    Rows are ordered per employee by effective date, then salary id.
+    """
+    from paystrata.operators.sequence import previous_in_key
+
+    dated = salaries.filter(F.col("employee_id").isNotNull() & F.col("effective_date").isNotNull())
+    linked = previous_in_key(
+        dated, "employee_id", ["effective_date", "salary_id"], ["base_salary"], drop_copies=True
+    ).filter(F.col("has_prev"))
+    base, prev = F.col("base_salary"), F.col("prev_base_salary")
+    raise_pct = F.when(prev != 0, (base - prev).cast("double") / prev.cast("double") * 100)
+    return linked.select(
+        "employee_id",
+        "salary_id",
+        F.col("prev_salary_id").alias("prev_salary_id"),
+        "effective_date",
+        "prev_base_salary",
+        "base_salary",
+        raise_pct.alias("raise_pct"),
+    )
+
+
+SALARY_RAISE_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT * FROM salaries WHERE employee_id IS NOT NULL AND effective_date IS NOT NULL),
+l AS (SELECT employee_id, salary_id, effective_date, base_salary,
+             lag(salary_id) OVER w AS prev_salary_id, lag(base_salary) OVER w AS prev_base_salary,
+             row_number() OVER w AS pos
+      FROM s WINDOW w AS (PARTITION BY employee_id ORDER BY effective_date, salary_id))
+SELECT employee_id, salary_id, prev_salary_id, effective_date, prev_base_salary, base_salary,
+       CASE WHEN prev_base_salary <> 0
+            THEN CAST(base_salary - prev_base_salary AS DOUBLE) / CAST(prev_base_salary AS DOUBLE) * 100 END
+         AS raise_pct
+FROM l WHERE pos > 1
+"""
