@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.columns import date_lit
@@ -43,45 +43,7 @@ def scd2_seed(snapshot: DataFrame, columns: Sequence[str], seed_date: str | dt.d
     )
 
 
-def _scd2_parts(
-    history: DataFrame,
-    changes: DataFrame,
-    key: str,
-    columns: Sequence[str],
-    tracked: str,
-    apply_date: str | dt.date | None,
-    order: Sequence[Column] | None,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    changes = changes.filter(F.col(key).isNotNull())
-    winners = (latest_per_key(changes, [key], order) if order is not None else changes).select(*columns)
-    day = date_lit(apply_date)
-    probe = winners.select(F.col(key), F.col(tracked).alias("_new_value"))
-    joined = history.join(probe, key, "left")
-    closes = (
-        F.col("is_current")
-        & F.col("_new_value").isNotNull()
-        & F.col(tracked).isNotNull()
-        & (F.col(tracked) != F.col("_new_value"))
-    )
-    marked = joined.withColumn("_closes", F.coalesce(closes, F.lit(False)))
-    kept = marked.select(
-        *columns,
-        F.when(F.col("_closes"), F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
-        "effective_start_date",
-        F.when(F.col("_closes"), day).otherwise(F.col("effective_end_date")).alias("effective_end_date"),
-    )
-    per_key = marked.groupBy(key).agg(F.max("_closes").alias("_any_closed"))
-    opened = (
-        winners.join(per_key, key, "left")
-        .filter(F.col("_any_closed").isNull() | F.col("_any_closed"))
-        .select(
-            *columns,
-            F.lit(True).alias("is_current"),
-            day.alias("effective_start_date"),
-            F.lit(None).cast("date").alias("effective_end_date"),
-        )
-    )
-    return kept, opened, marked.filter(F.col("_closes"))
+CHANGED = "_changed"
 
 
 def scd2_apply(
@@ -92,6 +54,7 @@ def scd2_apply(
     tracked: str,
     apply_date: str | dt.date | None,
     order: Sequence[Column] | None = None,
+    flag_changes: bool = False,
 ) -> DataFrame:
     """Merge a batch of changes into type 2 history; returns the next history.
 
@@ -102,23 +65,50 @@ def scd2_apply(
     closed, one current row with the change's values opens on that date.
     A key not yet in the history gains that row. Everything else stays.
     Applying the same changes again on the same date changes nothing.
-    """
-    kept, opened, _ = _scd2_parts(history, changes, key, columns, tracked, apply_date, order)
-    return kept.unionByName(opened)
-
 
-def scd2_would_change(
-    history: DataFrame,
-    changes: DataFrame,
-    key: str,
-    columns: Sequence[str],
-    tracked: str,
-    apply_date: str | dt.date | None,
-    order: Sequence[Column] | None = None,
-) -> bool:
-    """Whether :func:`scd2_apply` would close or open any row (stops at the first one)."""
-    _, opened, closing = _scd2_parts(history, changes, key, columns, tracked, apply_date, order)
-    return not (closing.isEmpty() and opened.isEmpty())
+    Plan: the winning changes are unioned with the history rows and every
+    decision is a window over one key's rows (its history plus at most one
+    change), so the merge is a single shuffle on the key and no join.
+    With ``flag_changes`` the result keeps a boolean column ``_changed``
+    marking closed and opened rows, so a writer can tell a no-op merge.
+    """
+    changes = changes.filter(F.col(key).isNotNull())
+    winners = (latest_per_key(changes, [key], order) if order is not None else changes).select(*columns)
+    day = date_lit(apply_date)
+    incoming = winners.select(
+        *columns,
+        F.lit(True).alias("is_current"),
+        day.alias("effective_start_date"),
+        F.lit(None).cast("date").alias("effective_end_date"),
+        F.lit(True).alias("_incoming"),
+    )
+    rows = history.select(*columns, "is_current", "effective_start_date", "effective_end_date").withColumn(
+        "_incoming", F.lit(False)
+    ).unionByName(incoming)
+    per_key = Window.partitionBy(key)
+    new_value = F.max(F.when(F.col("_incoming"), F.col(tracked))).over(per_key)
+    closes = (
+        ~F.col("_incoming")
+        & F.coalesce(F.col("is_current"), F.lit(False))
+        & F.col(tracked).isNotNull()
+        & new_value.isNotNull()
+        & (F.col(tracked) != new_value)
+    )
+    marked = rows.withColumn("_closes", F.coalesce(closes, F.lit(False))).withColumns(
+        {
+            "_any_closed": F.max("_closes").over(per_key),
+            "_in_history": F.max(~F.col("_incoming")).over(per_key),
+        }
+    )
+    opens = F.col("_incoming") & (F.col("_any_closed") | ~F.col("_in_history"))
+    out = marked.filter(~F.col("_incoming") | opens).select(
+        *columns,
+        F.when(F.col("_closes"), F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
+        "effective_start_date",
+        F.when(F.col("_closes"), day).otherwise(F.col("effective_end_date")).alias("effective_end_date"),
+        *([(F.col("_closes") | F.col("_incoming")).alias(CHANGED)] if flag_changes else []),
+    )
+    return out
 
 
 def change_feed(before: DataFrame, after: DataFrame, key: str) -> DataFrame:

@@ -25,14 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.session import fresh_folder
-
-
-def cut_lineage(df: DataFrame, label: str = "round") -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and read it back."""
-    path = fresh_folder(df.sparkSession, f"graph-{label}")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+from paystrata.operators.lineage import cut_lineage
 
 
 def chain_roots(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> DataFrame:

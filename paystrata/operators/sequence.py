@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paystrata.operators.hierarchy import cut_lineage
+from paystrata.operators.lineage import cut_lineage
 
 
 def _equal(a: pd.DataFrame, b: pd.DataFrame) -> pd.Series:

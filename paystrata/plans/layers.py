@@ -102,10 +102,8 @@ def merge_history(lh: Lakehouse, updates: DataFrame, apply_date: str | dt.date)
     Nothing is written when the merge changes no row, so a rerun over the
     same feed on the same date leaves the table and its versions unchanged.
     """
-    args = _history_args(lh, updates, apply_date)
-    if not changes.scd2_would_change(*args):
-        return None
-    return lh.commit(changes.scd2_apply(*args), "silver", "employees", "MERGE")
+    nxt = changes.scd2_apply(*_history_args(lh, updates, apply_date), flag_changes=True)
+    return lh.commit(nxt, "silver", "employees", "MERGE", changed_flag=changes.CHANGED)
 
 
 def compact_enriched(lh: Lakehouse, num_files: int = 8) -> int:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.columns import rounded_mean
 from paystrata.operators.latest import top_k_with_ties
+from paystrata.operators.lineage import cut_lineage
 from paystrata.plans.enrichment import EMPLOYEES_ENRICHED_SQL
 
 
@@ -167,8 +168,14 @@ def compensation_vs_department_avg(enriched: DataFrame) -> DataFrame:
     """Each enriched row's pay beside its department's exact mean pay.
 
     The means are one row per department id, joined back null-safely so the
-    NULL department compares with its own mean.
+    NULL department compares with its own mean. The three needed columns are
+    written once, so the enrichment (and its salary shuffle) runs once for
+    both the means and the rows. A window over the department would instead
+    put a whole department, however large, into one task.
     """
+    enriched = cut_lineage(
+        enriched.select("employee_id", "department_id", "total_monthly_compensation"), "department-pay"
+    )
     means = (
         enriched.groupBy("department_id")
         .agg(

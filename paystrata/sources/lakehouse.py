@@ -108,6 +108,7 @@ class Lakehouse:
         mode: str = "overwrite",
         sort_within: list[str] | None = None,
         txn: tuple[str, int] | None = None,
+        changed_flag: str | None = None,
     ) -> int | None:
         """Write ``df`` as the next version of ``layer.name`` and return that version.
 
@@ -117,6 +118,12 @@ class Lakehouse:
         micro-batch id: when the log already holds that application with a
         number at least as large, the write is skipped and ``None`` returned,
         so a micro-batch replayed after a failure is not written twice.
+
+        ``changed_flag`` names a boolean column of ``df`` that marks changed
+        rows; it is counted while writing and dropped from the table. When
+        no row is marked, the written folder is removed again and no version
+        is added, so a no-op merge costs one pass and leaves the table as it
+        was.
         """
         entries = self.log(layer, name)
         if txn is not None:
@@ -135,12 +142,23 @@ class Lakehouse:
             schema = T.StructType.fromJson(json.loads(entries[-1].schema_json))
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         observation = Observation(f"commit_{layer}_{name}_{version}")
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if changed_flag:
+            metrics.append(F.sum(F.col(changed_flag).cast("long")).alias("changed"))
+        observed = df.observe(observation, *metrics)
+        if changed_flag:
+            observed = observed.drop(changed_flag)
+            df = df.drop(changed_flag)
         if sort_within:
             observed = observed.sortWithinPartitions(*sort_within)
         data_path = f"{self.table_dir(layer, name)}/{VERSION_COLUMN}={version}"
         observed.write.mode("overwrite").parquet(data_path)
-        added = int(observation.get.get("rows", 0))
+        got = observation.get
+        added = int(got.get("rows", 0))
+        if changed_flag and not got.get("changed"):
+            fs, path = self._fs_path(data_path)
+            fs.delete(path, True)
+            return None
         entry = (
             version,
             dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),

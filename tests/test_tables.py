@@ -108,7 +108,7 @@ def test_scd2_apply_rules_and_idempotence(spark):
     ], key=str)
     twice = changes.scd2_apply(once, updates, *args)
     assert twice.exceptAll(once).isEmpty() and once.exceptAll(twice).isEmpty()
-    assert not changes.scd2_would_change(once, updates, *args)
+    assert changes.scd2_apply(once, updates, *args, flag_changes=True).filter("_changed").isEmpty()
 
 
 def test_change_feed_replays_old_into_new(spark):
