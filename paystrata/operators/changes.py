@@ -153,3 +153,30 @@ def change_feed(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
         new_kind.alias("change_type"), *cols
     )
     return removed.unionByName(added)
+
+
+def merge_update(
+    target: DataFrame,
+    source: DataFrame,
+    key: str,
+    assignments: dict[str, Column],
+    condition: Column | None = None,
+) -> DataFrame:
+    """Update target rows that match a source row on ``key`` (and ``condition``).
+
+    ``assignments`` maps a target column to its new value, an expression that
+    may use target columns and source columns prefixed ``src_``; unmatched
+    rows and rows failing ``condition`` keep their values. The source must
+    hold at most one row per key, checked before anything is computed, so a
+    target row never matches twice.
+    """
+    duplicated = source.groupBy(key).count().filter(F.col("count") > 1)
+    if not duplicated.isEmpty():
+        raise ValueError(f"merge source holds several rows for some {key} values")
+    src = source.select(*[F.col(c).alias(f"src_{c}") for c in source.columns])
+    joined = target.join(src, F.col(key) == F.col(f"src_{key}"), "left")
+    matched = F.col(f"src_{key}").isNotNull()
+    if condition is not None:
+        matched = matched & F.coalesce(condition, F.lit(False))
+    updated = {c: F.when(matched, expr).otherwise(F.col(c)).cast(target.schema[c].dataType) for c, expr in assignments.items()}
+    return joined.withColumns(updated).select(*target.columns)

@@ -66,3 +66,28 @@ def filter_departments(
     )
     flagged = df.join(F.broadcast(allowed), F.col(column) == F.col("_allowed"), "left")
     return flagged.filter(admin | F.col("_allowed").isNotNull()).drop("_allowed")
+
+
+def register_policy_functions(spark, database: str, members_table: str, entitlements_table: str) -> None:
+    """Create the policies as SQL functions in ``database``.
+
+    ``is_group_member(reader, group)``, ``mask_pii_string(val, reader)`` and
+    ``dept_row_filter(dept_id, reader)`` read the membership and entitlement
+    tables by name. Spark inlines SQL functions into the calling query, so a
+    call with the session's ``current_user()`` becomes one uncorrelated
+    subquery evaluated once, and the row filter becomes an existence join
+    against the reader's entitlements.
+    """
+    spark.sql(
+        f"CREATE OR REPLACE FUNCTION {database}.is_group_member(reader STRING, grp STRING) RETURNS BOOLEAN "
+        f"RETURN EXISTS (SELECT 1 FROM {members_table} m WHERE m.principal = reader AND m.group_name = grp)"
+    )
+    spark.sql(
+        f"CREATE OR REPLACE FUNCTION {database}.mask_pii_string(val STRING, reader STRING) RETURNS STRING "
+        f"RETURN CASE WHEN {database}.is_group_member(reader, '{PII_GROUP}') THEN val END"
+    )
+    spark.sql(
+        f"CREATE OR REPLACE FUNCTION {database}.dept_row_filter(dept_id STRING, reader STRING) RETURNS BOOLEAN "
+        f"RETURN {database}.is_group_member(reader, '{ADMIN_GROUP}') OR EXISTS "
+        f"(SELECT 1 FROM {entitlements_table} r WHERE r.principal = reader AND r.department_id = dept_id)"
+    )

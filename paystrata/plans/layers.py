@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.columns import employment_type_ok
 from paystrata.operators import changes, quality
+from paystrata.operators.policy import register_policy_functions
 from paystrata.operators.layout import zorder
 from paystrata.plans import enrichment
 from paystrata.plans.audits import feed_order
@@ -193,3 +194,39 @@ SELECT CASE WHEN employee_id IN (SELECT employee_id FROM v1) THEN 'update_postim
        {_ENRICHED_COLS}
 FROM v2 WHERE employee_id IN (SELECT employee_id FROM changed)
 """
+
+
+def land_policies(lh: Lakehouse, group_members: DataFrame, entitlements: DataFrame) -> None:
+    """Land the access lists and create the policy functions over them in the silver database."""
+    lh.commit(group_members, "bronze", "group_members", "WRITE")
+    lh.commit(entitlements, "bronze", "row_entitlements", "WRITE")
+    lh.spark.sql(f"CREATE DATABASE IF NOT EXISTS {lh.database('silver')}")
+    register_policy_functions(
+        lh.spark, lh.database("silver"), lh.qualified("bronze", "group_members"), lh.qualified("bronze", "row_entitlements")
+    )
+
+
+def publish_secured_views(lh: Lakehouse) -> None:
+    """Views that apply the policies for whoever reads them (the session's current user).
+
+    silver.employees_secured masks names and e-mails of the type 2 history;
+    silver.employees_enriched_secured filters the enriched rows to the
+    reader's departments and masks the same two columns.
+    """
+    fn = lh.database("silver")
+    reader = "current_user()"
+    masked = f"{fn}.mask_pii_string(full_name, {reader}) AS full_name, {fn}.mask_pii_string(email, {reader}) AS email"
+    lh.publish_view(
+        "silver",
+        "employees_secured",
+        f"SELECT employee_id, {masked}, department_id, job_title, hire_date, employment_type, manager_id, "
+        f"is_current, effective_start_date, effective_end_date FROM {lh.qualified('silver', 'employees')}",
+    )
+    lh.publish_view(
+        "silver",
+        "employees_enriched_secured",
+        f"SELECT department_id, employee_id, {masked}, job_title, hire_date, employment_type, manager_id, "
+        f"tenure_years, base_salary, bonus_pct, effective_date, total_monthly_compensation, department_name, "
+        f"location, head_count_budget FROM {lh.qualified('silver', 'employees_enriched')} "
+        f"WHERE {fn}.dept_row_filter(department_id, {reader})",
+    )

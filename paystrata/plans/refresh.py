@@ -3,7 +3,8 @@
 Order: the three bronze ingests; both landing streams until every landed
 file is taken (and awaited); enrichment from bronze.employees, so only rows
 passing the employment-type check; the type 2 history seeded if absent and
-merged with the change feed; the gold views. Rerunning with no new files
+merged with the change feed; the gold views; and, when access lists are
+given, the policy functions and the secured silver views. Rerunning with no new files
 changes no table's rows: the ingests overwrite with the same rows, the
 streams find no new file, and the history merge is skipped when it would
 change nothing.
@@ -31,6 +32,8 @@ class RefreshInputs:
     departments: DataFrame
     employee_landing: str
     salary_landing: str
+    group_members: DataFrame | None = None
+    row_entitlements: DataFrame | None = None
 
 
 def daily_refresh(
@@ -55,6 +58,9 @@ def daily_refresh(
     feed = _update_feed(updates)
     layers.merge_history(lh, feed, apply_date)
     layers.publish_gold(lh)
+    if inputs.group_members is not None and inputs.row_entitlements is not None:
+        layers.land_policies(lh, inputs.group_members, inputs.row_entitlements)
+        layers.publish_secured_views(lh)
     return reports.budget_status(spark.table(lh.qualified("gold", "headcount_vs_budget")))
 
 

@@ -50,6 +50,34 @@ LOG_SCHEMA = T.StructType(
 )
 
 
+def manifest_ranges(manifest: list[int]) -> list[tuple[int, int]]:
+    """Commit numbers as sorted, merged inclusive ranges (an append-only table is one range)."""
+    ranges: list[tuple[int, int]] = []
+    for v in sorted(set(manifest)):
+        if ranges and v == ranges[-1][1] + 1:
+            ranges[-1] = (ranges[-1][0], v)
+        else:
+            ranges.append((v, v))
+    return ranges
+
+
+def manifest_filter(manifest: list[int]):
+    """A partition filter on ``_version`` selecting exactly the commits of ``manifest``."""
+    cond = None
+    for lo, hi in manifest_ranges(manifest):
+        part = F.col(VERSION_COLUMN) == lo if lo == hi else F.col(VERSION_COLUMN).between(lo, hi)
+        cond = part if cond is None else cond | part
+    return cond
+
+
+def manifest_sql(manifest: list[int]) -> str:
+    parts = [
+        f"{VERSION_COLUMN} = {lo}" if lo == hi else f"{VERSION_COLUMN} BETWEEN {lo} AND {hi}"
+        for lo, hi in manifest_ranges(manifest)
+    ]
+    return " OR ".join(parts)
+
+
 class Lakehouse:
     """A root folder of layered, versioned tables plus their catalog entries.
 
@@ -62,6 +90,7 @@ class Lakehouse:
         self.root = root.rstrip("/")
         self.database_prefix = database_prefix
         self.register = register
+        self._logs: dict[tuple[str, str], list] = {}
 
     # -- layout ---------------------------------------------------------
     def table_dir(self, layer: str, name: str) -> str:
@@ -88,11 +117,20 @@ class Lakehouse:
         return bool(fs.exists(path))
 
     def log(self, layer: str, name: str) -> list:
-        """All commits of a table, oldest first (small metadata rows)."""
+        """All commits of a table, oldest first (small metadata rows).
+
+        The log is listed once per table and then kept up to date by this
+        object's own commits (one writer per table).
+        """
+        cached = self._logs.get((layer, name))
+        if cached is not None:
+            return cached
         if not self.exists(layer, name):
             return []
         rows = self.spark.read.schema(LOG_SCHEMA).json(f"{self._log_dir(layer, name)}/*").collect()
-        return sorted(rows, key=lambda r: r.version)
+        entries = sorted(rows, key=lambda r: r.version)
+        self._logs[(layer, name)] = entries
+        return entries
 
     def latest_version(self, layer: str, name: str) -> int | None:
         entries = self.log(layer, name)
@@ -170,12 +208,9 @@ class Lakehouse:
             txn[0] if txn else None,
             txn[1] if txn else None,
         )
-        (
-            self.spark.createDataFrame([entry], LOG_SCHEMA)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self._log_dir(layer, name)}/{version:020d}")
-        )
+        log_df = self.spark.createDataFrame([entry], LOG_SCHEMA)
+        log_df.coalesce(1).write.mode("errorifexists").json(f"{self._log_dir(layer, name)}/{version:020d}")
+        self._logs[(layer, name)] = [*entries, log_df.collect()[0]]
         if self.register:
             self._register(layer, name, df.schema, manifest)
         return version
@@ -200,7 +235,7 @@ class Lakehouse:
         return (
             self.spark.read.schema(with_version)
             .parquet(self.table_dir(layer, name))
-            .filter(F.col(VERSION_COLUMN).isin(list(entry.manifest)))
+            .filter(manifest_filter(list(entry.manifest)))
             .drop(VERSION_COLUMN)
         )
 
@@ -219,10 +254,9 @@ class Lakehouse:
     def _register(self, layer: str, name: str, schema: T.StructType, manifest: list[int]) -> None:
         self._ensure_database(layer)
         cols = ", ".join(f"`{f.name}`" for f in schema.fields)
-        versions = ", ".join(str(v) for v in manifest)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS "
-            f"SELECT {cols} FROM parquet.`{self.table_dir(layer, name)}` WHERE {VERSION_COLUMN} IN ({versions})"
+            f"SELECT {cols} FROM parquet.`{self.table_dir(layer, name)}` WHERE {manifest_sql(manifest)}"
         )
 
     def publish_view(self, layer: str, name: str, sql: str) -> None:

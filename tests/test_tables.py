@@ -133,3 +133,14 @@ def test_seed_only_when_absent(spark, sf01):
     assert layers.seed_history(lh, employees, "2026-07-01")
     assert not layers.seed_history(lh, employees.limit(3), "2026-07-02")
     assert lh.read("silver", "employees").count() == employees.count()
+
+
+def test_merge_update_assigns_only_matching_rows(spark):
+    target = spark.createDataFrame([(1, "a", True), (2, "b", True), (3, "c", True)], "k long, v string, live boolean")
+    source = spark.createDataFrame([(1, "A"), (2, "b"), (9, "z")], "k long, v string")
+    out = changes.merge_update(
+        target, source, "k", {"live": F.lit(False), "v": F.col("src_v")}, condition=F.col("v") != F.col("src_v")
+    )
+    assert sorted(rows_of_spark(out)) == [(1, "A", False), (2, "b", True), (3, "c", True)]
+    with pytest.raises(ValueError):
+        changes.merge_update(target, source.unionByName(source), "k", {"live": F.lit(False)})
