@@ -20,7 +20,7 @@ from paystrata.operators.layout import zorder
 from paystrata.plans import enrichment
 from paystrata.plans.audits import feed_order
 from paystrata.schemas import EMPLOYEE_COLUMNS
-from paystrata.sources.lakehouse import Lakehouse
+from paystrata.sources.lakehouse import Lakehouse, input_fingerprint
 
 EMPLOYMENT_TYPE_CHECK = "valid_employment_type"
 
@@ -37,24 +37,29 @@ def with_lineage(df: DataFrame, source_file: str, ingested_at: dt.datetime) -> D
     )
 
 
-def land_employees(lh: Lakehouse, employees: DataFrame, ingested_at: dt.datetime) -> int:
+def land_employees(lh: Lakehouse, employees: DataFrame, ingested_at: dt.datetime) -> int | None:
     """Land the employee export: passing rows to bronze.employees, failing rows to quarantine.
 
     The check splits the rows before anything is written; the quarantine is
     written first, so bronze.employees never holds a row that fails it.
+    Landing the same export files again writes nothing (see ``source`` in
+    :meth:`Lakehouse.commit`).
     """
+    source = input_fingerprint(employees)
     tagged = with_lineage(employees.select(*EMPLOYEE_COLUMNS), "employees.csv", ingested_at)
     passing, failing = quality.split_by_check(tagged, employment_type_ok())
-    lh.commit(failing, "bronze", "employees_quarantine", "WRITE (quarantine)")
-    return lh.commit(passing, "bronze", "employees", f"WRITE (check {EMPLOYMENT_TYPE_CHECK})")
+    lh.commit(failing, "bronze", "employees_quarantine", "WRITE (quarantine)", source=source)
+    return lh.commit(passing, "bronze", "employees", f"WRITE (check {EMPLOYMENT_TYPE_CHECK})", source=source)
 
 
-def land_salaries(lh: Lakehouse, salaries: DataFrame, ingested_at: dt.datetime) -> int:
-    return lh.commit(with_lineage(salaries, "salaries.csv", ingested_at), "bronze", "salaries", "WRITE")
+def land_salaries(lh: Lakehouse, salaries: DataFrame, ingested_at: dt.datetime) -> int | None:
+    tagged = with_lineage(salaries, "salaries.csv", ingested_at)
+    return lh.commit(tagged, "bronze", "salaries", "WRITE", source=input_fingerprint(salaries))
 
 
-def land_departments(lh: Lakehouse, departments: DataFrame, ingested_at: dt.datetime) -> int:
-    return lh.commit(with_lineage(departments, "departments.csv", ingested_at), "bronze", "departments", "WRITE")
+def land_departments(lh: Lakehouse, departments: DataFrame, ingested_at: dt.datetime) -> int | None:
+    tagged = with_lineage(departments, "departments.csv", ingested_at)
+    return lh.commit(tagged, "bronze", "departments", "WRITE", source=input_fingerprint(departments))
 
 
 def without_lineage(df: DataFrame) -> DataFrame:
@@ -74,7 +79,8 @@ def build_enriched(lh: Lakehouse, as_of: str | dt.date) -> int:
         without_lineage(lh.read("bronze", "departments")),
         as_of=as_of,
     )
-    return lh.commit(enriched, "silver", "employees_enriched", "WRITE")
+    source = lh.version_tag(("bronze", "employees"), ("bronze", "salaries"), ("bronze", "departments")) + f"|{as_of}"
+    return lh.commit(enriched, "silver", "employees_enriched", "WRITE", source=source)
 
 
 def seed_history(lh: Lakehouse, employees: DataFrame, seed_date: str | dt.date) -> bool:
@@ -198,8 +204,8 @@ FROM v2 WHERE employee_id IN (SELECT employee_id FROM changed)
 
 def land_policies(lh: Lakehouse, group_members: DataFrame, entitlements: DataFrame) -> None:
     """Land the access lists and create the policy functions over them in the silver database."""
-    lh.commit(group_members, "bronze", "group_members", "WRITE")
-    lh.commit(entitlements, "bronze", "row_entitlements", "WRITE")
+    lh.commit(group_members, "bronze", "group_members", "WRITE", source=input_fingerprint(group_members))
+    lh.commit(entitlements, "bronze", "row_entitlements", "WRITE", source=input_fingerprint(entitlements))
     lh.spark.sql(f"CREATE DATABASE IF NOT EXISTS {lh.database('silver')}")
     register_policy_functions(
         lh.spark, lh.database("silver"), lh.qualified("bronze", "group_members"), lh.qualified("bronze", "row_entitlements")

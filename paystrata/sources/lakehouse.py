@@ -27,6 +27,7 @@ One writer per table is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -46,6 +47,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("schema_json", T.StringType()),
         T.StructField("txn_app", T.StringType()),
         T.StructField("txn_id", T.LongType()),
+        T.StructField("source", T.StringType()),
     ]
 )
 
@@ -78,6 +80,26 @@ def manifest_sql(manifest: list[int]) -> str:
     return " OR ".join(parts)
 
 
+def input_fingerprint(df: DataFrame) -> str | None:
+    """A digest of the files ``df`` reads: their paths, sizes and modification times.
+
+    ``None`` when ``df`` reads no files (built in memory), so such inputs are
+    always written.
+    """
+    files = sorted(df.inputFiles())
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256()
+    for name in files:
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        digest.update(f"{name}|{status.getLen()}|{status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
 class Lakehouse:
     """A root folder of layered, versioned tables plus their catalog entries.
 
@@ -132,6 +154,10 @@ class Lakehouse:
         self._logs[(layer, name)] = entries
         return entries
 
+    def version_tag(self, *tables: tuple[str, str]) -> str:
+        """A fingerprint of the current versions of some tables, for jobs that derive from them."""
+        return ",".join(f"{layer}.{name}@{self.latest_version(layer, name)}" for layer, name in tables)
+
     def latest_version(self, layer: str, name: str) -> int | None:
         entries = self.log(layer, name)
         return entries[-1].version if entries else None
@@ -147,6 +173,7 @@ class Lakehouse:
         sort_within: list[str] | None = None,
         txn: tuple[str, int] | None = None,
         changed_flag: str | None = None,
+        source: str | None = None,
     ) -> int | None:
         """Write ``df`` as the next version of ``layer.name`` and return that version.
 
@@ -162,12 +189,19 @@ class Lakehouse:
         no row is marked, the written folder is removed again and no version
         is added, so a no-op merge costs one pass and leaves the table as it
         was.
+
+        ``source`` is a fingerprint of the inputs (see
+        :func:`input_fingerprint`); when the latest version was written from
+        the same fingerprint, nothing is written and ``None`` is returned, so
+        rerunning a job over unchanged inputs leaves the table untouched.
         """
         entries = self.log(layer, name)
         if txn is not None:
             app, seq = txn
             if any(e.txn_app == app and e.txn_id is not None and e.txn_id >= seq for e in entries):
                 return None
+        if source is not None and entries and entries[-1].source == source:
+            return None
         version = entries[-1].version + 1 if entries else 0
         if mode == "append" and entries:
             manifest = list(entries[-1].manifest) + [version]
@@ -207,6 +241,7 @@ class Lakehouse:
             df.schema.json(),
             txn[0] if txn else None,
             txn[1] if txn else None,
+            source,
         )
         log_df = self.spark.createDataFrame([entry], LOG_SCHEMA)
         log_df.coalesce(1).write.mode("errorifexists").json(f"{self._log_dir(layer, name)}/{version:020d}")
