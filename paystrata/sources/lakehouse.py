@@ -6,7 +6,7 @@ this module keeps them itself on plain Parquet:
 * every write is a *commit* with a number ``n``; its rows land in the folder
   ``<table>/_version=n`` (a partition folder, so reads prune to the commits
   they need);
-* a commit's log entry, ``<table>/_log/<n>``, records the time, operation,
+* a commit's log entry, ``<table>/_log/<n>.json``, records the time, operation,
   rows written, the table schema and the *manifest*: the commits whose rows
   make up the table at version ``n``. An overwrite's manifest is itself; an
   append's is the previous manifest plus itself, so appends copy nothing;
@@ -30,7 +30,7 @@ import datetime as dt
 import hashlib
 import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,7 +149,7 @@ class Lakehouse:
             return cached
         if not self.exists(layer, name):
             return []
-        rows = self.spark.read.schema(LOG_SCHEMA).json(f"{self._log_dir(layer, name)}/*").collect()
+        rows = self.spark.read.schema(LOG_SCHEMA).json(self._log_dir(layer, name)).collect()
         entries = sorted(rows, key=lambda r: r.version)
         self._logs[(layer, name)] = entries
         return entries
@@ -174,6 +174,7 @@ class Lakehouse:
         txn: tuple[str, int] | None = None,
         changed_flag: str | None = None,
         source: str | None = None,
+        register: bool | None = None,
     ) -> int | None:
         """Write ``df`` as the next version of ``layer.name`` and return that version.
 
@@ -194,6 +195,9 @@ class Lakehouse:
         :func:`input_fingerprint`); when the latest version was written from
         the same fingerprint, nothing is written and ``None`` is returned, so
         rerunning a job over unchanged inputs leaves the table untouched.
+
+        ``register=False`` skips re-pointing the catalog view (streams commit
+        every micro-batch and call :meth:`publish` once when they stop).
         """
         entries = self.log(layer, name)
         if txn is not None:
@@ -243,13 +247,37 @@ class Lakehouse:
             txn[1] if txn else None,
             source,
         )
-        log_df = self.spark.createDataFrame([entry], LOG_SCHEMA)
-        log_df.coalesce(1).write.mode("errorifexists").json(f"{self._log_dir(layer, name)}/{version:020d}")
-        self._logs[(layer, name)] = [*entries, log_df.collect()[0]]
-        if self.register:
+        self._write_log_entry(layer, name, version, entry)
+        self._logs[(layer, name)] = [*entries, Row(**dict(zip(LOG_SCHEMA.fieldNames(), entry)))]
+        if self.register if register is None else register:
             self._register(layer, name, df.schema, manifest)
         return version
 
+    def publish(self, layer: str, name: str) -> None:
+        """Point the catalog view ``layer.name`` at the table's current version."""
+        if self.register and self.exists(layer, name):
+            entry = self._entry(layer, name, None)
+            self._register(layer, name, T.StructType.fromJson(json.loads(entry.schema_json)), list(entry.manifest))
+
+    def _write_log_entry(self, layer: str, name: str, version: int, entry: tuple) -> None:
+        """Write one log entry as a JSON line: to a temporary name, then renamed into place.
+
+        The rename is the commit point; it fails if the version already
+        exists, so two writers cannot both create the same version.
+        """
+        record = dict(zip(LOG_SCHEMA.fieldNames(), entry))
+        record["written_at"] = record["written_at"].strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+        fs, final = self._fs_path(f"{self._log_dir(layer, name)}/{version:020d}.json")
+        _, temp = self._fs_path(f"{self._log_dir(layer, name)}/.{version:020d}.json.tmp")
+        stream = fs.create(temp, True)
+        try:
+            stream.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
+        finally:
+            stream.close()
+        if fs.exists(final) or not fs.rename(temp, final):
+            fs.delete(temp, False)
+            raise RuntimeError(f"version {version} of {layer}.{name} was written concurrently")
+
     # -- read -------------------------------------------------------------
     def _entry(self, layer: str, name: str, version: int | None):
         entries = self.log(layer, name)
@@ -278,8 +306,9 @@ class Lakehouse:
         """One row per version: when it was written, by which operation, and its row count."""
         return (
             self.spark.read.schema(LOG_SCHEMA)
-            .json(f"{self._log_dir(layer, name)}/*")
+            .json(self._log_dir(layer, name))
             .select("version", "written_at", "operation", "num_rows")
+            .orderBy("version")
         )
 
     # -- catalog ------------------------------------------------------------

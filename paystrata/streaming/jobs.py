@@ -31,12 +31,18 @@ SALARY_FEED = T.StructType(list(SALARY_EVENT_TEXT.fields) + [LINE_NO])
 
 WATERMARK_DELAY = "1 day"
 
+# Files one micro-batch takes when the result does not depend on batch
+# boundaries; bounds the size of a batch after a long outage.
+FILES_PER_BATCH = 1000
 
-def _drain(stream_writer) -> None:
+
+def _drain(stream_writer, lh: Lakehouse, layer: str, name: str) -> None:
+    """Take every available file, wait for the stop, then point the catalog view at the result."""
     query = stream_writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    lh.publish(layer, name)
 
 
 def _feed_columns(df: DataFrame) -> DataFrame:
@@ -47,7 +53,7 @@ def _feed_columns(df: DataFrame) -> DataFrame:
 # -- bronze.employees_updates ----------------------------------------------------
 
 def ingest_employee_updates(
-    spark: SparkSession, landing_dir: str, lh: Lakehouse, checkpoint: str, max_files: int | None = 1
+    spark: SparkSession, landing_dir: str, lh: Lakehouse, checkpoint: str, max_files: int | None = FILES_PER_BATCH
 ) -> None:
     """Append every landed employee change line to bronze.employees_updates with lineage.
 
@@ -61,9 +67,9 @@ def ingest_employee_updates(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lh.commit(batch, "bronze", "employees_updates", "STREAMING UPDATE", mode="append", txn=(checkpoint, batch_id))
+        lh.commit(batch, "bronze", "employees_updates", "STREAMING UPDATE", mode="append", txn=(checkpoint, batch_id), register=False)
 
-    _drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    _drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), lh, "bronze", "employees_updates")
 
 
 # -- gold.live_salary_updates ------------------------------------------------------
@@ -83,7 +89,7 @@ LIVE_COLUMNS = ["salary_id", "employee_id", "base_salary", "bonus_pct", "effecti
 
 
 def stream_live_salaries(
-    spark: SparkSession, landing_dir: str, lh: Lakehouse, checkpoint: str, max_files: int | None = 1
+    spark: SparkSession, landing_dir: str, lh: Lakehouse, checkpoint: str, max_files: int | None = FILES_PER_BATCH
 ) -> None:
     """Append typed salary events to gold.live_salary_updates under a one-day event-time watermark.
 
@@ -97,9 +103,9 @@ def stream_live_salaries(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lh.commit(batch, "gold", "live_salary_updates", "STREAMING UPDATE", mode="append", txn=(checkpoint, batch_id))
+        lh.commit(batch, "gold", "live_salary_updates", "STREAMING UPDATE", mode="append", txn=(checkpoint, batch_id), register=False)
 
-    _drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    _drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), lh, "gold", "live_salary_updates")
 
 
 # -- deduplicated salary events ------------------------------------------------------
@@ -126,9 +132,9 @@ def stream_deduplicated_salary_events(
     deduped = stream.dropDuplicates(["salary_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lh.commit(batch, "silver", "salary_events_dedup", "STREAMING UPDATE", mode="append", txn=(checkpoint, batch_id))
+        lh.commit(batch, "silver", "salary_events_dedup", "STREAMING UPDATE", mode="append", txn=(checkpoint, batch_id), register=False)
 
-    _drain(deduped.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    _drain(deduped.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), lh, "silver", "salary_events_dedup")
 
 
 # -- latest salary event per employee (upsert) ---------------------------------------------
@@ -146,7 +152,7 @@ LATEST_EVENT_COLUMNS = ["employee_id", "salary_id", "base_salary", "bonus_pct",
 
 
 def stream_latest_salary(
-    spark: SparkSession, landing_dir: str, lh: Lakehouse, checkpoint: str, max_files: int | None = 1
+    spark: SparkSession, landing_dir: str, lh: Lakehouse, checkpoint: str, max_files: int | None = FILES_PER_BATCH
 ) -> None:
     """Keep gold.live_latest_salary: each employee's newest event, upserted per micro-batch.
 
@@ -163,9 +169,9 @@ def stream_latest_salary(
         if lh.exists("gold", "live_latest_salary"):
             ranked = ranked.unionByName(lh.read("gold", "live_latest_salary"))
         merged = latest_per_key(ranked, ["employee_id"], _event_order())
-        lh.commit(merged, "gold", "live_latest_salary", "STREAMING MERGE", txn=(checkpoint, batch_id))
+        lh.commit(merged, "gold", "live_latest_salary", "STREAMING MERGE", txn=(checkpoint, batch_id), register=False)
 
-    _drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    _drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), lh, "gold", "live_latest_salary")
 
 
 # -- reconciliation of the stream against the batch salary history ----------------------
@@ -179,7 +185,7 @@ def stream_payroll_reconciliation(
     salaries: DataFrame,
     lh: Lakehouse,
     checkpoint: str,
-    max_files: int | None = 1,
+    max_files: int | None = FILES_PER_BATCH,
 ) -> None:
     """Keep gold.payroll_reconciliation: per employee, batch latest pay beside the streamed events.
 
@@ -228,10 +234,11 @@ def stream_payroll_reconciliation(
         current = lh.read("gold", "payroll_reconciliation")
         kept = current.join(changed.select("employee_id"), "employee_id", "left_anti")
         lh.commit(
-            kept.unionByName(changed), "gold", "payroll_reconciliation", "STREAMING MERGE", txn=(checkpoint, batch_id)
+            kept.unionByName(changed), "gold", "payroll_reconciliation", "STREAMING MERGE",
+            txn=(checkpoint, batch_id), register=False,
         )
 
-    _drain(running.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint))
+    _drain(running.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint), lh, "gold", "payroll_reconciliation")
 
 
 # -- daily windows ----------------------------------------------------------------------
@@ -260,9 +267,9 @@ def stream_daily_salary_windows(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lh.commit(batch, "gold", "salary_events_daily", "STREAMING UPDATE", mode="append", txn=(checkpoint, batch_id))
+        lh.commit(batch, "gold", "salary_events_daily", "STREAMING UPDATE", mode="append", txn=(checkpoint, batch_id), register=False)
 
-    _drain(daily.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint))
+    _drain(daily.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint), lh, "gold", "salary_events_daily")
 
 
 # -- type 2 history, one landed file at a time ----------------------------------------------
@@ -296,6 +303,9 @@ def stream_history_per_file(spark: SparkSession, landing_dir: str, lh: Lakehouse
                 apply_date,
                 order=[F.col("line_no").desc()],
             )
-            lh.commit(nxt, "silver", "employees", f"MERGE ({f.landing_file})", txn=(checkpoint, batch_id * 1_000_000 + i))
+            lh.commit(
+                nxt, "silver", "employees", f"MERGE ({f.landing_file})",
+                txn=(checkpoint, batch_id * 1_000_000 + i), register=False,
+            )
 
-    _drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    _drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), lh, "silver", "employees")

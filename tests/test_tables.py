@@ -64,6 +64,8 @@ def test_version_zero_survives_overwrite(spark):
     assert sorted(rows_of_spark(lh.read("bronze", "t"))) == [(1, "a"), (2, "b"), (3, "c")]
     hist = sorted(rows_of_spark(lh.history("bronze", "t").select("version", "operation", "num_rows")))
     assert hist == [(0, "WRITE", 2), (1, "WRITE", 1), (2, "APPEND", 3)]
+    times = [r.written_at for r in lh.history("bronze", "t").collect()]
+    assert all(t is not None for t in times) and times == sorted(times)
     assert sorted(rows_of_spark(spark.table("bronze.t"))) == [(1, "a"), (2, "b"), (3, "c")]
 
 
