@@ -260,7 +260,7 @@ def stream_daily_salary_windows(
         .groupBy(F.window("effective_date", "1 day"))
         .agg(F.count(F.lit(1)).alias("events"), F.sum("base_salary").alias("total_base_salary"))
         .select(
-            F.to_date(F.col("window.start")).alias("event_day"),
+            utc_date(F.col("window.start")).alias("event_day"),
             "events",
             "total_base_salary",
         )
