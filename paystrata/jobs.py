@@ -33,14 +33,17 @@ def _enriched(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 
 
 def employees_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver table rows: paid employees with tenure, latest salary, total compensation and department."""
     return _enriched(spark, data_dir)
 
 
 def latest_salary_per_employee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee id's current salary record from the effective-dated history."""
     return enrichment.latest_salary(read_table(spark, data_dir, "salaries"))
 
 
 def tenure_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee row's tenure in years at the report date."""
     from paystrata.functions.columns import tenure_years as tenure
 
     emp = read_table(spark, data_dir, "employees")
@@ -48,6 +51,7 @@ def tenure_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_compensation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly total compensation (base plus bonus) of every salary record."""
     from paystrata.functions.columns import total_compensation as comp
 
     sal = read_table(spark, data_dir, "salaries")
@@ -55,42 +59,52 @@ def total_compensation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dept_payroll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount, total and mean monthly pay per department name and location."""
     return reports.dept_payroll_summary(_enriched(spark, data_dir))
 
 
 def headcount_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every department's headcount against its budgeted headcount."""
     return reports.headcount_vs_budget(read_table(spark, data_dir, "departments"), _enriched(spark, data_dir))
 
 
 def budget_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments labelled over or within budget, largest overrun first."""
     return reports.budget_status(headcount_vs_budget(spark, data_dir))
 
 
 def payroll_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total payroll per department and pay currency, unconverted."""
     return reports.payroll_by_currency(_enriched(spark, data_dir, extra_salary_columns=("currency",)))
 
 
 def headcount_by_employment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid employees per department and employment type."""
     return reports.headcount_by_employment_type(_enriched(spark, data_dir))
 
 
 def location_budget_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments, budget and headcount per location plus a grand total."""
     return reports.location_budget_rollup(headcount_vs_budget(spark, data_dir))
 
 
 def tenure_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount and mean pay per department and tenure band."""
     return reports.tenure_band_distribution(_enriched(spark, data_dir))
 
 
 def top_paid_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best-paid employee rows of each department, ties kept."""
     return reports.top_paid_per_department(_enriched(spark, data_dir))
 
 
 def compensation_vs_department_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each paid row's compensation beside its department's mean."""
     return reports.compensation_vs_department_avg(_enriched(spark, data_dir))
 
 
 def hires_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct employees hired per department and calendar month."""
     return reports.hires_by_month(read_table(spark, data_dir, "employees"))
 
 
@@ -99,66 +113,82 @@ def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def employment_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee rows whose employment type fails the allowed-values check."""
     return audits.employment_type_violations(read_table(spark, data_dir, "employees"))
 
 
 def email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail addresses shared by different employees, ignoring case and outer spaces."""
     return audits.email_conflicts(read_table(spark, data_dir, "employees"))
 
 
 def employees_without_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees with no salary record, who drop out of payroll and headcount."""
     return audits.employees_without_salary(*_t(spark, data_dir, "employees", "salaries"))
 
 
 def unknown_department_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee rows with a missing or unknown department, hinting near matches."""
     return audits.unknown_department_employees(*_t(spark, data_dir, "employees", "departments"))
 
 
 def orphan_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary records that point at no known employee."""
     return audits.orphan_salaries(*_t(spark, data_dir, "employees", "salaries"))
 
 
 def salary_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary records with missing, impossible or suspicious values."""
     return audits.salary_anomalies(read_table(spark, data_dir, "salaries"), as_of=AS_OF)
 
 
 def duplicate_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee ids on several rows, as exact copies or conflicting rows."""
     return audits.duplicate_employee_ids(read_table(spark, data_dir, "employees"))
 
 
 def update_feed_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change-feed lines sent more than once, with their first and last file."""
     return audits.update_feed_resends(read_table(spark, data_dir, "employees_updates"))
 
 
 def new_hires_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees in the change feed that the export does not have."""
     return audits.new_hires_from_updates(*_t(spark, data_dir, "employees", "employees_updates"))
 
 
 def title_changes_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change-feed lines carrying a new job title for a known employee."""
     return audits.title_changes_from_updates(*_t(spark, data_dir, "employees", "employees_updates"))
 
 
 def manager_span_of_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct reports per manager and whether the manager is an employee."""
     return audits.manager_span_of_control(read_table(spark, data_dir, "employees"))
 
 
 def manager_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Self-managed employees and managers that are not employees."""
     return audits.manager_reference_check(read_table(spark, data_dir, "employees"))
 
 
 def late_salary_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary events taking effect more than a day before their file arrived."""
     return audits.late_salary_events(read_table(spark, data_dir, "salary_events"))
 
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file of both feeds with line count, arrival and status."""
     return audits.landing_inventory(*_t(spark, data_dir, "employees_updates", "salary_events"))
 
 
 def salary_as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's salary record in force on 2026-01-01."""
     return audits.salary_as_of_date(*_t(spark, data_dir, "employees", "salaries"), as_of="2026-01-01")
 
 
 def pii_column_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee rows with names and e-mails hidden from readers without personal-data rights."""
     employees, members = _t(spark, data_dir, "employees", "group_members")
     return secured.pii_column_mask(employees, members, secured.first_member(members, "pii_hr_access"))
 
@@ -169,24 +199,28 @@ def _policy_inputs(spark: SparkSession, data_dir: str):
 
 
 def department_row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched rows limited to one reader's departments (all for HR admins)."""
     enriched, members, entitlements = _policy_inputs(spark, data_dir)
     reader = secured.first_entitled_non_admin(members, entitlements)
     return secured.department_row_filter(enriched, members, entitlements, reader)
 
 
 def secured_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched rows under both the department filter and the personal-data mask."""
     enriched, members, entitlements = _policy_inputs(spark, data_dir)
     reader = secured.first_entitled_non_admin(members, entitlements, pii=True)
     return secured.secured_enriched(enriched, members, entitlements, reader)
 
 
 def secured_payroll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payroll summary over only the rows a reader may see."""
     enriched, members, entitlements = _policy_inputs(spark, data_dir)
     reader = secured.first_entitled_non_admin(members, entitlements)
     return secured.secured_payroll_summary(enriched, members, entitlements, reader)
 
 
 def secured_headcount_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount against budget for the departments a reader may see."""
     enriched, members, entitlements = _policy_inputs(spark, data_dir)
     reader = secured.first_entitled_non_admin(members, entitlements)
     departments = read_table(spark, data_dir, "departments")
@@ -194,6 +228,7 @@ def secured_headcount_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def reader_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per principal: admin rights, personal-data rights and visible departments."""
     return secured.reader_access_summary(*_t(spark, data_dir, "group_members", "row_entitlements", "departments"))
 
 
@@ -209,24 +244,28 @@ def new_lakehouse(spark: SparkSession, label: str = "lakehouse") -> Lakehouse:
 
 
 def bronze_employees_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the employee export in bronze with lineage, quarantining failed rows."""
     lh = new_lakehouse(spark)
     layers.land_employees(lh, read_table(spark, data_dir, "employees"), layers.run_start())
     return lh.read("bronze", "employees")
 
 
 def bronze_salaries_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the salary export in bronze with lineage."""
     lh = new_lakehouse(spark)
     layers.land_salaries(lh, read_table(spark, data_dir, "salaries"), layers.run_start())
     return lh.read("bronze", "salaries")
 
 
 def bronze_departments_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the department master in bronze with lineage."""
     lh = new_lakehouse(spark)
     layers.land_departments(lh, read_table(spark, data_dir, "departments"), layers.run_start())
     return lh.read("bronze", "departments")
 
 
 def employees_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type 1 upsert of the change feed into the employee snapshot."""
     employees, updates = _t(spark, data_dir, "employees", "employees_updates")
     lh = new_lakehouse(spark)
     lh.commit(employees.select(*EMPLOYEE_COLUMNS), "silver", "employee_snapshot", "WRITE")
@@ -245,21 +284,25 @@ def _bronze_employees_twice(spark: SparkSession, data_dir: str) -> Lakehouse:
 
 
 def employees_version_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """bronze.employees read at version 0 after a later overwrite."""
     lh = _bronze_employees_twice(spark, data_dir)
     return lh.read("bronze", "employees", version=0).select(*EMPLOYEE_COLUMNS)
 
 
 def employees_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of bronze.employees with time, operation and rows."""
     return _bronze_employees_twice(spark, data_dir).history("bronze", "employees")
 
 
 def csv_roundtrip_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee table written as CSV and read back under its schema."""
     folder = fresh_folder(spark, "csv-export")
     write_csv(read_table(spark, data_dir, "employees"), folder)
     return read_export(spark, folder, EMPLOYEES, fmt="csv")
 
 
 def scd2_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type 2 employee history seeded with one open row per employee row."""
     lh = new_lakehouse(spark)
     layers.seed_history(lh, read_table(spark, data_dir, "employees"), AS_OF)
     return lh.read("silver", "employees")
@@ -274,23 +317,28 @@ def _merged_history(spark: SparkSession, data_dir: str) -> Lakehouse:
 
 
 def scd2_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type 2 history after merging the change feed on 2026-10-01."""
     return _merged_history(spark, data_dir).read("silver", "employees")
 
 
 def employee_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type 2 history ordered by employee and validity start."""
     return history.employee_history_report(_merged_history(spark, data_dir).read("silver", "employees"))
 
 
 def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees whose type 2 history breaks the current-row or interval rules."""
     return history.scd2_integrity_check(_merged_history(spark, data_dir).read("silver", "employees"))
 
 
 def headcount_as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount per department on 2026-07-01 and 2026-10-01 from the history."""
     merged = _merged_history(spark, data_dir).read("silver", "employees")
     return history.headcount_as_of_dates(merged, [AS_OF, APPLY_DATE])
 
 
 def enriched_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row changes of the enriched table between before and after the updates."""
     employees, updates, salaries, departments = _t(
         spark, data_dir, "employees", "employees_updates", "salaries", "departments"
     )
@@ -306,6 +354,7 @@ def enriched_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_zorder_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched table after a Z-order rewrite on department and hire date."""
     lh = new_lakehouse(spark)
     lh.commit(_enriched(spark, data_dir), "silver", "employees_enriched", "WRITE")
     layers.compact_enriched(lh)
@@ -315,45 +364,60 @@ def enriched_zorder_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- management hierarchy -----------------------------------------------------------
 
 def org_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every employee's depth under its top manager, and that top manager."""
     return org.org_chain_depth(read_table(spark, data_dir, "employees"))
 
 
 def manager_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees whose management chain loops back, with the loop's length."""
     return org.manager_cycles(read_table(spark, data_dir, "employees"))
 
 
 def org_rollup_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct and all-level reports of every manager."""
     return org.org_rollup_headcount(read_table(spark, data_dir, "employees"))
 
 
 def org_rollup_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and monthly payroll of each manager's whole organisation."""
     return org.org_rollup_payroll(*_t(spark, data_dir, "employees", "salaries"))
 
 
 def salary_raise_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each salary change with the previous base salary and the raise in percent."""
     return audits.salary_raise_history(read_table(spark, data_dir, "salaries"))
 
 
 # -- approximate aggregates ----------------------------------------------------------
 
 def approx_distinct_employees_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct employees per department (HyperLogLog++)."""
     return sketches.approx_distinct_employees_by_department(read_table(spark, data_dir, "employees"))
 
 
 def approx_salary_quantiles_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile pay per department."""
     return sketches.approx_salary_quantiles_by_department(_enriched(spark, data_dir))
 
 
 def approx_top_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent job titles, ignoring case and outer spaces."""
     return sketches.top_job_titles(read_table(spark, data_dir, "employees"))
 
 
 # -- learned views ----------------------------------------------------------------------
 
 def salary_outlier_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary records with expected pay from a learned model and an outlier flag."""
     employees, salaries = _t(spark, data_dir, "employees", "salaries")
     return models.salary_outliers(models.salary_features(employees, salaries, AS_OF))
 
 
 def title_normalization_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job-title spelling variants grouped under canonical titles."""
     return models.title_clusters(*_t(spark, data_dir, "employees", "employees_updates"))
+
+
+def stale_salary_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid employees whose current salary is more than 18 months old at the report date."""
+    return audits.stale_salary_records(*_t(spark, data_dir, "employees", "salaries"), as_of=AS_OF)

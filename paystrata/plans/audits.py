@@ -391,3 +391,46 @@ SELECT employee_id, salary_id, prev_salary_id, effective_date, prev_base_salary,
          AS raise_pct
 FROM l WHERE pos > 1
 """
+
+
+def stale_salary_records(
+    employees: DataFrame, salaries: DataFrame, as_of: str = "2026-07-01", months: int = 18
+) -> DataFrame:
+    """Paid employees whose current salary took effect more than ``months`` months before ``as_of``.
+
+    The current record is the latest one (as in the enrichment); records
+    without a date count as stale, since nobody can tell when pay was last
+    set. ``months_since_change`` counts whole calendar months from the
+    effective date to ``as_of`` (a month is complete once its day of month
+    is reached again).
+    """
+    from paystrata.plans.enrichment import latest_salary
+
+    day = F.lit(as_of).cast("date")
+    current = latest_salary(salaries).join(employees.select("employee_id").distinct(), "employee_id", "left_semi")
+    stale = current.filter(
+        F.col("effective_date").isNull() | (F.col("effective_date") < F.add_months(day, -months))
+    )
+    eff = F.col("effective_date")
+    whole_months = (
+        (F.year(day) - F.year(eff)) * 12
+        + (F.month(day) - F.month(eff))
+        - F.when(F.dayofmonth(eff) > F.dayofmonth(day), 1).otherwise(0)
+    )
+    return stale.select("employee_id", "salary_id", "effective_date", whole_months.cast("int").alias("months_since_change"))
+
+
+STALE_SALARY_RECORDS_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT s.*, row_number() OVER (PARTITION BY employee_id
+                                   ORDER BY effective_date DESC NULLS LAST, salary_id DESC) AS rn
+    FROM salaries s WHERE employee_id IS NOT NULL) t WHERE rn = 1)
+SELECT employee_id, salary_id, effective_date,
+       CAST(datediff('month', effective_date, DATE '2026-07-01')
+            - CASE WHEN day(effective_date) > day(DATE '2026-07-01') THEN 1 ELSE 0 END AS INTEGER)
+         AS months_since_change
+FROM latest
+WHERE employee_id IN (SELECT employee_id FROM employees)
+  AND (effective_date IS NULL OR effective_date < DATE '2026-07-01' - INTERVAL 18 MONTH)
+"""

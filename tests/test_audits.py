@@ -24,6 +24,7 @@ CASES = [
     ("late_salary_events", audits.LATE_SALARY_EVENTS_SQL),
     ("landing_inventory", audits.LANDING_INVENTORY_SQL),
     ("salary_as_of_date", audits.SALARY_AS_OF_DATE_SQL),
+    ("stale_salary_records", audits.STALE_SALARY_RECORDS_SQL),
     ("pii_column_mask", secured.PII_COLUMN_MASK_SQL),
     ("department_row_filter", secured.DEPARTMENT_ROW_FILTER_SQL),
     ("secured_enriched", secured.SECURED_ENRICHED_SQL),
