@@ -83,20 +83,31 @@ def manifest_sql(manifest: list[int]) -> str:
 def input_fingerprint(df: DataFrame) -> str | None:
     """A digest of the files ``df`` reads: their paths, sizes and modification times.
 
+    Sizes and times come from one listing per folder (not one call per
+    file), so inputs of millions of files stay cheap to fingerprint.
     ``None`` when ``df`` reads no files (built in memory), so such inputs are
     always written.
     """
-    files = sorted(df.inputFiles())
-    if not files:
-        return None
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
+    files = sorted(str(jvm.org.apache.hadoop.fs.Path(f).toString()) for f in df.inputFiles())
+    if not files:
+        return None
+    wanted = set(files)
+    by_folder: dict[str, list[str]] = {}
+    for name in files:
+        by_folder.setdefault(name.rsplit("/", 1)[0], []).append(name)
+    seen: dict[str, str] = {}
+    for folder in by_folder:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        for status in path.getFileSystem(conf).listStatus(path):
+            full = status.getPath().toString()
+            if full in wanted:
+                seen[full] = f"{status.getLen()}|{status.getModificationTime()}"
     digest = hashlib.sha256()
     for name in files:
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        digest.update(f"{name}|{status.getLen()}|{status.getModificationTime()}\n".encode())
+        digest.update(f"{name}|{seen.get(name, 'missing')}\n".encode())
     return digest.hexdigest()
 
 

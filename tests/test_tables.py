@@ -146,3 +146,15 @@ def test_merge_update_assigns_only_matching_rows(spark):
     assert sorted(rows_of_spark(out)) == [(1, "A", False), (2, "b", True), (3, "c", True)]
     with pytest.raises(ValueError):
         changes.merge_update(target, source.unionByName(source), "k", {"live": F.lit(False)})
+
+
+def test_input_fingerprint_follows_file_changes(spark, tmp_path):
+    from paystrata.sources.lakehouse import input_fingerprint
+
+    folder = str(tmp_path / "export")
+    spark.createDataFrame([(1,), (2,)], "k long").write.parquet(folder)
+    first = input_fingerprint(spark.read.parquet(folder))
+    assert first == input_fingerprint(spark.read.parquet(folder))
+    spark.createDataFrame([(1,), (2,), (3,)], "k long").write.mode("overwrite").parquet(folder)
+    assert input_fingerprint(spark.read.parquet(folder)) != first
+    assert input_fingerprint(spark.createDataFrame([(1,)], "k long")) is None
