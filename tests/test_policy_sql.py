@@ -32,6 +32,7 @@ def test_sql_functions_match_dataframe_policies(spark, sf01):
     layers.land_policies(lh, members, entitlements)
     enriched = enrichment.enrich(read("employees"), read("salaries"), read("departments"), as_of="2026-07-01")
     lh.commit(enriched, "silver", "employees_enriched", "WRITE")
+    # "nobody@example.org" is a made-up reader that no access list names.
     readers = [r.principal for r in members.select("principal").distinct().collect()] + ["nobody@example.org"]
     for reader in readers:
         via_sql = spark.sql(
