@@ -60,10 +60,12 @@ def chain_roots(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> Dat
             (F.col("dist") + F.col("_dist")).alias("dist"),
             resolved.alias("done"),
             F.when(resolved, F.col("_top")).alias("top"),
+            resolved.alias("_new"),
         )
-        nxt = cut_lineage(state.filter(F.col("done")).unionByName(stepped), "roots")
-        newly_done = nxt.filter(F.col("done")).count() - state.filter(F.col("done")).count()
-        state = nxt
+        carried = state.filter(F.col("done")).withColumn("_new", F.lit(False))
+        nxt = cut_lineage(carried.unionByName(stepped), "roots")
+        newly_done = nxt.filter(F.col("_new")).count()
+        state = nxt.drop("_new")
         if newly_done == 0:
             break
     return state.select(
