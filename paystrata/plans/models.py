@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.columns import tenure_years, text_key
 from paystrata.operators.latest import latest_per_key
+from paystrata.operators.lineage import cut_lineage
 
 CATEGORICAL = ["title_key", "department_id", "employment_key"]
 
@@ -43,18 +44,21 @@ def salary_features(employees: DataFrame, salaries: DataFrame, as_of: str) -> Da
 
 
 def _pipeline() -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in CATEGORICAL
-    ]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL,
+        outputCols=[f"{c}_ix" for c in CATEGORICAL],
+        handleInvalid="keep",
+        stringOrderType="frequencyDesc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
     )
     assembler = VectorAssembler(
         inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["tenure", "tenure_sq", "tenure_known"], outputCol="features"
     )
+    # With no L1 term and at most 4096 features the solver is the one-pass normal equations.
     model = LinearRegression(featuresCol="features", labelCol="log_pay", regParam=0.001, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def _prepared(features: DataFrame) -> DataFrame:
@@ -78,12 +82,19 @@ def fit_pay_model(features: DataFrame):
 def salary_outliers(features: DataFrame, model=None, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
     """Every salary record with its expected pay, residual and an outlier flag.
 
+    The features are written once and read by the fit, the scoring and the
+    residual scale, instead of recomputing the employee join for each pass.
+
     Records without a positive base salary cannot be scored: their expected
     pay is still given, the residual is NULL and they are flagged, since a
     missing or non-positive monthly pay is itself an anomaly.
     """
+    features = cut_lineage(features, "pay-features")
     model = model or fit_pay_model(features)
-    scored = model.transform(_prepared(features))
+    scored = cut_lineage(
+        model.transform(_prepared(features)).select("salary_id", "employee_id", "base_salary", "log_pay", "prediction"),
+        "pay-scores",
+    )
     residual = F.col("log_pay") - F.col("prediction")
     scored = scored.withColumn("residual", residual)
     mad = scored.select(F.percentile_approx(F.abs("residual"), 0.5, 10_000).alias("m")).scalar()
