@@ -20,7 +20,7 @@ from paystrata.operators.layout import zorder
 from paystrata.plans import enrichment
 from paystrata.plans.audits import feed_order
 from paystrata.schemas import EMPLOYEE_COLUMNS
-from paystrata.sources.lakehouse import Lakehouse, input_fingerprint
+from paystrata.sources.lakehouse import Lakehouse, bucket_of, input_fingerprint
 
 EMPLOYMENT_TYPE_CHECK = "valid_employment_type"
 
@@ -83,17 +83,37 @@ def build_enriched(lh: Lakehouse, as_of: str | dt.date) -> int:
     return lh.commit(enriched, "silver", "employees_enriched", "WRITE", source=source)
 
 
-def seed_history(lh: Lakehouse, employees: DataFrame, seed_date: str | dt.date) -> bool:
-    """Create silver.employees with one open row per employee row, only if it does not exist."""
+# Hash buckets of the type 2 history on employee_id. A merge rewrites only
+# the buckets its changes touch; size it so a bucket holds a few hundred MB.
+HISTORY_BUCKETS = 64
+
+
+def seed_history(
+    lh: Lakehouse, employees: DataFrame, seed_date: str | dt.date, buckets: int = HISTORY_BUCKETS
+) -> bool:
+    """Create silver.employees with one open row per employee row, only if it does not exist.
+
+    The history is stored in ``buckets`` hash buckets of ``employee_id``.
+    """
     if lh.exists("silver", "employees"):
         return False
-    lh.commit(changes.scd2_seed(employees, EMPLOYEE_COLUMNS, seed_date), "silver", "employees", "CREATE (seed)")
+    seed = changes.scd2_seed(employees, EMPLOYEE_COLUMNS, seed_date)
+    lh.commit(seed, "silver", "employees", "CREATE (seed)", bucketing=("employee_id", buckets))
     return True
 
 
-def _history_args(lh: Lakehouse, updates: DataFrame, apply_date: str | dt.date) -> tuple:
+def touched_buckets(lh: Lakehouse, layer: str, name: str, changes_df: DataFrame, key: str) -> list[int] | None:
+    """The buckets of a bucketed table that rows of ``changes_df`` map to (at most one id per bucket)."""
+    spec = lh.bucketing(layer, name)
+    if spec is None:
+        return None
+    rows = changes_df.filter(F.col(key).isNotNull()).select(bucket_of(key, spec[1]).alias("b")).distinct().collect()
+    return sorted(r.b for r in rows)
+
+
+def _history_args(lh: Lakehouse, updates: DataFrame, apply_date: str | dt.date, buckets=None) -> tuple:
     return (
-        lh.read("silver", "employees"),
+        lh.read("silver", "employees", buckets=buckets),
         updates.select(*EMPLOYEE_COLUMNS, "landed_at", "landing_file", "line_no"),
         "employee_id",
         EMPLOYEE_COLUMNS,
@@ -108,9 +128,14 @@ def merge_history(lh: Lakehouse, updates: DataFrame, apply_date: str | dt.date)
 
     Nothing is written when the merge changes no row, so a rerun over the
     same feed on the same date leaves the table and its versions unchanged.
+    On the bucketed history only the buckets holding changed keys are read
+    and rewritten.
     """
-    nxt = changes.scd2_apply(*_history_args(lh, updates, apply_date), flag_changes=True)
-    return lh.commit(nxt, "silver", "employees", "MERGE", changed_flag=changes.CHANGED)
+    buckets = touched_buckets(lh, "silver", "employees", updates, "employee_id")
+    nxt = changes.scd2_apply(*_history_args(lh, updates, apply_date, buckets), flag_changes=True)
+    return lh.commit(
+        nxt, "silver", "employees", "MERGE", changed_flag=changes.CHANGED, replace_buckets=buckets
+    )
 
 
 def compact_enriched(lh: Lakehouse, num_files: int = 8) -> int:

@@ -48,9 +48,19 @@ LOG_SCHEMA = T.StructType(
         T.StructField("txn_app", T.StringType()),
         T.StructField("txn_id", T.LongType()),
         T.StructField("source", T.StringType()),
+        T.StructField("bucket_key", T.StringType()),
+        T.StructField("bucket_versions", T.ArrayType(T.LongType())),
+        T.StructField("bucket_rows", T.ArrayType(T.LongType())),
     ]
 )
 
+BUCKET_COLUMN = "_bucket"
+
+
+def bucket_of(key: str, buckets: int):
+    """The bucket of a key value: a stable hash of the key modulo the bucket count."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
 
 def manifest_ranges(manifest: list[int]) -> list[tuple[int, int]]:
     """Commit numbers as sorted, merged inclusive ranges (an append-only table is one range)."""
@@ -72,6 +82,38 @@ def manifest_filter(manifest: list[int]):
     return cond
 
 
+def _bucket_groups(bucket_versions: list[int], only: list[int] | None) -> dict[int, list[int]]:
+    wanted = set(range(len(bucket_versions))) if only is None else set(only)
+    groups: dict[int, list[int]] = {}
+    for b, v in enumerate(bucket_versions):
+        if b in wanted:
+            groups.setdefault(v, []).append(b)
+    return groups
+
+
+def bucket_filter(bucket_versions: list[int], only: list[int] | None = None):
+    """Partition filter selecting, per bucket, the commit that holds its current rows."""
+    total = len(bucket_versions)
+    cond = None
+    for v, bs in sorted(_bucket_groups(bucket_versions, only).items()):
+        part = F.col(VERSION_COLUMN) == v
+        if len(bs) < total:
+            part = part & F.col(BUCKET_COLUMN).isin(bs)
+        cond = part if cond is None else cond | part
+    return cond if cond is not None else F.lit(False)
+
+
+def bucket_sql(bucket_versions: list[int]) -> str:
+    total = len(bucket_versions)
+    parts = []
+    for v, bs in sorted(_bucket_groups(bucket_versions, None).items()):
+        text = f"{VERSION_COLUMN} = {v}"
+        if len(bs) < total:
+            text += f" AND {BUCKET_COLUMN} IN ({', '.join(str(b) for b in bs)})"
+        parts.append(f"({text})")
+    return " OR ".join(parts) or "false"
+
+
 def manifest_sql(manifest: list[int]) -> str:
     parts = [
         f"{VERSION_COLUMN} = {lo}" if lo == hi else f"{VERSION_COLUMN} BETWEEN {lo} AND {hi}"
@@ -186,6 +228,8 @@ class Lakehouse:
         changed_flag: str | None = None,
         source: str | None = None,
         register: bool | None = None,
+        bucketing: tuple[str, int] | None = None,
+        replace_buckets: list[int] | None = None,
     ) -> int | None:
         """Write ``df`` as the next version of ``layer.name`` and return that version.
 
@@ -209,6 +253,13 @@ class Lakehouse:
 
         ``register=False`` skips re-pointing the catalog view (streams commit
         every micro-batch and call :meth:`publish` once when they stop).
+
+        ``bucketing=(key, n)`` stores the rows hash-bucketed on ``key`` into
+        ``n`` bucket folders. On a bucketed table, ``replace_buckets`` makes
+        the commit replace only those buckets: ``df`` must hold exactly the
+        new rows of those buckets, and every other bucket keeps its rows
+        from earlier commits, so rewriting a few keys costs a few buckets
+        instead of the whole table.
         """
         entries = self.log(layer, name)
         if txn is not None:
@@ -218,7 +269,25 @@ class Lakehouse:
         if source is not None and entries and entries[-1].source == source:
             return None
         version = entries[-1].version + 1 if entries else 0
-        if mode == "append" and entries:
+        last = entries[-1] if entries else None
+        bucket_versions = None
+        if replace_buckets is not None:
+            if last is None or last.bucket_versions is None:
+                raise ValueError(f"{layer}.{name} is not bucketed; cannot replace buckets")
+            bucketing = (last.bucket_key, len(last.bucket_versions))
+            bucket_versions = list(last.bucket_versions)
+            for b in replace_buckets:
+                bucket_versions[b] = version
+        elif bucketing is None and last is not None and last.bucket_versions is not None:
+            bucketing = (last.bucket_key, len(last.bucket_versions))
+        if replace_buckets is None and bucketing is not None:
+            bucket_versions = [version] * bucketing[1]
+        if bucket_versions is not None:
+            if mode != "overwrite":
+                raise ValueError("bucketed tables take overwrite commits")
+            manifest = sorted(set(bucket_versions))
+            previous_rows = 0
+        elif mode == "append" and entries:
             manifest = list(entries[-1].manifest) + [version]
             previous_rows = entries[-1].num_rows
         elif mode in ("append", "overwrite"):
@@ -239,9 +308,31 @@ class Lakehouse:
         if sort_within:
             observed = observed.sortWithinPartitions(*sort_within)
         data_path = f"{self.table_dir(layer, name)}/{VERSION_COLUMN}={version}"
-        observed.write.mode("overwrite").parquet(data_path)
+        if bucketing is not None:
+            key, count = bucketing
+            observed = observed.withColumn(BUCKET_COLUMN, bucket_of(key, count))
+            if replace_buckets is not None:
+                observed = observed.filter(F.col(BUCKET_COLUMN).isin(list(replace_buckets)))
+            observed.repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(data_path)
+        else:
+            observed.write.mode("overwrite").parquet(data_path)
         got = observation.get
         added = int(got.get("rows", 0))
+        bucket_rows = None
+        if bucket_versions is not None:
+            written = {}
+            if added:
+                written = {
+                    r[0]: r[1]
+                    for r in self.spark.read.parquet(data_path).groupBy(BUCKET_COLUMN).count().collect()
+                }
+            if replace_buckets is not None:
+                bucket_rows = list(last.bucket_rows)
+                for b in replace_buckets:
+                    bucket_rows[b] = int(written.get(b, 0))
+            else:
+                bucket_rows = [int(written.get(b, 0)) for b in range(bucketing[1])]
+            previous_rows, added = 0, sum(bucket_rows)
         if changed_flag and not got.get("changed"):
             fs, path = self._fs_path(data_path)
             fs.delete(path, True)
@@ -257,18 +348,24 @@ class Lakehouse:
             txn[0] if txn else None,
             txn[1] if txn else None,
             source,
+            bucketing[0] if bucketing else None,
+            bucket_versions,
+            bucket_rows,
         )
         self._write_log_entry(layer, name, version, entry)
         self._logs[(layer, name)] = [*entries, Row(**dict(zip(LOG_SCHEMA.fieldNames(), entry)))]
         if self.register if register is None else register:
-            self._register(layer, name, df.schema, manifest)
+            self._register(layer, name, df.schema, manifest, bucket_versions)
         return version
 
     def publish(self, layer: str, name: str) -> None:
         """Point the catalog view ``layer.name`` at the table's current version."""
         if self.register and self.exists(layer, name):
             entry = self._entry(layer, name, None)
-            self._register(layer, name, T.StructType.fromJson(json.loads(entry.schema_json)), list(entry.manifest))
+            self._register(
+                layer, name, T.StructType.fromJson(json.loads(entry.schema_json)), list(entry.manifest),
+                list(entry.bucket_versions) if entry.bucket_versions is not None else None,
+            )
 
     def _write_log_entry(self, layer: str, name: str, version: int, entry: tuple) -> None:
         """Write one log entry as a JSON line: to a temporary name, then renamed into place.
@@ -301,18 +398,37 @@ class Lakehouse:
                 return e
         raise LookupError(f"table {layer}.{name} has no version {version}")
 
-    def read(self, layer: str, name: str, version: int | None = None) -> DataFrame:
-        """The rows of ``layer.name`` at ``version`` (default: the latest)."""
+    def read(
+        self, layer: str, name: str, version: int | None = None, buckets: list[int] | None = None
+    ) -> DataFrame:
+        """The rows of ``layer.name`` at ``version`` (default: the latest).
+
+        On a bucketed table, ``buckets`` limits the read to those buckets;
+        the filter prunes partitions, so other buckets are never listed or
+        opened.
+        """
         entry = self._entry(layer, name, version)
         schema = T.StructType.fromJson(json.loads(entry.schema_json))
-        with_version = T.StructType(list(schema.fields) + [T.StructField(VERSION_COLUMN, T.LongType())])
+        extra = [T.StructField(VERSION_COLUMN, T.LongType())]
+        if entry.bucket_versions is not None:
+            extra.append(T.StructField(BUCKET_COLUMN, T.IntegerType()))
+            condition = bucket_filter(list(entry.bucket_versions), buckets)
+        else:
+            condition = manifest_filter(list(entry.manifest))
         return (
-            self.spark.read.schema(with_version)
+            self.spark.read.schema(T.StructType(list(schema.fields) + extra))
             .parquet(self.table_dir(layer, name))
-            .filter(manifest_filter(list(entry.manifest)))
-            .drop(VERSION_COLUMN)
+            .filter(condition)
+            .drop(VERSION_COLUMN, BUCKET_COLUMN)
         )
 
+    def bucketing(self, layer: str, name: str) -> tuple[str, int] | None:
+        """(key, bucket count) of a bucketed table, else ``None``."""
+        entry = self._entry(layer, name, None)
+        if entry.bucket_versions is None:
+            return None
+        return entry.bucket_key, len(entry.bucket_versions)
+
     def history(self, layer: str, name: str) -> DataFrame:
         """One row per version: when it was written, by which operation, and its row count."""
         return (
@@ -326,12 +442,15 @@ class Lakehouse:
     def _ensure_database(self, layer: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
 
-    def _register(self, layer: str, name: str, schema: T.StructType, manifest: list[int]) -> None:
+    def _register(
+        self, layer: str, name: str, schema: T.StructType, manifest: list[int], bucket_versions: list[int] | None = None
+    ) -> None:
         self._ensure_database(layer)
         cols = ", ".join(f"`{f.name}`" for f in schema.fields)
+        where = bucket_sql(bucket_versions) if bucket_versions is not None else manifest_sql(manifest)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS "
-            f"SELECT {cols} FROM parquet.`{self.table_dir(layer, name)}` WHERE {manifest_sql(manifest)}"
+            f"SELECT {cols} FROM parquet.`{self.table_dir(layer, name)}` WHERE {where}"
         )
 
     def publish_view(self, layer: str, name: str, sql: str) -> None:

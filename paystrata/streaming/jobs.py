@@ -18,7 +18,7 @@ from paystrata.operators import changes
 from paystrata.operators.latest import latest_per_key
 from paystrata.plans.enrichment import latest_salary
 from paystrata.schemas import EMPLOYEE_COLUMNS, EMPLOYEES, SALARY_EVENT_TEXT
-from paystrata.sources.lakehouse import Lakehouse
+from paystrata.sources.lakehouse import Lakehouse, bucket_of
 from paystrata.streaming.sources import csv_landing_stream
 
 LINE_NO = T.StructField("line_no", T.IntegerType())
@@ -280,7 +280,9 @@ def stream_history_per_file(spark: SparkSession, landing_dir: str, lh: Lakehouse
     One file per micro-batch, in arrival order; the apply date is the UTC
     date the file landed; within a file the last line of an employee wins.
     The history is written after every file, and a restart resumes after
-    the last merged file.
+    the last merged file. On the bucketed history each file reads and
+    rewrites only the buckets of the employees it names, so a file costs
+    in proportion to its own size, not the history's.
     """
     stream = _feed_columns(csv_landing_stream(spark, landing_dir, EMPLOYEE_FEED, checkpoint, max_files=1))
 
@@ -291,11 +293,18 @@ def stream_history_per_file(spark: SparkSession, landing_dir: str, lh: Lakehouse
             .orderBy("landed_at", "landing_file")
             .collect()
         )
+        spec = lh.bucketing("silver", "employees")
         for i, f in enumerate(files):
             lines = batch.filter(F.col("landing_file") == f.landing_file)
             apply_date = f.apply_date
+            touched = None
+            if spec is not None:
+                ids = lines.filter(F.col("employee_id").isNotNull())
+                touched = sorted(
+                    r.b for r in ids.select(bucket_of("employee_id", spec[1]).alias("b")).distinct().collect()
+                )
             nxt = changes.scd2_apply(
-                lh.read("silver", "employees"),
+                lh.read("silver", "employees", buckets=touched),
                 lines,
                 "employee_id",
                 EMPLOYEE_COLUMNS,
@@ -305,7 +314,7 @@ def stream_history_per_file(spark: SparkSession, landing_dir: str, lh: Lakehouse
             )
             lh.commit(
                 nxt, "silver", "employees", f"MERGE ({f.landing_file})",
-                txn=(checkpoint, batch_id * 1_000_000 + i), register=False,
+                txn=(checkpoint, batch_id * 1_000_000 + i), register=False, replace_buckets=touched,
             )
 
     _drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), lh, "silver", "employees")

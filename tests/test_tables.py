@@ -158,3 +158,25 @@ def test_input_fingerprint_follows_file_changes(spark, tmp_path):
     spark.createDataFrame([(1,), (2,), (3,)], "k long").write.mode("overwrite").parquet(folder)
     assert input_fingerprint(spark.read.parquet(folder)) != first
     assert input_fingerprint(spark.createDataFrame([(1,)], "k long")) is None
+
+
+def test_bucketed_table_replaces_only_touched_buckets(spark):
+    from paystrata.sources.lakehouse import bucket_of
+
+    lh = Lakehouse(spark, fresh_folder(spark, "test-lake"))
+    base = spark.createDataFrame([(k, f"v{k}") for k in range(40)], "k long, v string")
+    lh.commit(base, "silver", "b", "WRITE", bucketing=("k", 8))
+    touched = sorted({r.b for r in spark.createDataFrame([(3,), (41,)], "k long").select(bucket_of("k", 8).alias("b")).collect()})
+    current = lh.read("silver", "b", buckets=touched)
+    assert {r.k for r in current.collect()} == {
+        r.k for r in base.filter(bucket_of("k", 8).isin(touched)).collect()
+    }
+    replaced = current.filter(F.col("k") != 3).unionByName(spark.createDataFrame([(3, "new"), (41, "v41")], "k long, v string"))
+    v = lh.commit(replaced, "silver", "b", "MERGE", replace_buckets=touched)
+    got = dict((r.k, r.v) for r in lh.read("silver", "b").collect())
+    want = {k: f"v{k}" for k in range(40)} | {3: "new", 41: "v41"}
+    assert got == want
+    assert lh.log("silver", "b")[-1].num_rows == 41
+    assert dict((r.k, r.v) for r in lh.read("silver", "b", version=0).collect()) == {k: f"v{k}" for k in range(40)}
+    assert dict((r.k, r.v) for r in spark.table("silver.b").collect()) == want
+    assert v == 1
