@@ -20,7 +20,7 @@ from paystrata.operators.layout import zorder
 from paystrata.plans import enrichment
 from paystrata.plans.audits import feed_order
 from paystrata.schemas import EMPLOYEE_COLUMNS
-from paystrata.sources.lakehouse import Lakehouse, bucket_of, input_fingerprint
+from paystrata.sources.lakehouse import Lakehouse, bucket_of, buckets_for, input_fingerprint
 
 EMPLOYMENT_TYPE_CHECK = "valid_employment_type"
 
@@ -83,20 +83,18 @@ def build_enriched(lh: Lakehouse, as_of: str | dt.date) -> int:
     return lh.commit(enriched, "silver", "employees_enriched", "WRITE", source=source)
 
 
-# Hash buckets of the type 2 history on employee_id. A merge rewrites only
-# the buckets its changes touch; size it so a bucket holds a few hundred MB.
-HISTORY_BUCKETS = 64
-
-
 def seed_history(
-    lh: Lakehouse, employees: DataFrame, seed_date: str | dt.date, buckets: int = HISTORY_BUCKETS
+    lh: Lakehouse, employees: DataFrame, seed_date: str | dt.date, buckets: int | None = None
 ) -> bool:
     """Create silver.employees with one open row per employee row, only if it does not exist.
 
-    The history is stored in ``buckets`` hash buckets of ``employee_id``.
+    The history is stored in hash buckets of ``employee_id``; a merge then
+    reads and rewrites only the buckets its changes touch. ``buckets``
+    defaults to about one bucket per 128 MB of the employee export.
     """
     if lh.exists("silver", "employees"):
         return False
+    buckets = buckets or buckets_for(employees)
     seed = changes.scd2_seed(employees, EMPLOYEE_COLUMNS, seed_date)
     lh.commit(seed, "silver", "employees", "CREATE (seed)", bucketing=("employee_id", buckets))
     return True
@@ -107,6 +105,8 @@ def touched_buckets(lh: Lakehouse, layer: str, name: str, changes_df: DataFrame,
     spec = lh.bucketing(layer, name)
     if spec is None:
         return None
+    if spec[1] == 1:
+        return [0]
     rows = changes_df.filter(F.col(key).isNotNull()).select(bucket_of(key, spec[1]).alias("b")).distinct().collect()
     return sorted(r.b for r in rows)
 

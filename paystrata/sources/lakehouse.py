@@ -153,6 +153,31 @@ def input_fingerprint(df: DataFrame) -> str | None:
     return digest.hexdigest()
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files ``df`` reads (0 when it reads none), from one listing per folder."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    files = {str(jvm.org.apache.hadoop.fs.Path(f).toString()) for f in df.inputFiles()}
+    folders = {f.rsplit("/", 1)[0] for f in files}
+    total = 0
+    for folder in folders:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        for status in path.getFileSystem(conf).listStatus(path):
+            if status.getPath().toString() in files:
+                total += int(status.getLen())
+    return total
+
+
+def buckets_for(df: DataFrame, target_bytes: int = 128 * 1024 * 1024, most: int = 65536) -> int:
+    """A power-of-two bucket count giving buckets of about ``target_bytes`` of input each."""
+    wanted = max(1, -(-input_bytes(df) // target_bytes))
+    count = 1
+    while count < wanted and count < most:
+        count *= 2
+    return count
+
+
 class Lakehouse:
     """A root folder of layered, versioned tables plus their catalog entries.
 
@@ -313,7 +338,9 @@ class Lakehouse:
             observed = observed.withColumn(BUCKET_COLUMN, bucket_of(key, count))
             if replace_buckets is not None:
                 observed = observed.filter(F.col(BUCKET_COLUMN).isin(list(replace_buckets)))
-            observed.repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(data_path)
+            if count > 1:
+                observed = observed.repartition(BUCKET_COLUMN)
+            observed.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(data_path)
         else:
             observed.write.mode("overwrite").parquet(data_path)
         got = observation.get
@@ -321,7 +348,9 @@ class Lakehouse:
         bucket_rows = None
         if bucket_versions is not None:
             written = {}
-            if added:
+            if added and len(bucket_versions) == 1:
+                written = {0: added}
+            elif added:
                 written = {
                     r[0]: r[1]
                     for r in self.spark.read.parquet(data_path).groupBy(BUCKET_COLUMN).count().collect()

@@ -298,7 +298,9 @@ def stream_history_per_file(spark: SparkSession, landing_dir: str, lh: Lakehouse
             lines = batch.filter(F.col("landing_file") == f.landing_file)
             apply_date = f.apply_date
             touched = None
-            if spec is not None:
+            if spec is not None and spec[1] == 1:
+                touched = [0]
+            elif spec is not None:
                 ids = lines.filter(F.col("employee_id").isNotNull())
                 touched = sorted(
                     r.b for r in ids.select(bucket_of("employee_id", spec[1]).alias("b")).distinct().collect()
