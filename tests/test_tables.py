@@ -180,3 +180,14 @@ def test_bucketed_table_replaces_only_touched_buckets(spark):
     assert dict((r.k, r.v) for r in lh.read("silver", "b", version=0).collect()) == {k: f"v{k}" for k in range(40)}
     assert dict((r.k, r.v) for r in spark.table("silver.b").collect()) == want
     assert v == 1
+
+
+def test_bucketed_history_merge_matches_reference_sql(spark, sf01, duck):
+    lh = Lakehouse(spark, fresh_folder(spark, "test-lake"))
+    employees = spark.read.parquet(f"{sf01}/employees.parquet")
+    updates = spark.read.parquet(f"{sf01}/employees_updates.parquet")
+    layers.seed_history(lh, employees, "2026-07-01", buckets=8)
+    assert lh.bucketing("silver", "employees") == ("employee_id", 8)
+    assert layers.merge_history(lh, updates, "2026-10-01") == 1
+    assert_same_rows(lh.read("silver", "employees"), duck, history.SCD2_APPLY_UPDATES_SQL)
+    assert layers.merge_history(lh, updates, "2026-10-01") is None
