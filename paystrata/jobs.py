@@ -32,9 +32,20 @@ def _enriched(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     )
 
 
+def _published_gold(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """silver.employees_enriched written from the exports, bronze.departments landed, gold views published."""
+    lh = new_lakehouse(spark)
+    lh.commit(_enriched(spark, data_dir), "silver", "employees_enriched", "WRITE")
+    layers.land_departments(lh, read_table(spark, data_dir, "departments"), layers.run_start())
+    layers.publish_gold(lh)
+    return lh
+
+
 def employees_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver table rows: paid employees with tenure, latest salary, total compensation and department."""
-    return _enriched(spark, data_dir)
+    lh = new_lakehouse(spark)
+    lh.commit(_enriched(spark, data_dir), "silver", "employees_enriched", "WRITE")
+    return lh.read("silver", "employees_enriched")
 
 
 def latest_salary_per_employee(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +70,18 @@ def total_compensation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dept_payroll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headcount, total and mean monthly pay per department name and location."""
-    return reports.dept_payroll_summary(_enriched(spark, data_dir))
+    """Headcount, total and mean monthly pay per department name and location, largest payroll first.
+
+    Read from the published view gold.dept_payroll_summary.
+    """
+    lh = _published_gold(spark, data_dir)
+    return reports.order_by_payroll(spark.table(lh.qualified("gold", "dept_payroll_summary")))
 
 
 def headcount_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every department's headcount against its budgeted headcount."""
-    return reports.headcount_vs_budget(read_table(spark, data_dir, "departments"), _enriched(spark, data_dir))
+    """Every department's headcount against its budgeted headcount, read from the published view."""
+    lh = _published_gold(spark, data_dir)
+    return spark.table(lh.qualified("gold", "headcount_vs_budget"))
 
 
 def budget_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +101,9 @@ def headcount_by_employment_type(spark: SparkSession, data_dir: str) -> DataFram
 
 def location_budget_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments, budget and headcount per location plus a grand total."""
-    return reports.location_budget_rollup(headcount_vs_budget(spark, data_dir))
+    return reports.location_budget_rollup(
+        reports.headcount_vs_budget(read_table(spark, data_dir, "departments"), _enriched(spark, data_dir))
+    )
 
 
 def tenure_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
