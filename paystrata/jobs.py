@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.operators import changes
+from paystrata.operators.policy import ADMIN_GROUP, PII_GROUP, member_sql
 from paystrata.plans import audits, enrichment, history, layers, models, org, reports, secured, sketches
 from paystrata.schemas import EMPLOYEE_COLUMNS, EMPLOYEES
 from paystrata.session import fresh_folder
@@ -205,29 +206,92 @@ def salary_as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.salary_as_of_date(*_t(spark, data_dir, "employees", "salaries"), as_of="2026-01-01")
 
 
+def _policy_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """Access lists landed in bronze with the policy functions created over them."""
+    lh = new_lakehouse(spark)
+    members, entitlements = _t(spark, data_dir, "group_members", "row_entitlements")
+    layers.land_policies(lh, members, entitlements)
+    return lh
+
+
+def _reader_literal(lh: Lakehouse, pii: bool | None) -> str:
+    """The reader shown a report, as a SQL string literal (NULL when there is none).
+
+    Looking the one name up first keeps the policy functions' membership
+    tests uncorrelated, so Spark folds them to constants.
+    """
+    name = lh.spark.sql(f"SELECT {_reader_sql(lh, pii)} AS reader").first()[0]
+    return "NULL" if name is None else "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _reader_sql(lh: Lakehouse, pii: bool | None) -> str:
+    """SQL for the reader shown a report: the smallest principal of the wanted kind."""
+    members, entitled = lh.qualified("bronze", "group_members"), lh.qualified("bronze", "row_entitlements")
+    if pii is None:
+        return f"(SELECT min(principal) FROM {members} WHERE group_name = 'pii_hr_access')"
+    admins = f"(SELECT principal FROM {members} WHERE group_name = 'hr_admin')"
+    pii_filter = f" AND principal IN (SELECT principal FROM {members} WHERE group_name = 'pii_hr_access')" if pii else ""
+    return (
+        f"(SELECT min(principal) FROM {entitled} WHERE principal IS NOT NULL "
+        f"AND principal NOT IN {admins}{pii_filter})"
+    )
+
+
 def pii_column_mask(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employee rows with names and e-mails hidden from readers without personal-data rights."""
-    employees, members = _t(spark, data_dir, "employees", "group_members")
-    return secured.pii_column_mask(employees, members, secured.first_member(members, "pii_hr_access"))
+    """Employee rows with names and e-mails hidden from readers without personal-data rights.
 
+    Read from silver.employees through the mask function, for the smallest
+    principal holding personal-data rights.
+    """
+    lh = _policy_lakehouse(spark, data_dir)
+    layers.seed_history(lh, read_table(spark, data_dir, "employees"), AS_OF)
+    fn, reader = lh.database("silver"), _reader_literal(lh, None)
+    sees = member_sql(lh.qualified("bronze", "group_members"), reader, PII_GROUP)
+    return spark.sql(
+        f"SELECT employee_id, {fn}.mask_pii_string(full_name, {sees}) AS full_name, "
+        f"{fn}.mask_pii_string(email, {sees}) AS email, department_id, job_title, hire_date, "
+        f"employment_type, manager_id FROM {lh.qualified('silver', 'employees')}"
+    )
 
-def _policy_inputs(spark: SparkSession, data_dir: str):
-    members, entitlements = _t(spark, data_dir, "group_members", "row_entitlements")
-    return _enriched(spark, data_dir), members, entitlements
+
+def _filtered_enriched(spark: SparkSession, data_dir: str, masked: bool, pii: bool | None) -> DataFrame:
+    lh = _policy_lakehouse(spark, data_dir)
+    lh.commit(_enriched(spark, data_dir), "silver", "employees_enriched", "WRITE")
+    fn, reader = lh.database("silver"), _reader_literal(lh, pii)
+    members = lh.qualified("bronze", "group_members")
+    sees, admin = member_sql(members, reader, PII_GROUP), member_sql(members, reader, ADMIN_GROUP)
+    name_cols = (
+        f"{fn}.mask_pii_string(full_name, {sees}) AS full_name, {fn}.mask_pii_string(email, {sees}) AS email"
+        if masked else "full_name, email"
+    )
+    return spark.sql(
+        f"SELECT department_id, employee_id, {name_cols}, job_title, hire_date, employment_type, manager_id, "
+        f"tenure_years, base_salary, bonus_pct, effective_date, total_monthly_compensation, department_name, "
+        f"location, head_count_budget FROM {lh.qualified('silver', 'employees_enriched')} "
+        f"WHERE {fn}.dept_row_filter(department_id, {reader}, {admin})"
+    )
 
 
 def department_row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched rows limited to one reader's departments (all for HR admins)."""
-    enriched, members, entitlements = _policy_inputs(spark, data_dir)
-    reader = secured.first_entitled_non_admin(members, entitlements)
-    return secured.department_row_filter(enriched, members, entitlements, reader)
+    """Enriched rows limited to one reader's departments (all for HR admins).
+
+    Read from silver.employees_enriched through the row-filter function, for
+    the smallest entitled principal that is no HR admin.
+    """
+    return _filtered_enriched(spark, data_dir, masked=False, pii=False)
 
 
 def secured_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched rows under both the department filter and the personal-data mask."""
-    enriched, members, entitlements = _policy_inputs(spark, data_dir)
-    reader = secured.first_entitled_non_admin(members, entitlements, pii=True)
-    return secured.secured_enriched(enriched, members, entitlements, reader)
+    """Enriched rows under both the department filter and the personal-data mask.
+
+    For the smallest entitled principal with personal-data rights that is no HR admin.
+    """
+    return _filtered_enriched(spark, data_dir, masked=True, pii=True)
+
+
+def _policy_inputs(spark: SparkSession, data_dir: str):
+    members, entitlements = _t(spark, data_dir, "group_members", "row_entitlements")
+    return _enriched(spark, data_dir), members, entitlements
 
 
 def secured_payroll_summary(spark: SparkSession, data_dir: str) -> DataFrame:

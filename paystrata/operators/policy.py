@@ -68,26 +68,35 @@ def filter_departments(
     return flagged.filter(admin | F.col("_allowed").isNotNull()).drop("_allowed")
 
 
+def member_sql(members_table: str, reader_sql: str, group: str) -> str:
+    """SQL testing group membership once: an uncorrelated scalar subquery Spark evaluates a single time."""
+    return (
+        f"(SELECT count(1) > 0 FROM {members_table} m "
+        f"WHERE m.principal = {reader_sql} AND m.group_name = '{group}')"
+    )
+
+
 def register_policy_functions(spark, database: str, members_table: str, entitlements_table: str) -> None:
     """Create the policies as SQL functions in ``database``.
 
-    ``is_group_member(reader, group)``, ``mask_pii_string(val, reader)`` and
-    ``dept_row_filter(dept_id, reader)`` read the membership and entitlement
-    tables by name. Spark inlines SQL functions into the calling query, so a
-    call with the session's ``current_user()`` becomes one uncorrelated
-    subquery evaluated once, and the row filter becomes an existence join
-    against the reader's entitlements.
+    ``mask_pii_string(val, can_see)`` returns ``val`` only when ``can_see``;
+    ``dept_row_filter(dept_id, reader, is_admin)`` is true for admins and for
+    departments the reader is entitled to; ``is_group_member(reader, group)``
+    answers membership for ad-hoc use. Callers pass the membership flags as
+    :func:`member_sql` subqueries, which Spark evaluates once per query; the
+    entitlement test inside the row filter is keyed on the department, so it
+    becomes a hash existence join against the reader's few entitlements.
     """
     spark.sql(
         f"CREATE OR REPLACE FUNCTION {database}.is_group_member(reader STRING, grp STRING) RETURNS BOOLEAN "
         f"RETURN EXISTS (SELECT 1 FROM {members_table} m WHERE m.principal = reader AND m.group_name = grp)"
     )
     spark.sql(
-        f"CREATE OR REPLACE FUNCTION {database}.mask_pii_string(val STRING, reader STRING) RETURNS STRING "
-        f"RETURN CASE WHEN {database}.is_group_member(reader, '{PII_GROUP}') THEN val END"
+        f"CREATE OR REPLACE FUNCTION {database}.mask_pii_string(val STRING, can_see BOOLEAN) RETURNS STRING "
+        f"RETURN CASE WHEN can_see THEN val END"
     )
     spark.sql(
-        f"CREATE OR REPLACE FUNCTION {database}.dept_row_filter(dept_id STRING, reader STRING) RETURNS BOOLEAN "
-        f"RETURN {database}.is_group_member(reader, '{ADMIN_GROUP}') OR EXISTS "
+        f"CREATE OR REPLACE FUNCTION {database}.dept_row_filter(dept_id STRING, reader STRING, is_admin BOOLEAN) "
+        f"RETURNS BOOLEAN RETURN coalesce(is_admin, false) OR EXISTS "
         f"(SELECT 1 FROM {entitlements_table} r WHERE r.principal = reader AND r.department_id = dept_id)"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.columns import employment_type_ok
 from paystrata.operators import changes, quality
-from paystrata.operators.policy import register_policy_functions
+from paystrata.operators.policy import ADMIN_GROUP, PII_GROUP, member_sql, register_policy_functions
 from paystrata.operators.layout import zorder
 from paystrata.plans import enrichment
 from paystrata.plans.audits import feed_order
@@ -246,7 +246,10 @@ def publish_secured_views(lh: Lakehouse) -> None:
     """
     fn = lh.database("silver")
     reader = "current_user()"
-    masked = f"{fn}.mask_pii_string(full_name, {reader}) AS full_name, {fn}.mask_pii_string(email, {reader}) AS email"
+    members = lh.qualified("bronze", "group_members")
+    sees = member_sql(members, reader, PII_GROUP)
+    admin = member_sql(members, reader, ADMIN_GROUP)
+    masked = f"{fn}.mask_pii_string(full_name, {sees}) AS full_name, {fn}.mask_pii_string(email, {sees}) AS email"
     lh.publish_view(
         "silver",
         "employees_secured",
@@ -259,5 +262,5 @@ def publish_secured_views(lh: Lakehouse) -> None:
         f"SELECT department_id, employee_id, {masked}, job_title, hire_date, employment_type, manager_id, "
         f"tenure_years, base_salary, bonus_pct, effective_date, total_monthly_compensation, department_name, "
         f"location, head_count_budget FROM {lh.qualified('silver', 'employees_enriched')} "
-        f"WHERE {fn}.dept_row_filter(department_id, {reader})",
+        f"WHERE {fn}.dept_row_filter(department_id, {reader}, {admin})",
     )

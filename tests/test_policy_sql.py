@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
-from paystrata.operators.policy import filter_departments, mask_columns
+from paystrata.operators.policy import filter_departments, mask_columns, member_sql
 from paystrata.plans import enrichment, layers
 from paystrata.session import fresh_folder
 from paystrata.sources.landing import folder_status, landed_files
@@ -35,13 +35,15 @@ def test_sql_functions_match_dataframe_policies(spark, sf01):
     # "nobody@example.org" is a made-up reader that no access list names.
     readers = [r.principal for r in members.select("principal").distinct().collect()] + ["nobody@example.org"]
     for reader in readers:
+        admin = member_sql("bronze.group_members", f"'{reader}'", "hr_admin")
+        sees = member_sql("bronze.group_members", f"'{reader}'", "pii_hr_access")
         via_sql = spark.sql(
-            f"SELECT * FROM silver.employees_enriched WHERE silver.dept_row_filter(department_id, '{reader}')"
+            f"SELECT * FROM silver.employees_enriched WHERE silver.dept_row_filter(department_id, '{reader}', {admin})"
         )
         via_df = filter_departments(lh.read("silver", "employees_enriched"), members, entitlements, reader)
         assert _sorted(via_sql) == _sorted(via_df), reader
         masked_sql = spark.sql(
-            f"SELECT employee_id, silver.mask_pii_string(full_name, '{reader}') AS full_name "
+            f"SELECT employee_id, silver.mask_pii_string(full_name, {sees}) AS full_name "
             f"FROM silver.employees_enriched"
         )
         masked_df = mask_columns(lh.read("silver", "employees_enriched").select("employee_id", "full_name"),
