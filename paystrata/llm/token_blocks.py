@@ -261,7 +261,9 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     parts = parts.select("part", before.alias("part_before"))
     in_part = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("file")) - F.col("n_tokens")
     placed = files.withColumn("in_part", in_part).join(parts, "part")
-    placed = placed.select("path", (F.col("in_part") + F.col("part_before")).alias("before")).repartition("path")
+    placed = placed.select("path", (F.col("in_part") + F.col("part_before")).alias("before"))
+    # A row stands for a whole file, so the rows are spread by count and not joined for being few bytes.
+    placed = placed.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
     return placed.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
