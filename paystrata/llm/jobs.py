@@ -13,6 +13,7 @@ from paystrata.llm import (
     language_id,
     packing,
     pseudonyms,
+    repeated_text,
     simhash,
     token_blocks,
     toxicity,
@@ -82,6 +83,11 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every passage of 200 bytes or more that occurs twice out of the documents."""
+    return repeated_text.remove_repeated(table(spark, folder, "documents")).drop("kept")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose fingerprints differ in three bits or fewer."""
     return simhash.simhash_groups(table(spark, folder, "documents"))
