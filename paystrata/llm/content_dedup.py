@@ -46,14 +46,17 @@ def content_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     same = Window.partitionBy("head", "size", "share", "text")
     runs = rows.select(
         "doc_id",
+        "share",
         F.max("doc_id").over(same).alias("run_keep"),
         F.count("*").over(same).alias("run_size"),
         F.row_number().over(same.orderBy("doc_id")).alias("place"),
         F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"),
     )
     runs = cut_lineage(runs, "equal-runs")
-    groups = runs.where("place = 1").groupBy("text_sha256")
-    groups = groups.agg(F.max("run_keep").alias("keep_id"), F.sum("run_size").alias("group_size"))
-    return runs.join(groups, "text_sha256").select(
+    heads = runs.where("place = 1").select("text_sha256", "share", "run_keep", "run_size")
+    groups = heads.groupBy("text_sha256").agg(F.max("run_keep").alias("keep_id"), F.sum("run_size").alias("group_size"))
+    # Rows meet their group by text and share, so the copies of one text stay spread.
+    groups = heads.select("text_sha256", "share").join(groups, "text_sha256")
+    return runs.join(groups, ["text_sha256", "share"]).select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
     )
