@@ -115,22 +115,35 @@ def _meet_locally(runs: list[np.ndarray]) -> pa.RecordBatch:
     return _batch(*(np.concatenate(x) for x in zip(*columns)))
 
 
+def _joined(ranges: list[dict]) -> Iterator[tuple[int, int]]:
+    """(start, length) of the repeated ones of ``ranges``, neighbouring ones as one."""
+    begin = end = None
+    for first, stop in sorted((r["start"], r["start"] + r["length"]) for r in ranges if r["state"] == REPEATED):
+        if begin is not None and first <= end:
+            end = max(end, stop)
+            continue
+        if begin is not None:
+            yield begin, end - begin
+        begin, end = first, stop
+    if begin is not None:
+        yield begin, end - begin
+
+
 def _find_runs(batches: Iterator[pa.RecordBatch], gram: int, size: int, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """Rows (key, text, ranges) to runs; without ranges the whole text is open."""
+    """Rows (key, doc_id, text, ranges) to runs; without ranges the whole text is open."""
     held: list[tuple[np.ndarray, ...]] = []
     count = 0
     for batch in batches:
         done: list[tuple[int, int, int]] = []
-        ranges = batch.column(2).to_pylist() if batch.num_columns > 2 else [None] * batch.num_rows
-        for key, text, own in zip(batch.column(0).to_pylist(), batch.column(1), ranges):
+        ranges = batch.column(3).to_pylist() if batch.num_columns > 3 else [None] * batch.num_rows
+        for key, text, own in zip(batch.column(0).to_pylist(), batch.column(2), ranges):
             text = text.as_py().encode()
             if own is None:
                 own = [{"start": 0, "length": len(text) - size + 1, "state": OPEN}]
+            done.extend((key, first, n) for first, n in _joined(own))
             for part in own:
                 first, n = part["start"], part["length"]
-                if part["state"] == REPEATED:
-                    done.append((key, first, n))
-                elif n > 0:
+                if part["state"] == OPEN and n > 0:
                     bucket, start, length = cut_runs(text, first, n, gram, size)
                     ends = (start + length + size - 1).tolist()
                     digests = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(start.tolist(), ends)]
@@ -177,15 +190,13 @@ def _remove(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         for text, own in zip(batch.column(1), batch.column(2).to_pylist()):
             text, kept, removed, spans, at = text.as_py().encode(), hashlib.sha256(), 0, 0, 0
             pieces = []
-            for first, end in sorted((r["start"], r["start"] + r["length"] + size - 1) for r in own or () if r["state"] == REPEATED):
+            for first, n in _joined(own or ()):
+                end = first + n + size - 1
                 if first > at or not spans:
                     pieces.append(text[at:first])
                     spans += 1
-                    removed += end - first
-                    at = end
-                elif end > at:
-                    removed += end - at
-                    at = end
+                removed += end - max(at, first)
+                at = end
             pieces.append(text[at:])
             rest = b"".join(pieces)
             kept.update(rest)
@@ -210,12 +221,14 @@ def remove_repeated(
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.where("doc_id IS NOT NULL").withColumn("key", F.xxhash64("doc_id", "text")).where("key IS NOT NULL")
-    # The same exchange of the texts serves every round.
+    # Every round selects the same columns of the texts, so one exchange of them serves all.
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = rows.repartition(partitions, "key")
     ranges = None
     for gram in (*grams, size):
-        found = texts.select("key", "text") if ranges is None else texts.join(ranges, "key").select("key", "text", "ranges")
+        found = texts.select("key", "doc_id", "text")
+        if ranges is not None:
+            found = texts.join(ranges, "key").select("key", "doc_id", "text", "ranges")
         runs = found.mapInArrow(functools.partial(_find_runs, gram=gram, size=size), RUN)
         runs = runs.repartition(partitions, "bucket").mapInArrow(_settle_runs, RUN)
         ranges = runs.groupBy("key").agg(F.collect_list(F.struct("start", "length", "state")).alias("ranges"))
