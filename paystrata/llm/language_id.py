@@ -84,7 +84,8 @@ def learn_prototypes(
             for lang, text in zip(batch["lang"], batch["text"]):
                 if text and (vector := text_vector(text)) is not None:
                     sums[lang] = sums.get(lang, 0) + vector
-        yield pd.DataFrame({"lang": list(sums), "vector": [v.astype(float).tolist() for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "vector": [v.astype(float).tolist() for v in sums.values()]})
 
     parts = chosen.mapInPandas(bundle, "lang string, vector array<double>").select("lang", F.posexplode("vector"))
     summed = parts.groupBy("lang", "pos").agg(F.sum("col").alias("value")).groupBy("lang")

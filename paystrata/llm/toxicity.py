@@ -1,7 +1,8 @@
 """Toxicity by compression distance.
 
-Two Zstandard dictionaries are trained: one on ordinary text, and one that also
-holds the word beginnings typical of toxic text. A text is cut into windows, each
+Two Zstandard dictionaries are trained: one on ordinary text, and one that holds
+the word beginnings typical of toxic text in front of it, so that ordinary
+matches cost the same in both. A text is cut into windows, each
 is compressed with both, and the bytes that the toxic dictionary saves show how
 much of the window it knows. The savings of all windows make a score between 0
 and 1, with weights and offset calibrated on labelled texts.
@@ -36,7 +37,7 @@ def windows(text: str | None) -> list[bytes]:
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     how = zstandard.ZstdCompressionParameters.from_level(
-        6, source_size=WINDOW, dict_size=len(content), min_match=4, write_content_size=0, write_checksum=0, write_dict_id=0
+        6, source_size=WINDOW, dict_size=len(content), min_match=5, write_content_size=0, write_checksum=0, write_dict_id=0
     )
     words.precompute_compress(compression_params=how)
     return zstandard.ZstdCompressor(dict_data=words, compression_params=how)
@@ -48,18 +49,19 @@ class ToxicityModel:
 
     ordinary: bytes
     toxic: bytes
-    weights: tuple[float, ...] = (0.0, 0.0, 0.0, -2.0)
+    weights: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0, -2.0)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
 
     def features(self, text: str | None) -> tuple[float, ...]:
-        """Mean saving, share of windows that save two bytes or more, log of their number, and 1."""
+        """Mean saving, shares of windows that save one and two bytes or more, log of the latter's number, and 1."""
         if "_tools" not in self.__dict__:
-            self._tools = _compressor(self.ordinary), _compressor(self.ordinary + self.toxic)
+            self._tools = _compressor(self.ordinary), _compressor(self.toxic + self.ordinary)
         plain, toxic = (tool.compress for tool in self._tools)
         saved = np.array([len(plain(w)) - len(toxic(w)) for w in windows(text)])
-        return float(saved.mean()), float((saved >= 2).mean()), float(np.log1p((saved >= 2).sum())), 1.0
+        some, more = saved >= 1, saved >= 2
+        return float(saved.mean()), float(some.mean()), float(more.mean()), float(np.log1p(more.sum())), 1.0
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(np.dot(self.features(text), self.weights), -30, 30))))
@@ -83,14 +85,14 @@ def train_toxicity(
     label_col: str = "toxic",
     max_texts: int = 8000,
     least_share: float = 0.025,
-    times_as_common: float = 8.0,
+    times_as_common: float = 10.0,
 ) -> ToxicityModel:
     """Learn dictionaries and calibration from labelled texts (1: toxic, 0: not).
 
     About ``max_texts`` whole texts are used, chosen by a hash of the text; this
     bound keeps training short at any size of the table. Typical of toxic text
-    is a word beginning that occurs in ``least_share`` of the toxic texts and
-    ``times_as_common`` times as often as in the others. Null labels are left
+    is a word beginning that occurs in ``least_share`` of the toxic texts and makes
+    up ``times_as_common`` times as much of them as of the others. Null labels are left
     out. Without texts of both kinds the model gives every text the same score.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
@@ -102,23 +104,33 @@ def train_toxicity(
         return ToxicityModel(b" ", b" ")
 
     def beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
+        """For each word beginning: its summed share of the toxic and of the other texts, and its toxic texts."""
+        sums: tuple[Counter, Counter, Counter] = (Counter(), Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                words = {b" " + w + b" " for w in set(_WORDS(text.lower().encode()))}
-                seen.update((p, toxic) for p in {w[:k] for w in words for k in range(5, min(len(w), 12) + 1)})
-        yield pd.DataFrame([(p, t, n) for (p, t), n in seen.items()], columns=["piece", "toxic", "n"])
-
-    in_toxic, in_other = F.sum(F.col("n") * F.col("toxic")), F.sum(F.col("n") * (1 - F.col("toxic")))
-    counts = rows.mapInPandas(beginnings, "piece binary, toxic int, n long").groupBy("piece")
-    typical = counts.agg(in_toxic.alias("a"), in_other.alias("b")).where(
-        (F.col("a") >= max(4, least_share * sizes[1])) & (F.col("a") / sizes[1] >= times_as_common * (F.col("b") + 1) / sizes[0])
+                words = _WORDS(text.lower().encode())
+                own: Counter = Counter()
+                for word, n in Counter(words).items():
+                    word = b" " + word + b" "
+                    for k in range(5, min(len(word), 12) + 1):
+                        own[word[:k]] += n / len(words)
+                sums[0 if toxic else 1].update(own)
+                if toxic:
+                    sums[2].update(own.keys())
+        rows = [(piece, *(s[piece] for s in sums)) for piece in {*sums[0], *sums[1]}]
+        yield pd.DataFrame(rows, columns=["piece", "toxic", "other", "texts"]).astype({"texts": int})
+
+    counts = rows.mapInPandas(beginnings, "piece binary, toxic double, other double, texts long").groupBy("piece")
+    toxic, other = F.sum("toxic") / sizes[1], F.sum("other") / sizes[0]
+    typical = counts.agg(toxic.alias("a"), (other + 1e-5).alias("b"), F.sum("texts").alias("texts")).where(
+        (F.col("texts") >= max(4, least_share * sizes[1])) & (F.col("a") >= times_as_common * F.col("b"))
     )
     # At most 12 / least_share pieces for each word of a text pass the bound on the share.
     chosen: list[bytes] = []
-    for piece in sorted(((-r["a"], -len(r["piece"]), bytes(r["piece"])) for r in typical.collect())):
-        if not any(piece[2].startswith(c) or c.startswith(piece[2]) for c in chosen):
-            chosen.append(piece[2])
+    ranked = sorted((-r["a"] * np.log(r["a"] / r["b"]), -len(r["piece"]), bytes(r["piece"])) for r in typical.collect())
+    for *_, piece in ranked:
+        if not any(piece.startswith(c) or c.startswith(piece) for c in chosen):
+            chosen.append(piece)
 
     def some_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -134,11 +146,11 @@ def train_toxicity(
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            values = np.array([model.features(t) for t in batch["text"]]).reshape(-1, 4)
-            yield pd.DataFrame({"a": values[:, 0], "b": values[:, 1], "c": values[:, 2], "toxic": batch["toxic"]})
+            values = np.array([model.features(t) for t in batch["text"]]).reshape(-1, 5)
+            yield pd.DataFrame({"a": values[:, 0], "b": values[:, 1], "c": values[:, 2], "d": values[:, 3], "toxic": batch["toxic"]})
 
-    known = rows.mapInPandas(measured, "a double, b double, c double, toxic int").toPandas().sort_values(["a", "b", "c", "toxic"])
-    features = np.column_stack([known[["a", "b", "c"]].to_numpy(), np.ones(len(known))])
+    known = rows.mapInPandas(measured, "a double, b double, c double, d double, toxic int").toPandas().sort_values(["a", "b", "c", "d", "toxic"])
+    features = np.column_stack([known[["a", "b", "c", "d"]].to_numpy(), np.ones(len(known))])
     model.weights = calibrate(features, known["toxic"].to_numpy(float))
     return model
 
