@@ -137,7 +137,7 @@ def train_toxicity(
             cut = [windows(text) for text in batch["text"]]
             yield pd.DataFrame({"w": [w for own in cut for w in own[:: max(1, len(own) // 4)]]})
 
-    samples = [bytes(r["w"]) for r in rows.where("toxic = 0").mapInPandas(some_windows, "w binary").orderBy("w").collect()]
+    samples = sorted(bytes(r["w"]) for r in rows.where("toxic = 0").mapInPandas(some_windows, "w binary").collect())
     try:
         ordinary = zstandard.train_dictionary(8192, samples).as_bytes()[-8000:]
     except zstandard.ZstdError:  # too few samples for a trained dictionary
