@@ -77,13 +77,14 @@ def event_timestamp(text: str | Column) -> Column:
     """'YYYY-MM-DD' as midnight UTC, 'YYYY-MM-DD HH:MM:SS' as that time in UTC, other text NULL.
 
     The text is parsed with an explicit UTC offset, so the result does not
-    depend on the session time zone; impossible dates become NULL.
+    depend on the session time zone; impossible dates and text with outer
+    spaces become NULL.
     """
-    trimmed = F.trim(_col(text))
+    value = _col(text)
     pattern = F.lit("yyyy-MM-dd HH:mm:ss XXX")
     return (
-        F.when(trimmed.rlike(DATE_TEXT), F.try_to_timestamp(F.concat(trimmed, F.lit(" 00:00:00 +00:00")), pattern))
-        .when(trimmed.rlike(DATE_TIME_TEXT), F.try_to_timestamp(F.concat(trimmed, F.lit(" +00:00")), pattern))
+        F.when(value.rlike(DATE_TEXT), F.try_to_timestamp(F.concat(value, F.lit(" 00:00:00 +00:00")), pattern))
+        .when(value.rlike(DATE_TIME_TEXT), F.try_to_timestamp(F.concat(value, F.lit(" +00:00")), pattern))
         .cast("timestamp")
     )
 

@@ -214,13 +214,13 @@ def _policy_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
     return lh
 
 
-def _reader_literal(lh: Lakehouse, pii: bool | None) -> str:
-    """The reader shown a report, as a SQL string literal (NULL when there is none).
+def _reader_literal(lh: Lakehouse, pii: bool | None, reader: str | None = None) -> str:
+    """The given reader, else the default one of a report, as a SQL string literal (NULL when there is none).
 
     Looking the one name up first keeps the policy functions' membership
     tests uncorrelated, so Spark folds them to constants.
     """
-    name = lh.spark.sql(f"SELECT {_reader_sql(lh, pii)} AS reader").first()[0]
+    name = reader or lh.spark.sql(f"SELECT {_reader_sql(lh, pii)} AS reader").first()[0]
     return "NULL" if name is None else "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -237,15 +237,15 @@ def _reader_sql(lh: Lakehouse, pii: bool | None) -> str:
     )
 
 
-def pii_column_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+def pii_column_mask(spark: SparkSession, data_dir: str, reader: str | None = None) -> DataFrame:
     """Employee rows with names and e-mails hidden from readers without personal-data rights.
 
-    Read from silver.employees through the mask function, for the smallest
-    principal holding personal-data rights.
+    Read from silver.employees through the mask function, for ``reader`` or else
+    the smallest principal holding personal-data rights.
     """
     lh = _policy_lakehouse(spark, data_dir)
     layers.seed_history(lh, read_table(spark, data_dir, "employees"), AS_OF)
-    fn, reader = lh.database("silver"), _reader_literal(lh, None)
+    fn, reader = lh.database("silver"), _reader_literal(lh, None, reader)
     sees = member_sql(lh.qualified("bronze", "group_members"), reader, PII_GROUP)
     return spark.sql(
         f"SELECT employee_id, {fn}.mask_pii_string(full_name, {sees}) AS full_name, "
@@ -254,10 +254,10 @@ def pii_column_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _filtered_enriched(spark: SparkSession, data_dir: str, masked: bool, pii: bool | None) -> DataFrame:
+def _filtered_enriched(spark: SparkSession, data_dir: str, masked: bool, pii: bool | None, reader: str | None) -> DataFrame:
     lh = _policy_lakehouse(spark, data_dir)
     lh.commit(_enriched(spark, data_dir), "silver", "employees_enriched", "WRITE")
-    fn, reader = lh.database("silver"), _reader_literal(lh, pii)
+    fn, reader = lh.database("silver"), _reader_literal(lh, pii, reader)
     members = lh.qualified("bronze", "group_members")
     sees, admin = member_sql(members, reader, PII_GROUP), member_sql(members, reader, ADMIN_GROUP)
     name_cols = (
@@ -272,21 +272,21 @@ def _filtered_enriched(spark: SparkSession, data_dir: str, masked: bool, pii: bo
     )
 
 
-def department_row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_row_filter(spark: SparkSession, data_dir: str, reader: str | None = None) -> DataFrame:
     """Enriched rows limited to one reader's departments (all for HR admins).
 
     Read from silver.employees_enriched through the row-filter function, for
     the smallest entitled principal that is no HR admin.
     """
-    return _filtered_enriched(spark, data_dir, masked=False, pii=False)
+    return _filtered_enriched(spark, data_dir, masked=False, pii=False, reader=reader)
 
 
-def secured_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def secured_enriched(spark: SparkSession, data_dir: str, reader: str | None = None) -> DataFrame:
     """Enriched rows under both the department filter and the personal-data mask.
 
     For the smallest entitled principal with personal-data rights that is no HR admin.
     """
-    return _filtered_enriched(spark, data_dir, masked=True, pii=True)
+    return _filtered_enriched(spark, data_dir, masked=True, pii=True, reader=reader)
 
 
 def _policy_inputs(spark: SparkSession, data_dir: str):
@@ -294,17 +294,17 @@ def _policy_inputs(spark: SparkSession, data_dir: str):
     return _enriched(spark, data_dir), members, entitlements
 
 
-def secured_payroll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def secured_payroll_summary(spark: SparkSession, data_dir: str, reader: str | None = None) -> DataFrame:
     """The payroll summary over only the rows a reader may see."""
     enriched, members, entitlements = _policy_inputs(spark, data_dir)
-    reader = secured.first_entitled_non_admin(members, entitlements)
+    reader = reader or secured.first_entitled_non_admin(members, entitlements)
     return secured.secured_payroll_summary(enriched, members, entitlements, reader)
 
 
-def secured_headcount_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def secured_headcount_vs_budget(spark: SparkSession, data_dir: str, reader: str | None = None) -> DataFrame:
     """Headcount against budget for the departments a reader may see."""
     enriched, members, entitlements = _policy_inputs(spark, data_dir)
-    reader = secured.first_entitled_non_admin(members, entitlements)
+    reader = reader or secured.first_entitled_non_admin(members, entitlements)
     departments = read_table(spark, data_dir, "departments")
     return secured.secured_headcount_vs_budget(departments, enriched, members, entitlements, reader)
 

@@ -68,6 +68,8 @@ def chain_roots(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> Dat
         state = nxt.drop("_new")
         if newly_done == 0:
             break
+    else:
+        raise RuntimeError(f"links did not settle in {max_rounds} rounds")
     return state.select(
         "node",
         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"),
@@ -100,6 +102,8 @@ def cycles(links: DataFrame, unresolved: DataFrame, max_rounds: int = 64) -> Dat
             .select(F.col("a.node").alias("node"), F.col("b.ptr").alias("ptr")),
             "cycles",
         )
+    else:
+        raise RuntimeError(f"links did not settle in {max_rounds} rounds")
     on_cycle = jump.select(F.col("ptr").alias("node")).distinct()
     label = cut_lineage(
         on_cycle.join(ptr, "node").select("node", "ptr", F.col("node").alias("low")), "cycles"
@@ -116,6 +120,8 @@ def cycles(links: DataFrame, unresolved: DataFrame, max_rounds: int = 64) -> Dat
         label = nxt.drop("_before")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"links did not settle in {max_rounds} rounds")
     sizes = label.groupBy("low").agg(F.count(F.lit(1)).cast("int").alias("cycle_length"))
     return label.join(sizes, "low").select("node", F.col("low").alias("cycle_id"), "cycle_length")
 
@@ -177,6 +183,8 @@ def subtree_totals(
             ),
             "subtree",
         )
+    else:
+        raise RuntimeError(f"links did not settle in {max_rounds} rounds")
     return group.select("node", "group").join(
         state.select("group", *[F.col(w).alias(f"{w}_below") for w in weights]), "group"
     )

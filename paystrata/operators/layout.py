@@ -64,7 +64,7 @@ def _distinct_rank(df: DataFrame, column: str, bits: int) -> tuple[DataFrame, Co
         "_zr", ((F.row_number().over(Window.orderBy(F.col("_zk").asc_nulls_first())) - 1) * buckets / max(n, 1))
         .cast("int")
     )
-    joined = df.join(F.broadcast(ranked) if n <= 100_000 else ranked, F.col(column).eqNullSafe(F.col("_zk")), "left")
+    joined = df.join(ranked, F.col(column).eqNullSafe(F.col("_zk")), "left")
     return joined.drop("_zk"), F.col("_zr")
 
 

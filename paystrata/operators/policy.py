@@ -64,7 +64,7 @@ def filter_departments(
         .select(F.col("department_id").alias("_allowed"))
         .distinct()
     )
-    flagged = df.join(F.broadcast(allowed), F.col(column) == F.col("_allowed"), "left")
+    flagged = df.join(allowed, F.col(column) == F.col("_allowed"), "left")
     return flagged.filter(admin | F.col("_allowed").isNotNull()).drop("_allowed")
 
 

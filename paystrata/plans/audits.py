@@ -54,8 +54,8 @@ def employees_without_salary(employees: DataFrame, salaries: DataFrame) -> DataF
 
 def unknown_department_employees(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Rows whose department id is NULL or no exact department id, with a near-match hint."""
-    ids = F.broadcast(departments.select("department_id").distinct())
-    near = F.broadcast(departments.select(F.col("department_id").alias("_near")).distinct())
+    ids = departments.select("department_id").distinct()
+    near = departments.select(F.col("department_id").alias("_near")).distinct()
     unmatched = employees.select("employee_id", "department_id").join(ids, "department_id", "left_anti")
     hinted = unmatched.join(near, department_key("department_id") == F.col("_near"), "left")
     reason = (
@@ -102,11 +102,10 @@ def salary_anomalies(salaries: DataFrame, as_of: str = "2026-07-01") -> DataFram
 def duplicate_employee_ids(employees: DataFrame) -> DataFrame:
     """Employee ids on two or more rows, split into exact copies and conflicting rows.
 
-    Rows are clustered by id once; counting distinct whole rows and all rows
-    then reuses that partitioning instead of shuffling twice.
+    Copies are counted before the shuffle, so an id that fills much of the
+    export sends one row for each distinct record and task.
     """
-    by_id = employees.select(*EMPLOYEE_COLUMNS).repartition("employee_id")
-    distinct_rows = by_id.groupBy(*EMPLOYEE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = employees.groupBy(*EMPLOYEE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = distinct_rows.groupBy("employee_id").agg(
         F.sum("_copies").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
     )
@@ -398,19 +397,17 @@ def stale_salary_records(
 ) -> DataFrame:
     """Paid employees whose current salary took effect more than ``months`` months before ``as_of``.
 
-    The current record is the latest one (as in the enrichment); records
-    without a date count as stale, since nobody can tell when pay was last
-    set. ``months_since_change`` counts whole calendar months from the
+    The current record is the latest one in force: records that take effect
+    after ``as_of`` or have no date are not current pay. ``months_since_change`` counts whole calendar months from the
     effective date to ``as_of`` (a month is complete once its day of month
     is reached again).
     """
     from paystrata.plans.enrichment import latest_salary
 
     day = F.lit(as_of).cast("date")
-    current = latest_salary(salaries).join(employees.select("employee_id").distinct(), "employee_id", "left_semi")
-    stale = current.filter(
-        F.col("effective_date").isNull() | (F.col("effective_date") < F.add_months(day, -months))
-    )
+    in_force = salaries.filter(F.col("effective_date") <= day)
+    current = latest_salary(in_force).join(employees.select("employee_id").distinct(), "employee_id", "left_semi")
+    stale = current.filter(F.col("effective_date") < F.add_months(day, -months))
     eff = F.col("effective_date")
     whole_months = (
         (F.year(day) - F.year(eff)) * 12
@@ -425,12 +422,12 @@ WITH latest AS (
   SELECT * FROM (
     SELECT s.*, row_number() OVER (PARTITION BY employee_id
                                    ORDER BY effective_date DESC NULLS LAST, salary_id DESC) AS rn
-    FROM salaries s WHERE employee_id IS NOT NULL) t WHERE rn = 1)
+    FROM salaries s WHERE employee_id IS NOT NULL AND effective_date <= DATE '2026-07-01') t WHERE rn = 1)
 SELECT employee_id, salary_id, effective_date,
        CAST(datediff('month', effective_date, DATE '2026-07-01')
             - CASE WHEN day(effective_date) > day(DATE '2026-07-01') THEN 1 ELSE 0 END AS INTEGER)
          AS months_since_change
 FROM latest
 WHERE employee_id IN (SELECT employee_id FROM employees)
-  AND (effective_date IS NULL OR effective_date < DATE '2026-07-01' - INTERVAL 18 MONTH)
+  AND effective_date < DATE '2026-07-01' - INTERVAL 18 MONTH
 """

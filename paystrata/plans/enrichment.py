@@ -53,9 +53,7 @@ def enrich(
     pay = latest_salary(salaries).select(
         "employee_id", "base_salary", "bonus_pct", "effective_date", *extra_salary_columns
     )
-    dept = F.broadcast(
-        departments.select("department_id", "department_name", "location", "head_count_budget")
-    )
+    dept = departments.select("department_id", "department_name", "location", "head_count_budget")
     joined = (
         employees.select(
             "employee_id",

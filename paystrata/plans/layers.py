@@ -138,9 +138,13 @@ def merge_history(lh: Lakehouse, updates: DataFrame, apply_date: str | dt.date)
     )
 
 
-def compact_enriched(lh: Lakehouse, num_files: int = 8) -> int:
-    """Rewrite silver.employees_enriched Z-ordered on department and hire date."""
+def compact_enriched(lh: Lakehouse, rows_per_file: int = 2_000_000) -> int:
+    """Rewrite silver.employees_enriched Z-ordered on department and hire date.
+
+    The number of files follows the number of rows.
+    """
     current = lh.read("silver", "employees_enriched")
+    num_files = max(8, -(-current.count() // rows_per_file))
     clustered = zorder(current, ["department_id", "hire_date"], num_files, tiebreak=["employee_id"])
     return lh.commit(clustered, "silver", "employees_enriched", "OPTIMIZE ZORDER BY (department_id, hire_date)")
 

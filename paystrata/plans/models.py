@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystrata.functions.columns import tenure_years, text_key
+from paystrata.functions.columns import text_key
 from paystrata.operators.latest import latest_per_key
 from paystrata.operators.lineage import cut_lineage
 
@@ -38,9 +38,13 @@ def salary_features(employees: DataFrame, salaries: DataFrame, as_of: str) -> Da
         F.nullif(text_key("job_title"), F.lit("")).alias("title_key"),
         F.nullif(F.col("department_id"), F.lit("")).alias("department_id"),
         F.nullif(text_key("employment_type"), F.lit("")).alias("employment_key"),
-        tenure_years("hire_date", as_of).alias("tenure_years"),
+        "hire_date",
     )
-    return salaries.select("salary_id", "employee_id", "base_salary").join(person, "employee_id", "left")
+    # Tenure on the day the record took effect, so old pay is not held against today's tenure.
+    since = F.coalesce("effective_date", F.lit(as_of).cast("date"))
+    records = salaries.select("salary_id", "employee_id", "base_salary", since.alias("_since"))
+    tenure = F.round(F.datediff("_since", "hire_date") / F.lit(365.25), 1)
+    return records.join(person, "employee_id", "left").withColumn("tenure_years", tenure).drop("_since", "hire_date")
 
 
 def _pipeline() -> Pipeline:

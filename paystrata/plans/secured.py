@@ -71,7 +71,7 @@ def reader_access_summary(group_members: DataFrame, entitlements: DataFrame, dep
         F.max(F.coalesce(F.col("group_name") == ADMIN_GROUP, F.lit(False))).alias("_admin"),
         F.max(F.coalesce(F.col("group_name") == PII_GROUP, F.lit(False))).alias("_pii"),
     )
-    dept_ids = F.broadcast(departments.select("department_id").distinct())
+    dept_ids = departments.select("department_id").distinct()
     entitled = (
         entitlements.join(dept_ids, "department_id", "left_semi")
         .select("principal", "department_id")

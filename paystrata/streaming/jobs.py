@@ -17,6 +17,7 @@ from paystrata.functions.columns import event_timestamp, plain_number, utc_date
 from paystrata.operators import changes
 from paystrata.operators.latest import latest_per_key
 from paystrata.plans.enrichment import latest_salary
+from paystrata.operators.lineage import cut_lineage
 from paystrata.schemas import EMPLOYEE_COLUMNS, EMPLOYEES, SALARY_EVENT_TEXT
 from paystrata.sources.lakehouse import Lakehouse, bucket_of
 from paystrata.streaming.sources import csv_landing_stream
@@ -244,32 +245,35 @@ def stream_payroll_reconciliation(
 # -- daily windows ----------------------------------------------------------------------
 
 def stream_daily_salary_windows(
-    spark: SparkSession, landing_dir: str, lh: Lakehouse, checkpoint: str, max_files: int | None = 1
+    spark: SparkSession, landing_dir: str, lh: Lakehouse, checkpoint: str, max_files: int | None = FILES_PER_BATCH
 ) -> None:
-    """Daily event counts and base-salary totals per event day, emitted once a day is closed.
+    """Daily event counts and base-salary totals per event day, for closed days.
 
-    A day closes when the watermark (latest event time seen minus one day)
-    passes its end; events for a closed day arrive too late and are dropped
-    by the window aggregation, and days still open when the input ends are
-    not emitted.
+    A day is closed once the latest event time seen, minus one day, passes its
+    end. Raises dated far ahead close days early, so late events still count:
+    the state keeps one row for each day and never expires, and each
+    micro-batch replaces the table. The totals do not depend on how the files
+    fall into batches.
     """
     events = typed_salary_events(csv_landing_stream(spark, landing_dir, SALARY_FEED, checkpoint, max_files))
     daily = (
         events.filter(F.col("effective_date").isNotNull())
-        .withWatermark("effective_date", WATERMARK_DELAY)
-        .groupBy(F.window("effective_date", "1 day"))
-        .agg(F.count(F.lit(1)).alias("events"), F.sum("base_salary").alias("total_base_salary"))
-        .select(
-            utc_date(F.col("window.start")).alias("event_day"),
-            "events",
-            "total_base_salary",
+        .groupBy(utc_date("effective_date").alias("event_day"))
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.sum("base_salary").alias("total_base_salary"),
+            F.max("effective_date").alias("latest"),
         )
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lh.commit(batch, "gold", "salary_events_daily", "STREAMING UPDATE", mode="append", txn=(checkpoint, batch_id), register=False)
+        days = cut_lineage(batch, "event-days")
+        seen = days.select(F.max(F.unix_timestamp("latest"))).first()[0] or 0
+        closed = days.where((F.unix_date("event_day") + 2) * 86400 <= seen)
+        closed = closed.select("event_day", "events", "total_base_salary")
+        lh.commit(closed, "gold", "salary_events_daily", "STREAMING UPDATE", txn=(checkpoint, batch_id), register=False)
 
-    _drain(daily.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint), lh, "gold", "salary_events_daily")
+    _drain(daily.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint), lh, "gold", "salary_events_daily")
 
 
 # -- type 2 history, one landed file at a time ----------------------------------------------

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
-from decimal import Decimal
 
 import duckdb
-import pandas as pd
 import pytest
 
 from paystrata.schemas import TABLES
@@ -46,47 +44,3 @@ def duck_views(folder: str):
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
-
-
-def _norm(value):
-    if value is None:
-        return None
-    if isinstance(value, float):
-        if value != value:
-            return None
-        return round(value, 9)
-    if isinstance(value, Decimal):
-        return str(value.normalize()) if value == value.to_integral() else str(value)
-    if isinstance(value, pd.Timestamp):
-        return value.tz_localize(None).isoformat() if value.tzinfo else value.isoformat()
-    if hasattr(value, "isoformat"):
-        if getattr(value, "tzinfo", None) is not None:
-            value = value.replace(tzinfo=None)
-        return value.isoformat()
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    if hasattr(value, "tolist"):
-        return tuple(_norm(v) for v in value.tolist())
-    return value
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in row) for row in df.collect()]
-
-
-def rows_of_duck(con, sql: str) -> list[tuple]:
-    return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
-
-
-def _row_key(row: tuple) -> tuple:
-    return tuple((v is None, str(v)) for v in row)
-
-
-def assert_same_rows(spark_df, con, sql: str, ordered: bool = False):
-    got = rows_of_spark(spark_df)
-    want = rows_of_duck(con, sql)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    if not ordered:
-        got, want = sorted(got, key=_row_key), sorted(want, key=_row_key)
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"

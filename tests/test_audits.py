@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from paystrata import jobs
 from paystrata.plans import audits, secured
 

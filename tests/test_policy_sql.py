@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark
+from row_checks import rows_of_spark
 from paystrata.operators.policy import filter_departments, mask_columns, member_sql
 from paystrata.plans import enrichment, layers
 from paystrata.session import fresh_folder

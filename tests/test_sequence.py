@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from paystrata import jobs
 from paystrata.operators.sequence import previous_in_key
 from paystrata.plans import audits

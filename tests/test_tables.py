@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of_spark
+from row_checks import assert_same_rows, rows_of_spark
 from paystrata import jobs
 from paystrata.operators import changes
 from paystrata.operators.quality import ConstraintViolation, enforce
