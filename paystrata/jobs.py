@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.operators import changes
 from paystrata.operators.policy import ADMIN_GROUP, PII_GROUP, member_sql
-from paystrata.plans import audits, enrichment, history, layers, models, org, reports, secured, sketches
+from paystrata.plans import audits, enrichment, history, identity, layers, models, org, pay, reports, secured, sketches
 from paystrata.schemas import EMPLOYEE_COLUMNS, EMPLOYEES
 from paystrata.session import fresh_folder
 from paystrata.sources.datasets import read_export, read_table, write_csv
@@ -503,3 +503,28 @@ def title_normalization_clusters(spark: SparkSession, data_dir: str) -> DataFram
 def stale_salary_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid employees whose current salary is more than 18 months old at the report date."""
     return audits.stale_salary_records(*_t(spark, data_dir, "employees", "salaries"), as_of=AS_OF)
+
+
+# -- pay over time and identities --------------------------------------------------------
+
+def employee_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People listed under several employee ids, found by shared e-mail addresses or name and hire date."""
+    return identity.identity_groups(read_table(spark, data_dir, "employees"))
+
+
+def enriched_salary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched table after merging the landed salary changes in effect on 2026-10-01."""
+    lh = new_lakehouse(spark)
+    lh.commit(_enriched(spark, data_dir), "silver", "employees_enriched", "WRITE")
+    layers.merge_salary_events(lh, read_table(spark, data_dir, "salary_events"), APPLY_DATE)
+    return lh.read("silver", "employees_enriched")
+
+
+def payroll_cost_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's paid employees and payroll on the first of every month."""
+    return pay.payroll_cost_by_month(*_t(spark, data_dir, "employees", "salaries"), until=AS_OF)
+
+
+def retroactive_pay_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back pay owed because salary changes landed after the months they apply to."""
+    return pay.retroactive_pay_due(*_t(spark, data_dir, "salaries", "salary_events"), until=APPLY_DATE)

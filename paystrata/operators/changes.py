@@ -161,6 +161,7 @@ def merge_update(
     key: str,
     assignments: dict[str, Column],
     condition: Column | None = None,
+    flag_changes: bool = False,
 ) -> DataFrame:
     """Update target rows that match a source row on ``key`` (and ``condition``).
 
@@ -168,7 +169,8 @@ def merge_update(
     may use target columns and source columns prefixed ``src_``; unmatched
     rows and rows failing ``condition`` keep their values. The source must
     hold at most one row per key, checked before anything is computed, so a
-    target row never matches twice.
+    target row never matches twice. With ``flag_changes`` a boolean column
+    ``_changed`` marks the updated rows.
     """
     duplicated = source.groupBy(key).count().filter(F.col("count") > 1)
     if not duplicated.isEmpty():
@@ -179,4 +181,5 @@ def merge_update(
     if condition is not None:
         matched = matched & F.coalesce(condition, F.lit(False))
     updated = {c: F.when(matched, expr).otherwise(F.col(c)).cast(target.schema[c].dataType) for c, expr in assignments.items()}
-    return joined.withColumns(updated).select(*target.columns)
+    flag = {CHANGED: matched} if flag_changes else {}
+    return joined.withColumns(updated | flag).select(*target.columns, *flag)

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystrata.functions.columns import utc_date
+from paystrata.operators.latest import latest_per_key
+
 
 def employee_history_report(history: DataFrame) -> DataFrame:
     """The history ordered by employee, then validity start."""
@@ -71,6 +74,73 @@ def title_change_counts(history: DataFrame) -> DataFrame:
     )
 
 
+def turnover_by_month(history: DataFrame, seed_date: str) -> DataFrame:
+    """Hires and closed history rows per department and month, each employee counted once.
+
+    A hire is an employee whose history begins after ``seed_date``; successors
+    after a title change are none.
+    """
+    first = history.groupBy("employee_id").agg(F.min("effective_start_date").alias("effective_start_date"))
+    first = first.filter(F.col("effective_start_date") > F.lit(seed_date).cast("date"))
+    hired = history.join(first, ["employee_id", "effective_start_date"]).select(
+        "department_id", "employee_id", F.col("effective_start_date").alias("day"), F.lit(True).alias("hire")
+    )
+    closed = history.filter(F.col("effective_end_date").isNotNull()).select(
+        "department_id", "employee_id", F.col("effective_end_date").alias("day"), F.lit(False).alias("hire")
+    )
+    events = hired.unionByName(closed).select(
+        "department_id", F.trunc("day", "MM").alias("turnover_month"), "employee_id", "hire"
+    )
+    return events.distinct().groupBy("department_id", "turnover_month").agg(
+        F.count_if("hire").alias("hires"), F.count_if(~F.col("hire")).alias("closings")
+    )
+
+
+def positions_by_time(history: DataFrame) -> DataFrame:
+    """``employee_id``, ``job_title`` and ``department_id`` for spans of days that never overlap.
+
+    Where several history rows hold at once, the latest start wins, then the
+    latest hire date, the first title and the first department. ``span_end``
+    is exclusive and NULL for the present; days without a valid row have no span.
+    """
+    starts = history.select("employee_id", F.col("effective_start_date").alias("span_start"))
+    ends = history.select("employee_id", F.col("effective_end_date").alias("span_start"))
+    edges = starts.unionByName(ends).dropna().distinct()
+    by_day = Window.partitionBy("employee_id").orderBy("span_start")
+    spans = edges.withColumn("span_end", F.lead("span_start").over(by_day))
+    start, end = F.col("effective_start_date"), F.col("effective_end_date")
+    valid = spans.join(history, "employee_id").filter(
+        (start <= F.col("span_start")) & (end.isNull() | (end > F.col("span_start")))
+    )
+    order = [
+        start.desc(),
+        F.col("hire_date").desc_nulls_last(),
+        F.col("job_title").asc_nulls_last(),
+        F.col("department_id").asc_nulls_last(),
+    ]
+    return latest_per_key(valid, ["employee_id", "span_start"], order).select(
+        "employee_id", "span_start", "span_end", "job_title", "department_id"
+    )
+
+
+def salary_events_with_history(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Every landed salary change with the title and department its employee had on the day it took effect.
+
+    ``events`` are typed. The history is first cut into spans that do not
+    overlap, so an event meets one span at most and no later choice is needed.
+    """
+    spans = positions_by_time(history).withColumnRenamed("employee_id", "_id")
+    day = utc_date("effective_date")
+    held = (
+        (F.col("employee_id") == F.col("_id"))
+        & (day >= F.col("span_start"))
+        & (F.col("span_end").isNull() | (day < F.col("span_end")))
+    )
+    return events.join(spans, held, "left").select(
+        "landing_file", "line_no", "salary_id", "employee_id", "effective_date", "base_salary", "job_title", "department_id"
+    )
+
+
 _EIGHT = "employee_id, full_name, email, department_id, job_title, hire_date, employment_type, manager_id"
 
 # Reference SQL of the seed on 2026-07-01 over a table named employees.

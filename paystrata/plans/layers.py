@@ -13,11 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.columns import employment_type_ok
+from paystrata.functions.columns import employment_type_ok, total_compensation
 from paystrata.operators import changes, quality
 from paystrata.operators.policy import ADMIN_GROUP, PII_GROUP, member_sql, register_policy_functions
 from paystrata.operators.layout import zorder
-from paystrata.plans import enrichment
+from paystrata.operators.lineage import cut_lineage
+from paystrata.plans import enrichment, pay
 from paystrata.plans.audits import feed_order
 from paystrata.schemas import EMPLOYEE_COLUMNS
 from paystrata.sources.lakehouse import Lakehouse, bucket_of, buckets_for, input_fingerprint
@@ -138,6 +139,30 @@ def merge_history(lh: Lakehouse, updates: DataFrame, apply_date: str | dt.date)
     )
 
 
+def merge_salary_events(lh: Lakehouse, events: DataFrame, apply_date: str) -> int | None:
+    """Put landed salary changes in effect on ``apply_date`` into silver.employees_enriched.
+
+    Only rows whose pay is older than the change are updated, in one write.
+    Merging the same events again changes no row and adds no version.
+    """
+    newest = cut_lineage(pay.effective_salary_events(events, apply_date), "salary-changes")
+    base, bonus, day = (F.col(f"src_{c}") for c in ("base_salary", "bonus_pct", "effective_date"))
+    merged = changes.merge_update(
+        lh.read("silver", "employees_enriched"),
+        newest,
+        "employee_id",
+        {
+            "base_salary": base,
+            "bonus_pct": bonus,
+            "effective_date": day,
+            "total_monthly_compensation": total_compensation(base, bonus),
+        },
+        condition=F.col("effective_date").isNull() | (F.col("effective_date") < day),
+        flag_changes=True,
+    )
+    return lh.commit(merged, "silver", "employees_enriched", "MERGE (salary changes)", changed_flag=changes.CHANGED)
+
+
 def compact_enriched(lh: Lakehouse, rows_per_file: int = 2_000_000) -> int:
     """Rewrite silver.employees_enriched Z-ordered on department and hire date.
 
