@@ -14,7 +14,6 @@ import xxhash
 from pyspark.sql import functions as F
 
 from paystrata.llm import (
-    components,
     content_dedup,
     decontaminate,
     language_id,
@@ -26,6 +25,7 @@ from paystrata.llm import (
     toxicity,
     url_filter,
 )
+from paystrata.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, component string, size string"
 SYLLABLES = {"en": "the and ing ion ent her for tha nth was".split(), "fr": "eau oui ment que les une dans eux oir".split()}
@@ -245,7 +245,7 @@ def test_near_fingerprints_against_all_pairs(spark):
         keys[-60:] ^= np.uint64(1) << rng.integers(0, 64, 60).astype(np.uint64)
     keys = np.unique(keys)
     prints = spark.createDataFrame([(int(k), i) for i, k in enumerate(keys.view(np.int64))], "fingerprint long, id long")
-    found = components.connected_components(simhash.near_fingerprints(prints, 3))
+    found = connected_components(simhash.near_fingerprints(prints, 3))
     found = {r["node"]: r["component"] for r in found.collect()}
     assert [found.get(i, i) for i in range(len(keys))] == reachable(keys, 3).tolist()
 
@@ -263,12 +263,6 @@ def test_simhash_groups(docs, empty):
     assert simhash.simhash_groups(empty).count() == 0
 
 
-def test_components_of_a_long_chain(spark):
-    links = spark.createDataFrame([(k, k + 1) for k in range(300)] + [(500, 400), (400, 400), (7, 3)], "a long, b long")
-    found = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
-    assert found == {**{k: 0 for k in range(1, 301)}, 500: 400}
-
-
 def test_toxicity_on_held_out_texts(spark, docs, empty):
     rng = np.random.default_rng(5)
     rows = []
