@@ -9,10 +9,13 @@ folder, so repeated runs never overwrite each other's files.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.operators import changes
-from paystrata.operators.policy import ADMIN_GROUP, PII_GROUP, member_sql
 from paystrata.plans import audits, enrichment, history, identity, layers, models, org, pay, reports, secured, sketches
 from paystrata.schemas import EMPLOYEE_COLUMNS, EMPLOYEES
 from paystrata.session import fresh_folder
@@ -33,13 +36,26 @@ def _enriched(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     )
 
 
-def _published_gold(spark: SparkSession, data_dir: str) -> Lakehouse:
-    """silver.employees_enriched written from the exports, bronze.departments landed, gold views published."""
-    lh = new_lakehouse(spark)
-    lh.commit(_enriched(spark, data_dir), "silver", "employees_enriched", "WRITE")
-    layers.land_departments(lh, read_table(spark, data_dir, "departments"), layers.run_start())
-    layers.publish_gold(lh)
-    return lh
+@contextmanager
+def _own_catalog(spark: SparkSession) -> Iterator[Lakehouse]:
+    """A fresh lakehouse with catalog databases of its own, which go once the report is planned.
+
+    A report never re-points the shared bronze, silver and gold views.
+    """
+    lh = Lakehouse(spark, fresh_folder(spark, "lakehouse"), database_prefix=f"report_{uuid.uuid4().hex[:12]}_")
+    try:
+        yield lh
+    finally:
+        lh.drop_databases()
+
+
+def _gold_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A published gold view over silver.employees_enriched written from the exports."""
+    with _own_catalog(spark) as lh:
+        lh.commit(_enriched(spark, data_dir), "silver", "employees_enriched", "WRITE")
+        layers.land_departments(lh, read_table(spark, data_dir, "departments"), layers.run_start())
+        layers.publish_gold(lh)
+        return spark.table(lh.qualified("gold", name))
 
 
 def employees_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +91,12 @@ def dept_payroll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Read from the published view gold.dept_payroll_summary.
     """
-    lh = _published_gold(spark, data_dir)
-    return reports.order_by_payroll(spark.table(lh.qualified("gold", "dept_payroll_summary")))
+    return reports.order_by_payroll(_gold_view(spark, data_dir, "dept_payroll_summary"))
 
 
 def headcount_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every department's headcount against its budgeted headcount, read from the published view."""
-    lh = _published_gold(spark, data_dir)
-    return spark.table(lh.qualified("gold", "headcount_vs_budget"))
+    return _gold_view(spark, data_dir, "headcount_vs_budget")
 
 
 def budget_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,24 +220,6 @@ def salary_as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.salary_as_of_date(*_t(spark, data_dir, "employees", "salaries"), as_of="2026-01-01")
 
 
-def _policy_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
-    """Access lists landed in bronze with the policy functions created over them."""
-    lh = new_lakehouse(spark)
-    members, entitlements = _t(spark, data_dir, "group_members", "row_entitlements")
-    layers.land_policies(lh, members, entitlements)
-    return lh
-
-
-def _reader_literal(lh: Lakehouse, pii: bool | None, reader: str | None = None) -> str:
-    """The given reader, else the default one of a report, as a SQL string literal (NULL when there is none).
-
-    Looking the one name up first keeps the policy functions' membership
-    tests uncorrelated, so Spark folds them to constants.
-    """
-    name = reader or lh.spark.sql(f"SELECT {_reader_sql(lh, pii)} AS reader").first()[0]
-    return "NULL" if name is None else "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _reader_sql(lh: Lakehouse, pii: bool | None) -> str:
     """SQL for the reader shown a report: the smallest principal of the wanted kind."""
     members, entitled = lh.qualified("bronze", "group_members"), lh.qualified("bronze", "row_entitlements")
@@ -237,56 +233,41 @@ def _reader_sql(lh: Lakehouse, pii: bool | None) -> str:
     )
 
 
+def _seen_by(spark: SparkSession, data_dir: str, name: str, reader: str | None, pii: bool | None, **policy: bool) -> DataFrame:
+    """A guarded silver table as ``reader`` sees it, by default the smallest principal of the wanted kind."""
+    with _own_catalog(spark) as lh:
+        layers.land_policies(lh, *_t(spark, data_dir, "group_members", "row_entitlements"))
+        if name == "employees":
+            layers.seed_history(lh, read_table(spark, data_dir, "employees"), AS_OF)
+        else:
+            lh.commit(_enriched(spark, data_dir), "silver", name, "WRITE")
+        reader = reader or spark.sql(f"SELECT {_reader_sql(lh, pii)}").first()[0]
+        return layers.read_as(lh, name, reader, **policy)
+
+
 def pii_column_mask(spark: SparkSession, data_dir: str, reader: str | None = None) -> DataFrame:
     """Employee rows with names and e-mails hidden from readers without personal-data rights.
 
-    Read from silver.employees through the mask function, for ``reader`` or else
-    the smallest principal holding personal-data rights.
+    For ``reader`` or else the smallest principal holding personal-data rights.
     """
-    lh = _policy_lakehouse(spark, data_dir)
-    layers.seed_history(lh, read_table(spark, data_dir, "employees"), AS_OF)
-    fn, reader = lh.database("silver"), _reader_literal(lh, None, reader)
-    sees = member_sql(lh.qualified("bronze", "group_members"), reader, PII_GROUP)
-    return spark.sql(
-        f"SELECT employee_id, {fn}.mask_pii_string(full_name, {sees}) AS full_name, "
-        f"{fn}.mask_pii_string(email, {sees}) AS email, department_id, job_title, hire_date, "
-        f"employment_type, manager_id FROM {lh.qualified('silver', 'employees')}"
-    )
-
-
-def _filtered_enriched(spark: SparkSession, data_dir: str, masked: bool, pii: bool | None, reader: str | None) -> DataFrame:
-    lh = _policy_lakehouse(spark, data_dir)
-    lh.commit(_enriched(spark, data_dir), "silver", "employees_enriched", "WRITE")
-    fn, reader = lh.database("silver"), _reader_literal(lh, pii, reader)
-    members = lh.qualified("bronze", "group_members")
-    sees, admin = member_sql(members, reader, PII_GROUP), member_sql(members, reader, ADMIN_GROUP)
-    name_cols = (
-        f"{fn}.mask_pii_string(full_name, {sees}) AS full_name, {fn}.mask_pii_string(email, {sees}) AS email"
-        if masked else "full_name, email"
-    )
-    return spark.sql(
-        f"SELECT department_id, employee_id, {name_cols}, job_title, hire_date, employment_type, manager_id, "
-        f"tenure_years, base_salary, bonus_pct, effective_date, total_monthly_compensation, department_name, "
-        f"location, head_count_budget FROM {lh.qualified('silver', 'employees_enriched')} "
-        f"WHERE {fn}.dept_row_filter(department_id, {reader}, {admin})"
-    )
+    return _seen_by(spark, data_dir, "employees", reader, None, mask=True).select(*EMPLOYEE_COLUMNS)
 
 
 def department_row_filter(spark: SparkSession, data_dir: str, reader: str | None = None) -> DataFrame:
     """Enriched rows limited to one reader's departments (all for HR admins).
 
-    Read from silver.employees_enriched through the row-filter function, for
-    the smallest entitled principal that is no HR admin.
+    For ``reader`` or else the smallest entitled principal that is no HR admin.
     """
-    return _filtered_enriched(spark, data_dir, masked=False, pii=False, reader=reader)
+    return _seen_by(spark, data_dir, "employees_enriched", reader, False, own_departments=True)
 
 
 def secured_enriched(spark: SparkSession, data_dir: str, reader: str | None = None) -> DataFrame:
     """Enriched rows under both the department filter and the personal-data mask.
 
-    For the smallest entitled principal with personal-data rights that is no HR admin.
+    For ``reader`` or else the smallest entitled principal with personal-data
+    rights that is no HR admin.
     """
-    return _filtered_enriched(spark, data_dir, masked=True, pii=True, reader=reader)
+    return _seen_by(spark, data_dir, "employees_enriched", reader, True, mask=True, own_departments=True)
 
 
 def _policy_inputs(spark: SparkSession, data_dir: str):
@@ -321,8 +302,8 @@ APPLY_DATE = "2026-10-01"
 
 
 def new_lakehouse(spark: SparkSession, label: str = "lakehouse") -> Lakehouse:
-    """A fresh lakehouse under the shared checkpoint folder."""
-    return Lakehouse(spark, fresh_folder(spark, label))
+    """A fresh lakehouse under the shared checkpoint folder, without catalog entries."""
+    return Lakehouse(spark, fresh_folder(spark, label), register=False)
 
 
 def bronze_employees_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.columns import employment_type_ok, total_compensation
 from paystrata.operators import changes, quality
-from paystrata.operators.policy import ADMIN_GROUP, PII_GROUP, member_sql, register_policy_functions
+from paystrata.operators.policy import ADMIN_GROUP, PII_COLUMNS, PII_GROUP, member_sql, register_policy_functions
 from paystrata.operators.layout import zorder
 from paystrata.operators.lineage import cut_lineage
 from paystrata.plans import enrichment, pay
@@ -184,7 +184,7 @@ def _sql_rounded_mean(total: str, count: str) -> str:
 
 def publish_gold(lh: Lakehouse) -> None:
     """Publish gold.dept_payroll_summary and gold.headcount_vs_budget as views over silver and bronze."""
-    enriched = lh.qualified("silver", "employees_enriched")
+    enriched = lh.all_rows("silver", "employees_enriched")
     departments = lh.qualified("bronze", "departments")
     total, paid = "sum(total_monthly_compensation)", "count(total_monthly_compensation)"
     lh.publish_view(
@@ -260,36 +260,39 @@ def land_policies(lh: Lakehouse, group_members: DataFrame, entitlements: DataFra
     """Land the access lists and create the policy functions over them in the silver database."""
     lh.commit(group_members, "bronze", "group_members", "WRITE", source=input_fingerprint(group_members))
     lh.commit(entitlements, "bronze", "row_entitlements", "WRITE", source=input_fingerprint(entitlements))
-    lh.spark.sql(f"CREATE DATABASE IF NOT EXISTS {lh.database('silver')}")
+    lh.create_database("silver")
     register_policy_functions(
         lh.spark, lh.database("silver"), lh.qualified("bronze", "group_members"), lh.qualified("bronze", "row_entitlements")
     )
 
 
-def publish_secured_views(lh: Lakehouse) -> None:
-    """Views that apply the policies for whoever reads them (the session's current user).
+def policy_sql(lh: Lakehouse, name: str, reader: str, mask: bool, own_departments: bool) -> str:
+    """What ``reader`` (a SQL expression) may see of a silver table, as a query over ``{rows}``."""
+    fn, members = lh.database("silver"), lh.qualified("bronze", "group_members")
+    sees, admin = member_sql(members, reader, PII_GROUP), member_sql(members, reader, ADMIN_GROUP)
+    columns = [
+        f"{fn}.mask_pii_string({c}, {sees}) AS {c}" if mask and c in PII_COLUMNS else c
+        for c in lh.read("silver", name).columns
+    ]
+    where = f" WHERE {fn}.dept_row_filter(department_id, {reader}, {admin})" if own_departments else ""
+    return f"SELECT {', '.join(columns)} FROM {{rows}}{where}"
 
-    silver.employees_secured masks names and e-mails of the type 2 history;
-    silver.employees_enriched_secured filters the enriched rows to the
-    reader's departments and masks the same two columns.
+
+def read_as(lh: Lakehouse, name: str, reader: str | None, mask: bool = False, own_departments: bool = False) -> DataFrame:
+    """A silver table as a named reader sees it; ``None`` is a reader without any rights."""
+    literal = "CAST(NULL AS STRING)" if reader is None else "'" + reader.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    query = policy_sql(lh, name, literal, mask, own_departments)
+    return lh.spark.sql(query.format(rows=lh.all_rows("silver", name)))
+
+
+def guard_silver(lh: Lakehouse) -> None:
+    """Apply the policies to every catalog read of the silver tables, for whoever reads (the session's current user).
+
+    silver.employees masks names and e-mails, silver.employees_enriched shows
+    the reader's departments; the view silver.employees_enriched_secured does both.
     """
-    fn = lh.database("silver")
     reader = "current_user()"
-    members = lh.qualified("bronze", "group_members")
-    sees = member_sql(members, reader, PII_GROUP)
-    admin = member_sql(members, reader, ADMIN_GROUP)
-    masked = f"{fn}.mask_pii_string(full_name, {sees}) AS full_name, {fn}.mask_pii_string(email, {sees}) AS email"
-    lh.publish_view(
-        "silver",
-        "employees_secured",
-        f"SELECT employee_id, {masked}, department_id, job_title, hire_date, employment_type, manager_id, "
-        f"is_current, effective_start_date, effective_end_date FROM {lh.qualified('silver', 'employees')}",
-    )
-    lh.publish_view(
-        "silver",
-        "employees_enriched_secured",
-        f"SELECT department_id, employee_id, {masked}, job_title, hire_date, employment_type, manager_id, "
-        f"tenure_years, base_salary, bonus_pct, effective_date, total_monthly_compensation, department_name, "
-        f"location, head_count_budget FROM {lh.qualified('silver', 'employees_enriched')} "
-        f"WHERE {fn}.dept_row_filter(department_id, {reader}, {admin})",
-    )
+    lh.guard("silver", "employees", policy_sql(lh, "employees", reader, mask=True, own_departments=False))
+    both = policy_sql(lh, "employees_enriched", reader, mask=True, own_departments=True)
+    lh.guard("silver", "employees_enriched", policy_sql(lh, "employees_enriched", reader, mask=False, own_departments=True))
+    lh.publish_view("silver", "employees_enriched_secured", both.format(rows=lh.all_rows("silver", "employees_enriched")))

@@ -3,8 +3,8 @@
 Order: the three bronze ingests; both landing streams until every landed
 file is taken (and awaited); enrichment from bronze.employees, so only rows
 passing the employment-type check; the type 2 history seeded if absent and
-merged with the change feed; the gold views; and, when access lists are
-given, the policy functions and the secured silver views. Rerunning with no new files
+merged with the change feed; when access lists are given, the policies on the
+silver tables; and the gold views, which count all rows. Rerunning with no new files
 changes no table's rows: the ingests overwrite with the same rows, the
 streams find no new file, and the history merge is skipped when it would
 change nothing.
@@ -57,10 +57,10 @@ def daily_refresh(
     updates = lh.read("bronze", "employees_updates")
     feed = _update_feed(updates)
     layers.merge_history(lh, feed, apply_date)
-    layers.publish_gold(lh)
     if inputs.group_members is not None and inputs.row_entitlements is not None:
         layers.land_policies(lh, inputs.group_members, inputs.row_entitlements)
-        layers.publish_secured_views(lh)
+        layers.guard_silver(lh)
+    layers.publish_gold(lh)
     return reports.budget_status(spark.table(lh.qualified("gold", "headcount_vs_budget")))
 
 
@@ -93,7 +93,7 @@ def layer_census(lh: Lakehouse) -> DataFrame:
     """
     spark = lh.spark
     parts = [
-        spark.table(lh.qualified(layer, name)).agg(F.count(F.lit(1)).alias("row_count")).select(
+        spark.table(lh.all_rows(layer, name)).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"
         )
         for layer, name in CENSUS

@@ -191,6 +191,7 @@ class Lakehouse:
         self.database_prefix = database_prefix
         self.register = register
         self._logs: dict[tuple[str, str], list] = {}
+        self._databases: set[str] = set()
 
     # -- layout ---------------------------------------------------------
     def table_dir(self, layer: str, name: str) -> str:
@@ -205,6 +206,11 @@ class Lakehouse:
     def qualified(self, layer: str, name: str) -> str:
         return f"{self.database(layer)}.{name}"
 
+    def all_rows(self, layer: str, name: str) -> str:
+        """The catalog view of a table's unfiltered rows: a second name once a policy guards the table's own."""
+        guarded = f"{self.qualified(layer, name)}_all_rows"
+        return guarded if self.spark.catalog.tableExists(guarded) else self.qualified(layer, name)
+
     # -- log --------------------------------------------------------------
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -438,6 +444,9 @@ class Lakehouse:
         """
         entry = self._entry(layer, name, version)
         schema = T.StructType.fromJson(json.loads(entry.schema_json))
+        folder = self.table_dir(layer, name)
+        # Only the folders of commits with current rows are listed, whatever was overwritten before.
+        current = [f"{folder}/{VERSION_COLUMN}={v}" for v in sorted(set(entry.manifest))]
         extra = [T.StructField(VERSION_COLUMN, T.LongType())]
         if entry.bucket_versions is not None:
             extra.append(T.StructField(BUCKET_COLUMN, T.IntegerType()))
@@ -446,7 +455,8 @@ class Lakehouse:
             condition = manifest_filter(list(entry.manifest))
         return (
             self.spark.read.schema(T.StructType(list(schema.fields) + extra))
-            .parquet(self.table_dir(layer, name))
+            .option("basePath", folder)
+            .parquet(*current)
             .filter(condition)
             .drop(VERSION_COLUMN, BUCKET_COLUMN)
         )
@@ -468,21 +478,50 @@ class Lakehouse:
         )
 
     # -- catalog ------------------------------------------------------------
-    def _ensure_database(self, layer: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
+    def create_database(self, layer: str) -> None:
+        name = self.database(layer)
+        if not self.spark.catalog.databaseExists(name):
+            self.spark.sql(f"CREATE DATABASE {name}")
+            self._databases.add(name)
+
+    def drop_databases(self) -> None:
+        """Remove the databases that this object created, with their views and functions; files stay."""
+        while self._databases:
+            name = self._databases.pop()
+            # The session keeps functions of a dropped database in memory, so they go first.
+            for row in self.spark.sql(f"SHOW USER FUNCTIONS IN {name}").collect():
+                self.spark.sql(f"DROP FUNCTION {row[0]}")
+            self.spark.sql(f"DROP DATABASE {name} CASCADE")
 
     def _register(
-        self, layer: str, name: str, schema: T.StructType, manifest: list[int], bucket_versions: list[int] | None = None
+        self, layer: str, name: str, schema: T.StructType, manifest: list[int], bucket_versions: list[int] | None = None,
+        view: str | None = None,
     ) -> None:
-        self._ensure_database(layer)
+        self.create_database(layer)
         cols = ", ".join(f"`{f.name}`" for f in schema.fields)
-        where = bucket_sql(bucket_versions) if bucket_versions is not None else manifest_sql(manifest)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS "
-            f"SELECT {cols} FROM parquet.`{self.table_dir(layer, name)}` WHERE {where}"
-        )
+        folder = self.table_dir(layer, name)
+        if bucket_versions is None and len(manifest) == 1:
+            rows = f"parquet.`{folder}/{VERSION_COLUMN}={manifest[0]}`"
+        else:
+            where = bucket_sql(bucket_versions) if bucket_versions is not None else manifest_sql(manifest)
+            rows = f"parquet.`{folder}` WHERE {where}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view or self.all_rows(layer, name)} AS SELECT {cols} FROM {rows}")
+
+    def guard(self, layer: str, name: str, policy_sql: str) -> None:
+        """Make every catalog read of ``layer.name`` go through a policy.
+
+        ``policy_sql`` is a query over ``{rows}``, which stands for the table's
+        unfiltered rows. From now on commits re-point only the view of those
+        rows, so a new version never opens the table. Views that must see all
+        rows read :meth:`all_rows` and are published after this.
+        """
+        entry = self._entry(layer, name, None)
+        buckets = list(entry.bucket_versions) if entry.bucket_versions is not None else None
+        rows = f"{self.qualified(layer, name)}_all_rows"
+        self._register(layer, name, T.StructType.fromJson(json.loads(entry.schema_json)), list(entry.manifest), buckets, rows)
+        self.publish_view(layer, name, policy_sql.format(rows=rows))
 
     def publish_view(self, layer: str, name: str, sql: str) -> None:
         """Publish ``sql`` (over catalog names) as the view ``layer.name``."""
-        self._ensure_database(layer)
+        self.create_database(layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {sql}")
