@@ -119,40 +119,27 @@ def change_feed(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     with different row multisets, every old row is ``update_preimage`` and
     every new row ``update_postimage``; equal multisets give nothing.
 
-    The comparison is exact: each side is reduced to (row, copies), the two
-    are matched with a null-safe full outer join, and a key differs when any
-    of its rows has a different number of copies.
+    The comparison is exact: both versions are reduced together to distinct
+    rows with their copies in each, a key differs when any of its rows has
+    other numbers of copies, and its rows are then repeated as often as they
+    occurred. That takes one aggregation and one pass over each key, no join.
     """
     cols = before.columns
-    old = before.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n_old"))
-    new = after.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n_new"))
-    new_renamed = new.select(*[F.col(c).alias(f"_r_{c}") for c in cols], "_n_new")
-    condition = None
-    for c in cols:
-        part = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
-        condition = part if condition is None else condition & part
-    matched = old.join(new_renamed, condition, "full_outer").select(
-        F.coalesce(F.col(key), F.col(f"_r_{key}")).alias(key), "_n_old", "_n_new"
-    )
-    kinds = (
-        matched.groupBy(key)
-        .agg(
-            F.max(F.col("_n_old").isNotNull()).alias("_in_old"),
-            F.max(F.col("_n_new").isNotNull()).alias("_in_new"),
-            F.max(~F.coalesce(F.col("_n_old") == F.col("_n_new"), F.lit(False))).alias("_differs"),
-        )
-        .filter(F.col("_differs"))
-        .select(F.col(key).alias("_key"), "_in_old", "_in_new")
+    both = before.withColumn("_old", F.lit(1)).unionByName(after.withColumn("_old", F.lit(0)))
+    copies = both.groupBy(*cols).agg(
+        F.sum("_old").cast("int").alias("_n_old"), F.sum(1 - F.col("_old")).cast("int").alias("_n_new")
     )
+    of_key = Window.partitionBy(key)
+    marked = copies.select(
+        "*",
+        F.max(F.col("_n_old") != F.col("_n_new")).over(of_key).alias("_differs"),
+        (F.max("_n_old").over(of_key) > 0).alias("_in_old"),
+        (F.max("_n_new").over(of_key) > 0).alias("_in_new"),
+    ).filter("_differs")
     old_kind = F.when(F.col("_in_new"), "update_preimage").otherwise("delete")
     new_kind = F.when(F.col("_in_old"), "update_postimage").otherwise("insert")
-    removed = before.join(kinds.filter(F.col("_in_old")), F.col(key).eqNullSafe(F.col("_key")), "inner").select(
-        old_kind.alias("change_type"), *cols
-    )
-    added = after.join(kinds.filter(F.col("_in_new")), F.col(key).eqNullSafe(F.col("_key")), "inner").select(
-        new_kind.alias("change_type"), *cols
-    )
-    return removed.unionByName(added)
+    kinds = F.concat(F.array_repeat(old_kind, F.col("_n_old")), F.array_repeat(new_kind, F.col("_n_new")))
+    return marked.select(F.explode(kinds).alias("change_type"), *cols)
 
 
 def merge_update(

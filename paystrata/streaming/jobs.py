@@ -115,27 +115,32 @@ DEDUP_COLUMNS = [
     "salary_id", "employee_id", "base_salary", "bonus_pct", "effective_date", "currency",
     "landing_file", "line_no", "landed_at",
 ]
+
+
 def stream_deduplicated_salary_events(
-    spark: SparkSession, landing_dir: str, lh: Lakehouse, checkpoint: str
+    spark: SparkSession, landing_dir: str, lh: Lakehouse, checkpoint: str, max_files: int | None = FILES_PER_BATCH
 ) -> None:
     """Append each salary id's first line (by arrival, file, line) once, across all files and restarts.
 
-    Spark's streaming deduplication keeps the seen ids in the state store
-    inside the checkpoint, with no watermark, so they never expire; it keeps
-    the first row of an id it meets. Each micro-batch takes exactly one file,
-    oldest first, and a file is read whole by one task in line order, an
-    order the shuffle to the deduplication keeps; so the row kept is the
-    earliest line of the earliest file. All of it runs in the JVM.
+    The state store inside the checkpoint keeps the first line of every id,
+    with no watermark, so it never expires. A micro-batch reports the ids it
+    met; those first seen in this very batch are new and are appended. Files
+    are taken oldest first, so the result does not depend on how they fall
+    into batches.
     """
-    stream = _feed_columns(csv_landing_stream(spark, landing_dir, SALARY_FEED, checkpoint, max_files=1)).select(
-        *DEDUP_COLUMNS
+    stream = _feed_columns(csv_landing_stream(spark, landing_dir, SALARY_FEED, checkpoint, max_files))
+    others = [c for c in DEDUP_COLUMNS if c not in ("landed_at", "landing_file", "line_no")]
+    met = stream.groupBy("salary_id").agg(
+        F.min(F.struct("landed_at", "landing_file", "line_no", *others)).alias("line"),
+        F.min("_ingested_at").alias("first_seen"),
+        F.max("_ingested_at").alias("last_seen"),
     )
-    deduped = stream.dropDuplicates(["salary_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lh.commit(batch, "silver", "salary_events_dedup", "STREAMING UPDATE", mode="append", txn=(checkpoint, batch_id), register=False)
+        new = batch.filter("first_seen = last_seen").select("line.*").select(*DEDUP_COLUMNS)
+        lh.commit(new, "silver", "salary_events_dedup", "STREAMING UPDATE", mode="append", txn=(checkpoint, batch_id), register=False)
 
-    _drain(deduped.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), lh, "silver", "salary_events_dedup")
+    _drain(met.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint), lh, "silver", "salary_events_dedup")
 
 
 # -- latest salary event per employee (upsert) ---------------------------------------------

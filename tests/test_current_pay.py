@@ -59,3 +59,19 @@ def test_a_named_reader_decides_what_is_shown(spark, sf01):
     shown = jobs.pii_column_mask(spark, sf01, reader="nobody@example.com")
     clear = spark.read.parquet(f"{sf01}/employees.parquet").select("full_name").distinct()
     assert shown.where("full_name IS NOT NULL").join(clear, "full_name").isEmpty()
+
+
+@pytest.mark.parametrize("max_files", [1, 1000])
+def test_first_line_of_a_salary_id_stays(spark, tmp_path, max_files):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    header = "salary_id,employee_id,base_salary,bonus_pct,effective_date,currency,line_no\n"
+    lh, checkpoint = Lakehouse(spark, fresh_folder(spark, "dedup")), fresh_folder(spark, "checkpoint")
+    for k, own in enumerate([[1, 2, 1], [2, 3], [3, 1, 4]]):
+        lines = [f"{i},1,{k}{n},0.1,2026-07-01,USD,{n + 1}\n" for n, i in enumerate(own)]
+        (landing / f"f{k}.csv").write_text(header + "".join(lines))
+        os.utime(landing / f"f{k}.csv", (1_780_000_000 + k, 1_780_000_000 + k))
+        if k != 1:  # the second run takes two files and meets ids of the first
+            streams.stream_deduplicated_salary_events(spark, str(landing), lh, checkpoint, max_files)
+    found = sorted((r["salary_id"], r["base_salary"]) for r in lh.read("silver", "salary_events_dedup").collect())
+    assert found == [(1, "00"), (2, "01"), (3, "11"), (4, "22")]
