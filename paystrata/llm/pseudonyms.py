@@ -3,8 +3,10 @@
 Card numbers, phone numbers, IPv4 addresses and dates are found by their shape,
 validated, and replaced by another valid value of the same format. A Feistel
 network, keyed by a secret, permutes the values of each format, so a value has
-the same pseudonym in all documents and two values never share one. Everything
-runs as DataFrame operations.
+the same pseudonym in all documents and two values of a format never share one.
+Dates with slashes are the exception: they are read month first where that is a
+date and day first otherwise, and two such dates can meet. Everything runs as
+DataFrame operations.
 """
 
 from __future__ import annotations
