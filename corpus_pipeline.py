@@ -22,22 +22,39 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return judged.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") > 0)).select("document.*")
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Every row as ``document``, beside its ``doc_id`` and ``text`` and a number of its own.
+
+    An id can repeat, with the same text or with another one, so copies are told
+    apart by ``row``. The numbers are written once, because a second run may deal them anew.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    return cut_lineage(rows, "numbered-rows").select("row", "document.doc_id", "document.text", "document")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest id of each group of equal texts; rows that repeat an id stay together."""
-    copies = content_dedup.content_groups(docs).where("NOT kept")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of equal texts: the one with the largest id, a single one where ids repeat."""
+    rows = number_rows(docs)
+    places = rows.select(F.struct("doc_id", "row").alias("place"), "text")
+    copies = content_dedup.content_groups(places, id_col="place").where("NOT kept")
+    return rows.join(copies.select("doc_id.row"), "row", "left_anti").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = simhash.simhash_groups(docs, words=3, distance=3).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: the one with the smallest id, a single one where ids repeat."""
+    rows = number_rows(docs)
+    groups = simhash.simhash_groups(rows, id_col="row", words=3, distance=3).select(F.col("doc_id").alias("row"), "component_id")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(place).alias("place"))
+    return rows.join(first.select("place.row"), "row", "left_semi").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    hits = decontaminate.benchmark_hits(docs, table(spark, sf_dir, "benchmark")).where("n_hit > 0")
-    return docs.join(hits.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop rows whose text holds ten consecutive words of a benchmark item."""
+    # An id can repeat with another text; equal texts of an id share the verdict.
+    rows = docs.select(F.struct("doc_id", F.xxhash64("text")).alias("key"), "text", F.struct("*").alias("document"))
+    hits = decontaminate.benchmark_hits(rows, table(spark, sf_dir, "benchmark"), id_col="key").where("n_hit > 0")
+    return rows.join(hits.select(F.col("doc_id").alias("key")), "key", "left_anti").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

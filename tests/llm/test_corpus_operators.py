@@ -289,3 +289,17 @@ def test_pipeline_keeps_clean_documents(spark):
     assert placed <= set(texts) and len(placed) > 0.8 * len(texts)
     kept = [lower(texts[k]) for k in placed]
     assert len(set(kept)) == len(kept)
+
+
+def test_pipeline_decides_by_row_where_ids_repeat(spark, tmp_path):
+    import corpus_pipeline
+
+    a, b, c, d, e, f, g = (words(300 + k, 60 + k) for k in range(7))
+    rows = [(1, a), (1, a), (2, b), (2, c), (3, b), (4, d), (4, e), (6, f), (5, f + "  "), (6, g), (6, g + " ")]
+    docs = spark.createDataFrame([(k, t, "en", None) for k, t in rows], "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, e)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    placed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id", "lot", "bin", "bin_offset").agg(F.sum("n_tokens")).collect()
+    found = sorted((r[0], r[4] - 1) for r in placed)
+    assert found[:-1] == [(1, len(a)), (2, len(c)), (3, len(b)), (4, len(d)), (5, len(f) + 2)]
+    assert found[-1][0] == 6 and found[-1][1] in (len(g), len(g) + 1)
