@@ -16,8 +16,13 @@ from paystrata.operators.lineage import cut_lineage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that resemble no language of the corpus."""
+    """Drop documents without letters and those that resemble no language of the corpus.
+
+    Without any labelled text there is nothing to resemble, and only documents without letters go.
+    """
     prototypes = language_id.learn_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language_id.identify_language(docs.select(F.struct("*").alias("document"), "text"), prototypes)
     return judged.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") > 0)).select("document.*")
 

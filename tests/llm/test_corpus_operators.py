@@ -303,3 +303,10 @@ def test_pipeline_decides_by_row_where_ids_repeat(spark, tmp_path):
     found = sorted((r[0], r[4] - 1) for r in placed)
     assert found[:-1] == [(1, len(a)), (2, len(c)), (3, len(b)), (4, len(d)), (5, len(f) + 2)]
     assert found[-1][0] == 6 and found[-1][1] in (len(g), len(g) + 1)
+
+
+def test_pipeline_keeps_unlabelled_texts(spark, docs):
+    import corpus_pipeline
+
+    kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [k for k, t in TEXTS.items() if any(c.isalpha() for c in t)]
