@@ -1,6 +1,6 @@
 """Turn raw documents into packed training sequences.
 
-Documents without a recognisable language go first, then copies, near copies and
+Documents without a letter go first, then copies, near copies and
 documents that repeat benchmark text; the rest is packed. Every stage is written
 to the shared folder before the next one reads it.
 """
@@ -15,16 +15,17 @@ from paystrata.llm.jobs import table
 from paystrata.operators.lineage import cut_lineage
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that resemble no language of the corpus.
+def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents in which no language can be identified: those without a letter.
 
-    Without any labelled text there is nothing to resemble, and only documents without letters go.
+    Texts in languages without a label stay, because short and repetitive texts
+    of the labelled languages score no higher than they do.
     """
     prototypes = language_id.learn_prototypes(docs)
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language_id.identify_language(docs.select(F.struct("*").alias("document"), "text"), prototypes)
-    return judged.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") > 0)).select("document.*")
+    return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select("document.*")
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_identified),
     ("exact dedup", drop_copies),
     ("near dedup", drop_near_copies),
     ("decontamination", drop_contaminated),

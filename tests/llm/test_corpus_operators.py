@@ -308,5 +308,14 @@ def test_pipeline_decides_by_row_where_ids_repeat(spark, tmp_path):
 def test_pipeline_keeps_unlabelled_texts(spark, docs):
     import corpus_pipeline
 
-    kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    kept = corpus_pipeline.keep_identified(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [k for k, t in TEXTS.items() if any(c.isalpha() for c in t)]
+
+
+def test_pipeline_keeps_texts_in_languages_without_a_label(spark):
+    import corpus_pipeline
+
+    other = ["Все люди рождаются свободными", "όλοι οι άνθρωποι", "すべての人間は", "כל בני האדם", "모든 인간은", "सभी मनुष्यों", "ทุกคน", "всі люди"]
+    rows = [(0, words(400, 60), "en"), *((k, text, None) for k, text in enumerate(other, 1)), (99, "12 ?!", None)]
+    kept = corpus_pipeline.keep_identified(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(len(other) + 1))
