@@ -68,15 +68,16 @@ def learn_prototypes(
 
     About ``texts_per_language`` whole texts of each language are used, chosen by
     a hash of the text; this bound keeps learning short at any size of the
-    table. Tasks bundle their texts and only one vector for each task and
+    table. Copies of a text count once. Tasks bundle their texts and only one vector for each task and
     language is added up. Null languages and texts without letters teach nothing.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    texts = F.count_distinct(F.xxhash64("text")).alias("count")
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").agg(texts).collect()}
     if not sizes:
         return {}
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

@@ -90,15 +90,16 @@ def train_toxicity(
     """Learn dictionaries and calibration from labelled texts (1: toxic, 0: not).
 
     About ``max_texts`` whole texts are used, chosen by a hash of the text; this
-    bound keeps training short at any size of the table. Typical of toxic text
+    bound keeps training short at any size of the table. Copies of a text count once. Typical of toxic text
     is a word beginning that occurs in ``least_share`` of the toxic texts and makes
     up ``times_as_common`` times as much of them as of the others. Null labels are left
     out. Without texts of both kinds the model gives every text the same score.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
     rows = rows.where("toxic IS NOT NULL AND text IS NOT NULL")
-    share = min(1.0, max_texts / max(1, rows.count()))
-    rows = cut_lineage(rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)), "toxicity-texts")
+    share = min(1.0, max_texts / max(1, rows.select(F.count_distinct(F.xxhash64("text"))).first()[0]))
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
+    rows = cut_lineage(chosen, "toxicity-texts")
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
         return ToxicityModel(b" ", b" ")

@@ -319,3 +319,13 @@ def test_pipeline_keeps_texts_in_languages_without_a_label(spark):
     rows = [(0, words(400, 60), "en"), *((k, text, None) for k, text in enumerate(other, 1)), (99, "12 ?!", None)]
     kept = corpus_pipeline.keep_identified(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(len(other) + 1))
+
+
+def test_copies_do_not_outweigh_other_texts_in_learning(spark):
+    rows = [(words(500 + k, 40) + " blockhead" * (k % 2), "en", k % 2) for k in range(60)]
+    plain = spark.createDataFrame(rows, "text string, lang string, toxic int")
+    copied = spark.createDataFrame(rows + rows[:2] * 200, plain.schema)
+    one, other = (language_id.learn_prototypes(data)["en"] for data in (plain, copied))
+    assert np.allclose(one, other)
+    one, other = (toxicity.train_toxicity(data) for data in (plain, copied))
+    assert (one.ordinary, one.toxic) == (other.ordinary, other.toxic) and np.allclose(one.weights, other.weights)
