@@ -18,6 +18,7 @@ from paystrata.llm import (
     token_blocks,
     toxicity,
     url_filter,
+    word_table,
 )
 
 #: Host, path start and verdict.
@@ -109,3 +110,15 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "source", (F.octet_length(text) + 1).alias("size"), F.xxhash64(F.lower(text)).alias("copies")
     )
     return packing.pack_documents(docs, capacity=8192, size_col="size", cluster_col="copies")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with the word vocabulary and decode it again; both results as digests."""
+    path = token_blocks.word_vocabulary()
+    encoded = word_table.encode_texts(table(spark, folder, "documents"), path)
+    return word_table.with_decoded(encoded, path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
