@@ -98,7 +98,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity; a quarter of the labels is held out of learning."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").where(fold(4) != 2).select("doc_id", "toxic")
-    model = toxicity.train_toxicity(docs.join(labels, "doc_id"))
+    model = toxicity.train_toxicity(toxicity.labelled_sample(docs, labels))
     found = toxicity.score_toxicity(docs, model)
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "score", "predicted")
 

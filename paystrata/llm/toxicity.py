@@ -79,6 +79,23 @@ def calibrate(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3) -
     return tuple(weights.tolist())
 
 
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_texts: int = 8000
+) -> DataFrame:
+    """About ``max_texts`` different texts of ``docs`` with their labels, to train on.
+
+    Only ids and hashes meet the labels; whole texts are read again for the
+    chosen ids alone and are never shuffled. Each text comes once for each label
+    that its copies have. Null labels and texts are left out.
+    """
+    hashes = docs.where(F.col(text_col).isNotNull()).select(id_col, F.xxhash64(text_col).alias("text_hash"))
+    known = hashes.join(labels.where(F.col(label_col).isNotNull()).select(id_col, label_col), id_col)
+    share = min(1.0, max_texts / max(1, known.select(F.count_distinct("text_hash")).first()[0]))
+    chosen = known.where(F.pmod("text_hash", F.lit(1 << 20)) < share * (1 << 20)).groupBy("text_hash", label_col).agg(F.min(id_col).alias(id_col))
+    # One row for each chosen text and label, so max_texts bounds what is broadcast.
+    return docs.select(id_col, text_col).join(F.broadcast(chosen.select(id_col, label_col)), id_col)
+
+
 def train_toxicity(
     labelled: DataFrame,
     text_col: str = "text",
