@@ -1,10 +1,11 @@
 """BPE encoding through a table of distinct words, and decoding back.
 
-Texts are read in blocks of a few million words. A block keeps each of its
-distinct words once and holds its texts as word numbers. The words of all blocks
-meet in one table, where every distinct word is encoded once; its ids go back to
-the places (block and number) that asked for them, and the texts are put together
-from there. Only words and numbers are shuffled, never texts.
+Texts are read in blocks of a few million words. A block holds its texts as word
+numbers and lists each of its distinct words once, cut into parts by a hash of the
+word. The lists of all blocks meet part by part, where every distinct word is
+encoded once. Its ids go back to the place in the list that asked for them, and the
+texts are put together from there. Only short lists and numbers are shuffled,
+never texts.
 
 Decoding looks the piece of every id up in the vocabulary's piece table.
 """
@@ -15,13 +16,14 @@ import functools
 import os
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.session import fresh_folder
@@ -48,8 +50,16 @@ def _tokenizer(path: str):
     return found
 
 
-def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
-    """Texts in blocks: ``block``, its distinct ``words``, and the word numbers of its documents."""
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.astype("<u4").tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), "<u4")
+
+
+def _blocks(docs: DataFrame, block_words: int, parts: int) -> DataFrame:
+    """Texts in blocks: ``block``, its distinct words in ``parts`` sorted ``lists``, and the word numbers of its documents."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -60,9 +70,18 @@ def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
         size = 0
 
         def close() -> pa.RecordBatch:
-            numbers = zstandard.compress(np.concatenate(texts).astype("<u4").tobytes(), 1)
-            row = {"block": [block], "words": pa.array([list(words)], pa.list_(pa.binary())), "doc_ids": pa.array([ids], pa.list_(pa.int64())),
-                   "sizes": pa.array([list(map(len, texts))], pa.list_(pa.int32())), "numbers": [numbers]}
+            lists: list[list[bytes]] = [[] for _ in range(parts)]
+            for word in sorted(words):
+                lists[zlib.crc32(word) % parts].append(word)
+            place = np.empty(len(words), np.uint32)
+            place[[words[word] for own in lists for word in own]] = np.arange(len(words))
+            row = {
+                "block": [block],
+                "lists": pa.array([[zstandard.compress(b" ".join(own), 3) for own in lists]], pa.list_(pa.binary())),
+                "doc_ids": pa.array([ids], pa.list_(pa.int64())),
+                "sizes": pa.array([list(map(len, texts))], pa.list_(pa.int32())),
+                "numbers": [_packed(place[np.concatenate(texts)])],
+            }
             return pa.RecordBatch.from_pydict(row)
 
         for batch in batches:
@@ -79,7 +98,7 @@ def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
         if ids:
             yield close()
 
-    return docs.mapInArrow(number, "block long, words array<binary>, doc_ids array<long>, sizes array<int>, numbers binary")
+    return docs.mapInArrow(number, "block long, lists array<binary>, doc_ids array<long>, sizes array<int>, numbers binary")
 
 
 def _stored_by_block(blocks: DataFrame) -> DataFrame:
@@ -87,78 +106,98 @@ def _stored_by_block(blocks: DataFrame) -> DataFrame:
     spark = blocks.sparkSession
     name = f"word_blocks_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks.write.bucketBy(buckets, "block").option("compression", "zstd").saveAsTable(name, path=fresh_folder(spark, "word-blocks"))
+    blocks.write.bucketBy(buckets, "block").saveAsTable(name, path=fresh_folder(spark, "word-blocks"))
     stored = spark.table(name).select("*")
     stored.schema  # resolved before the name goes; the files stay
     spark.sql(f"DROP TABLE {name}")
     return stored
 
 
+def _encode_lists(tokenizer_path: str):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, np.ndarray] = {}
+        for batch in batches:
+            for block, part, words in zip(*(batch.column(k).to_pylist() for k in range(3))):
+                own = zstandard.decompress(words).split()
+                new = [word for word in own if word not in known]
+                found = _tokenizer(tokenizer_path).encode_batch([word.decode() for word in new], add_special_tokens=False)
+                known.update(zip(new, (np.array(x.ids, np.uint32) for x in found)))
+                ids = [known[word] for word in own]
+                counts = np.fromiter(map(len, ids), np.uint32, len(ids))
+                row = {"block": [block], "part": [part], "counts": [_packed(counts)], "ids": [_packed(np.concatenate([*ids, counts[:0]]))]}
+                yield pa.RecordBatch.from_pydict(row, pa.schema({"block": pa.int64(), "part": pa.int32(), "counts": pa.binary(), "ids": pa.binary()}))
+
+    return encode
+
+
+def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids of a block's documents from their word numbers and the ids of its words."""
+    for batch in batches:
+        for doc_ids, sizes, numbers, answers in zip(*(batch.column(k) for k in range(4))):
+            answers = sorted(answers.as_py(), key=lambda x: x["part"])
+            counts = np.concatenate([_unpacked(x["counts"]) for x in answers]).astype(np.int64)
+            word_ids = np.concatenate([_unpacked(x["ids"]) for x in answers]).astype(np.int32)
+            starts = np.cumsum(counts) - counts
+            each = _unpacked(numbers.as_py())
+            ends = np.cumsum(sizes.values.to_numpy(), dtype=np.int64)
+            # Some documents at a time keep the rows that leave the task small.
+            for first in range(0, len(ends), 500):
+                last = ends[first : first + 500]
+                before = ends[first - 1] if first else 0
+                own = each[before : last[-1]]
+                lengths = counts[own]
+                done = np.cumsum(lengths)
+                at = np.repeat(starts[own] - (done - lengths), lengths) + np.arange(done[-1] if len(done) else 0)
+                offsets = np.concatenate([[0], done])[np.concatenate([[0], last - before])].astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(word_ids[at]))
+                yield pa.RecordBatch.from_arrays([doc_ids.values.slice(first, 500), ids], ["doc_id", "ids"])
+
+
 def encode_texts(
-    docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", block_words: int = 2_000_000
+    docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", block_words: int = 1_500_000
 ) -> DataFrame:
     """Token ids of every whole text: ``doc_id`` and ``ids``, without special tokens around them.
 
     Null and empty texts have no ids. Repeated rows and ids, and rows without an
     id, are all kept, each with the ids of its own text. A very long text makes
     a block of its own. Other columns are not read. An empty table gives none.
+    A task holds a block of ``block_words`` words, or one part of all distinct words.
     """
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    blocks = _stored_by_block(_blocks(texts, block_words))
+    blocks = _stored_by_block(_blocks(texts, block_words, parts=4 * tasks))
+    lists = blocks.select("block", F.posexplode("lists").alias("part", "words")).repartition(tasks, "part")
+    answers = lists.mapInArrow(_encode_lists(tokenizer_path), "block long, part int, counts binary, ids binary")
+    answers = answers.groupBy("block").agg(F.collect_list(F.struct("part", "counts", "ids")).alias("answers"))
+    whole = blocks.select("block", "doc_ids", "sizes", "numbers").join(answers, "block").drop("block")
+    return whole.mapInArrow(_put_together, "doc_id long, ids array<int>")
+
 
-    @F.pandas_udf("binary")
-    def encoded(words: pd.Series) -> pd.Series:
-        found = _tokenizer(tokenizer_path).encode_batch([w.decode() for w in words], add_special_tokens=False)
-        return pd.Series([np.array(x.ids, "<i4").tobytes() for x in found], dtype=object)
+@functools.cache
+def _pieces(tokenizer_path: str) -> pa.Array:
+    """The vocabulary's pieces in order of their ids."""
+    pieces = {n: piece for piece, n in _tokenizer(tokenizer_path).get_vocab(with_added_tokens=True).items()}
+    return pa.array([pieces.get(n) for n in range(max(pieces) + 1)], pa.large_string())
 
-    places = blocks.select("block", F.posexplode("words").alias("number", "word"))
-    words = places.groupBy("word").agg(F.collect_list(F.struct("block", "number")).alias("places"))
-    answers = words.select(encoded("word").alias("ids"), "places").select("ids", F.explode("places").alias("place"))
-    answers = answers.groupBy(F.col("place.block").alias("block")).agg(F.collect_list(F.struct("place.number", "ids")).alias("answers"))
 
-    def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_ids, sizes, numbers, answers in zip(*(batch.column(k) for k in range(4))):
-                ids_of: list[bytes] = []
-                if answers.is_valid:
-                    order = np.argsort(answers.values.field("number").to_numpy())
-                    ids_of = answers.values.field("ids").take(pa.array(order)).to_pylist()
-                each = np.frombuffer(zstandard.decompress(numbers.as_py()), "<u4")
-                ends = np.cumsum(sizes.values.to_numpy())
-                starts = ends - sizes.values.to_numpy()
-                # A thousand documents at a time keep the rows that leave the task small.
-                for first in range(0, len(ends), 1000):
-                    own = [b"".join(map(ids_of.__getitem__, each[a:b].tolist())) for a, b in zip(starts[first : first + 1000], ends[first : first + 1000])]
-                    offsets = np.cumsum([0, *(len(x) // 4 for x in own)]).astype(np.int32)
-                    ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(own), "<i4")))
-                    yield pa.RecordBatch.from_arrays([doc_ids.values.slice(first, 1000), ids], ["doc_id", "ids"])
-
-    whole = blocks.select("block", "doc_ids", "sizes", "numbers").join(answers, "block", "left").drop("block")
-    return whole.mapInArrow(put_together, "doc_id long, ids array<int>")
-
-
-def decoder(tokenizer_path: str):
-    """A column function that turns an array of ids into text: the pieces of all ids, joined by spaces.
+def with_decoded(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataFrame:
+    """``encoded`` with ``decoded``: the pieces of all its ids, joined by spaces.
 
     For vocabularies without a decoding step of their own. Special tokens are
-    kept and unknown ids are left out; null stays null.
+    kept. Null ids give null, as do ids between the vocabulary's; larger ones fail.
     """
     if _tokenizer(tokenizer_path).decoder is not None:
         raise ValueError("the vocabulary has a decoding step of its own")
 
-    @F.pandas_udf("string")
-    def decoded(ids: pd.Series) -> pd.Series:
-        pieces = _pieces(tokenizer_path)
-        return pd.Series([None if x is None else " ".join(filter(None, map(pieces.get, x.tolist()))) for x in ids], dtype=object)
-
-    return decoded
-
-
-@functools.cache
-def _pieces(tokenizer_path: str) -> dict[int, str]:
-    return {n: piece for piece, n in _tokenizer(tokenizer_path).get_vocab(with_added_tokens=True).items()}
-
-
-def with_decoded(encoded: DataFrame, tokenizer_path: str, ids: str | Column = "ids") -> DataFrame:
-    """``encoded`` with ``decoded``: the text of its ids."""
-    return encoded.withColumn("decoded", decoder(tokenizer_path)(ids))
+    @F.arrow_udf("string")
+    def decoded(ids: pa.Array) -> pa.Array:
+        texts = []
+        for first in range(0, len(ids), 500):
+            own = ids.slice(first, 500)
+            ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(own), 0)).to_numpy()
+            pieces = _pieces(tokenizer_path).take(own.flatten())
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pieces)
+            texts.append(pc.if_else(own.is_valid(), pc.binary_join(lists, pa.scalar(" ", pa.large_string())), None).cast(pa.string()))
+        return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
+
+    return encoded.withColumn("decoded", decoded(ids_col))
