@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paystrata.session import fresh_folder
 
@@ -189,15 +190,16 @@ def with_decoded(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids")
     if _tokenizer(tokenizer_path).decoder is not None:
         raise ValueError("the vocabulary has a decoding step of its own")
 
-    @F.arrow_udf("string")
-    def decoded(ids: pa.Array) -> pa.Array:
-        texts = []
-        for first in range(0, len(ids), 500):
-            own = ids.slice(first, 500)
-            ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(own), 0)).to_numpy()
-            pieces = _pieces(tokenizer_path).take(own.flatten())
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pieces)
-            texts.append(pc.if_else(own.is_valid(), pc.binary_join(lists, pa.scalar(" ", pa.large_string())), None).cast(pa.string()))
-        return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
-
-    return encoded.withColumn("decoded", decoded(ids_col))
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 500):
+                own = batch.slice(first, 500)
+                ids = own.column(ids_col)
+                ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(ids), 0)).to_numpy()
+                pieces = _pieces(tokenizer_path).take(ids.flatten())
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pieces)
+                text = pc.if_else(ids.is_valid(), pc.binary_join(lists, pa.scalar(" ", pa.large_string())), None)
+                yield pa.RecordBatch.from_arrays([*(own.column(c) for c in kept), text.cast(pa.string())], [*kept, "decoded"])
+
+    kept = [c for c in encoded.columns if c != "decoded"]
+    return encoded.select(kept).mapInArrow(decode, T.StructType([*encoded.select(kept).schema.fields, T.StructField("decoded", T.StringType())]))
