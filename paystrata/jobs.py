@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paystrata.operators import changes
 from paystrata.plans import audits, enrichment, history, identity, layers, models, org, pay, reports, secured, sketches
@@ -25,6 +26,9 @@ from paystrata.sources.lakehouse import Lakehouse
 # The date the HR data describes; reports are computed as of this day.
 AS_OF = "2026-07-01"
 
+# Stands for a reader that was not given; an empty or NULL name is a reader without rights.
+ANY_READER = object()
+
 
 def _enriched(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return enrichment.enrich(
@@ -233,7 +237,7 @@ def _reader_sql(lh: Lakehouse, pii: bool | None) -> str:
     )
 
 
-def _seen_by(spark: SparkSession, data_dir: str, name: str, reader: str | None, pii: bool | None, **policy: bool) -> DataFrame:
+def _seen_by(spark: SparkSession, data_dir: str, name: str, reader: str | None | object, pii: bool | None, **policy: bool) -> DataFrame:
     """A guarded silver table as ``reader`` sees it, by default the smallest principal of the wanted kind."""
     with _own_catalog(spark) as lh:
         layers.land_policies(lh, *_t(spark, data_dir, "group_members", "row_entitlements"))
@@ -241,11 +245,12 @@ def _seen_by(spark: SparkSession, data_dir: str, name: str, reader: str | None,
             layers.seed_history(lh, read_table(spark, data_dir, "employees"), AS_OF)
         else:
             lh.commit(_enriched(spark, data_dir), "silver", name, "WRITE")
-        reader = reader or spark.sql(f"SELECT {_reader_sql(lh, pii)}").first()[0]
+        if reader is ANY_READER:
+            reader = spark.sql(f"SELECT {_reader_sql(lh, pii)}").first()[0]
         return layers.read_as(lh, name, reader, **policy)
 
 
-def pii_column_mask(spark: SparkSession, data_dir: str, reader: str | None = None) -> DataFrame:
+def pii_column_mask(spark: SparkSession, data_dir: str, reader: str | None | object = ANY_READER) -> DataFrame:
     """Employee rows with names and e-mails hidden from readers without personal-data rights.
 
     For ``reader`` or else the smallest principal holding personal-data rights.
@@ -253,7 +258,7 @@ def pii_column_mask(spark: SparkSession, data_dir: str, reader: str | None = Non
     return _seen_by(spark, data_dir, "employees", reader, None, mask=True).select(*EMPLOYEE_COLUMNS)
 
 
-def department_row_filter(spark: SparkSession, data_dir: str, reader: str | None = None) -> DataFrame:
+def department_row_filter(spark: SparkSession, data_dir: str, reader: str | None | object = ANY_READER) -> DataFrame:
     """Enriched rows limited to one reader's departments (all for HR admins).
 
     For ``reader`` or else the smallest entitled principal that is no HR admin.
@@ -261,7 +266,7 @@ def department_row_filter(spark: SparkSession, data_dir: str, reader: str | None
     return _seen_by(spark, data_dir, "employees_enriched", reader, False, own_departments=True)
 
 
-def secured_enriched(spark: SparkSession, data_dir: str, reader: str | None = None) -> DataFrame:
+def secured_enriched(spark: SparkSession, data_dir: str, reader: str | None | object = ANY_READER) -> DataFrame:
     """Enriched rows under both the department filter and the personal-data mask.
 
     For ``reader`` or else the smallest entitled principal with personal-data
@@ -275,17 +280,17 @@ def _policy_inputs(spark: SparkSession, data_dir: str):
     return _enriched(spark, data_dir), members, entitlements
 
 
-def secured_payroll_summary(spark: SparkSession, data_dir: str, reader: str | None = None) -> DataFrame:
+def secured_payroll_summary(spark: SparkSession, data_dir: str, reader: str | None | object = ANY_READER) -> DataFrame:
     """The payroll summary over only the rows a reader may see."""
     enriched, members, entitlements = _policy_inputs(spark, data_dir)
-    reader = reader or secured.first_entitled_non_admin(members, entitlements)
+    reader = secured.first_entitled_non_admin(members, entitlements) if reader is ANY_READER else F.lit(reader).cast("string")
     return secured.secured_payroll_summary(enriched, members, entitlements, reader)
 
 
-def secured_headcount_vs_budget(spark: SparkSession, data_dir: str, reader: str | None = None) -> DataFrame:
+def secured_headcount_vs_budget(spark: SparkSession, data_dir: str, reader: str | None | object = ANY_READER) -> DataFrame:
     """Headcount against budget for the departments a reader may see."""
     enriched, members, entitlements = _policy_inputs(spark, data_dir)
-    reader = reader or secured.first_entitled_non_admin(members, entitlements)
+    reader = secured.first_entitled_non_admin(members, entitlements) if reader is ANY_READER else F.lit(reader).cast("string")
     departments = read_table(spark, data_dir, "departments")
     return secured.secured_headcount_vs_budget(departments, enriched, members, entitlements, reader)
 

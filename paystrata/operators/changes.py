@@ -111,6 +111,80 @@ def scd2_apply(
     return out
 
 
+def scd2_apply_in_order(
+    history: DataFrame,
+    changes: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    tracked: str,
+    day: str,
+    step: Sequence[str],
+    order: Sequence[Column],
+) -> DataFrame:
+    """Merge many batches of changes into type 2 history in one pass; returns the last history.
+
+    The result is that of :func:`scd2_apply` for one batch after the other:
+    ``step`` names the columns that tell the batches apart and put them in
+    order, ``day`` the one with a batch's apply date, and within a batch the
+    first change per key in ``order`` wins.
+
+    After a key's first change with a value, all its open rows with a value hold
+    that same value. So a later change opens a row exactly when it differs from
+    the change with a value before it, a row stays open until the next such
+    change, and only a key's first two distinct values decide when rows of the
+    old history close. All of this is known from windows over one key's rows: one
+    shuffle, however many batches there are.
+    """
+    winners = latest_per_key(changes.filter(F.col(key).isNotNull()), [key, *step], order)
+    incoming = winners.select(
+        *columns,
+        F.lit(True).alias("is_current"),
+        F.col(day).alias("effective_start_date"),
+        F.lit(None).cast("date").alias("effective_end_date"),
+        F.struct(*step).alias("_step"),
+    )
+    old = history.select(*columns, "is_current", "effective_start_date", "effective_end_date")
+    rows = old.unionByName(incoming, allowMissingColumns=True)
+
+    value, new = F.col(tracked), F.col("_step").isNotNull()
+    of_key = Window.partitionBy(key)
+    in_order = of_key.orderBy(F.col("_step").asc_nulls_first())
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    open_value = F.when(~new & F.col("is_current"), value)
+    before = F.last(F.when(new, value), ignorenulls=True).over(earlier)
+    rows = rows.withColumns(
+        {
+            "_in_history": F.max(~new).over(of_key),
+            "_least": F.min(open_value).over(of_key),
+            "_most": F.max(open_value).over(of_key),
+            "_first": F.min(F.when(new, F.struct("_step", value.isNotNull().alias("known")))).over(of_key),
+            "_turn": new & value.isNotNull() & (before.isNull() | (before != value)),
+        }
+    )
+    rows = rows.withColumn("_turn_no", F.when(F.col("_turn"), F.sum(F.col("_turn").cast("int")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))))
+    first, second = F.col("_turn_no") == 1, F.col("_turn_no") == 2
+    rows = rows.withColumns(
+        {
+            "_value_1": F.max(F.when(first, value)).over(of_key),
+            "_day_1": F.max(F.when(first, F.col("effective_start_date"))).over(of_key),
+            "_day_2": F.max(F.when(second, F.col("effective_start_date"))).over(of_key),
+        }
+    )
+    has_open_value = F.col("_least").isNotNull() | (~F.col("_in_history") & F.col("_first.known"))
+    replaces = ~first | (F.col("_least") != value) | (F.col("_most") != value)
+    opens = (~F.col("_in_history") & (F.col("_step") == F.col("_first._step"))) | (F.col("_turn") & has_open_value & replaces)
+    kept = rows.filter(~new | F.coalesce(opens, F.lit(False)))
+    closed = F.when(new, F.lead("effective_start_date").over(in_order)).when(
+        F.col("is_current") & value.isNotNull(), F.when(value != F.col("_value_1"), F.col("_day_1")).otherwise(F.col("_day_2"))
+    )
+    return kept.withColumn("_closed", closed).select(
+        *columns,
+        F.when(F.col("_closed").isNotNull(), F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
+        "effective_start_date",
+        F.coalesce("_closed", "effective_end_date").alias("effective_end_date"),
+    )
+
+
 def change_feed(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Row-level changes between two versions of a table, grouped by ``key``.
 

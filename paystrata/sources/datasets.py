@@ -22,15 +22,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """A raw export in Parquet or headed CSV, always under a declared schema.
+def read_export(spark: SparkSession, path: str, schema: T.StructType | None, fmt: str = "parquet") -> DataFrame:
+    """A raw export in Parquet or headed CSV, under its declared schema.
+
+    Without one (``None``), a CSV export is read under the types that all its
+    values fit (see :func:`paystrata.sources.inference.read_inferred`).
 
     CSV is read with RFC 4180 quoting, multi-line values allowed, and header
     names checked against the schema so a file with reordered columns fails
     instead of silently swapping values.
     """
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    if fmt == "csv" and schema is None:
+        from paystrata.sources.inference import read_inferred
+
+        return read_inferred(spark, path)
     if fmt == "csv":
         return (
             spark.read.schema(schema)
