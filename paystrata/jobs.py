@@ -22,6 +22,7 @@ from paystrata.schemas import EMPLOYEE_COLUMNS, EMPLOYEES
 from paystrata.session import fresh_folder
 from paystrata.sources.datasets import read_export, read_table, write_csv
 from paystrata.sources.lakehouse import Lakehouse
+from paystrata.streaming.jobs import typed_salary_events
 
 # The date the HR data describes; reports are computed as of this day.
 AS_OF = "2026-07-01"
@@ -226,7 +227,7 @@ def salary_as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reader_sql(lh: Lakehouse, pii: bool | None) -> str:
     """SQL for the reader shown a report: the smallest principal of the wanted kind."""
-    members, entitled = lh.qualified("bronze", "group_members"), lh.qualified("bronze", "row_entitlements")
+    members, entitled = lh.qualified("access", "group_members"), lh.qualified("access", "row_entitlements")
     if pii is None:
         return f"(SELECT min(principal) FROM {members} WHERE group_name = 'pii_hr_access')"
     admins = f"(SELECT principal FROM {members} WHERE group_name = 'hr_admin')"
@@ -405,6 +406,27 @@ def headcount_as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.headcount_as_of_dates(merged, [AS_OF, APPLY_DATE])
 
 
+def _replayed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type 2 history with every change file in effect from the day it landed."""
+    return layers.replay_history(*_t(spark, data_dir, "employees", "employees_updates"), seed_date=AS_OF)
+
+
+def title_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves from one job title to another, counted over the history of all change files."""
+    return history.title_change_counts(_replayed_history(spark, data_dir))
+
+
+def employee_turnover_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hires and closed rows per department and month of the history of all change files."""
+    return history.turnover_by_month(_replayed_history(spark, data_dir), AS_OF)
+
+
+def salary_events_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every salary event with the employee's title and department on its day."""
+    events = typed_salary_events(read_table(spark, data_dir, "salary_events"))
+    return history.salary_events_with_history(events, _replayed_history(spark, data_dir))
+
+
 def enriched_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row changes of the enriched table between before and after the updates."""
     employees, updates, salaries, departments = _t(
@@ -501,7 +523,7 @@ def employee_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_salary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched table after merging the landed salary changes in effect on 2026-10-01."""
     lh = new_lakehouse(spark)
-    lh.commit(_enriched(spark, data_dir), "silver", "employees_enriched", "WRITE")
+    lh.create_keyed(_enriched(spark, data_dir), "silver", "employees_enriched", "WRITE", "employee_id")
     layers.merge_salary_events(lh, read_table(spark, data_dir, "salary_events"), APPLY_DATE)
     return lh.read("silver", "employees_enriched")
 

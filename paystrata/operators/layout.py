@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paystrata.operators.lineage import cut_lineage
+
 
 def _numeric(df: DataFrame, column: str) -> Column:
     dtype = df.schema[column].dataType
@@ -54,16 +56,19 @@ def _quantile_rank(df: DataFrame, column: str, bits: int) -> tuple[DataFrame, Co
 def _distinct_rank(df: DataFrame, column: str, bits: int) -> tuple[DataFrame, Column]:
     """Rank of the value among the column's distinct values, scaled into [0, 2^bits).
 
-    The window runs over the distinct values only (one row each), never over
-    the table.
+    The distinct values are sorted in ranges. A value's rank is its place in its
+    range plus the sizes of the ranges before, so only range sizes meet in one task.
     """
-    buckets = 1 << bits
     distinct = df.select(F.col(column).alias("_zk")).distinct()
-    n = distinct.count()
-    ranked = distinct.withColumn(
-        "_zr", ((F.row_number().over(Window.orderBy(F.col("_zk").asc_nulls_first())) - 1) * buckets / max(n, 1))
-        .cast("int")
-    )
+    ranged = distinct.repartitionByRange(F.col("_zk").asc_nulls_first()).sortWithinPartitions(F.col("_zk").asc_nulls_first())
+    place = F.monotonically_increasing_id()
+    placed = ranged.select("_zk", F.shiftright(place, 33).alias("_range"), place.bitwiseAND((1 << 33) - 1).alias("_place"))
+    placed = cut_lineage(placed, "distinct-values")
+    ranges = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
+    starts = ranges.select("_range", before.alias("_start"), F.sum("_size").over(Window.partitionBy()).alias("_n"))
+    rank = ((F.col("_start") + F.col("_place")) * (1 << bits) / F.col("_n")).cast("int")
+    ranked = placed.join(starts, "_range").select("_zk", rank.alias("_zr"))
     joined = df.join(ranked, F.col(column).eqNullSafe(F.col("_zk")), "left")
     return joined.drop("_zk"), F.col("_zr")
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.columns import employment_type_ok, total_compensation
+from paystrata.functions.columns import employment_type_ok, total_compensation, utc_date
 from paystrata.operators import changes, quality
 from paystrata.operators.policy import ADMIN_GROUP, PII_COLUMNS, PII_GROUP, member_sql, register_policy_functions
 from paystrata.operators.layout import zorder
@@ -21,7 +21,7 @@ from paystrata.operators.lineage import cut_lineage
 from paystrata.plans import enrichment, pay
 from paystrata.plans.audits import feed_order
 from paystrata.schemas import EMPLOYEE_COLUMNS
-from paystrata.sources.lakehouse import Lakehouse, bucket_of, buckets_for, input_fingerprint
+from paystrata.sources.lakehouse import Lakehouse, input_fingerprint
 
 EMPLOYMENT_TYPE_CHECK = "valid_employment_type"
 
@@ -85,70 +85,64 @@ def build_enriched(lh: Lakehouse, as_of: str | dt.date) -> int:
 
 
 def seed_history(
-    lh: Lakehouse, employees: DataFrame, seed_date: str | dt.date, buckets: int | None = None
+    lh: Lakehouse, employees: DataFrame, seed_date: str | dt.date, parts: int | None = None
 ) -> bool:
     """Create silver.employees with one open row per employee row, only if it does not exist.
 
-    The history is stored in hash buckets of ``employee_id``; a merge then
-    reads and rewrites only the buckets its changes touch. ``buckets``
-    defaults to about one bucket per 128 MB of the employee export.
+    The history is partitioned by a hash of ``employee_id`` (see
+    :meth:`Lakehouse.create_keyed`), so a merge reads and rewrites only the
+    partitions that its changes touch.
     """
     if lh.exists("silver", "employees"):
         return False
-    buckets = buckets or buckets_for(employees)
     seed = changes.scd2_seed(employees, EMPLOYEE_COLUMNS, seed_date)
-    lh.commit(seed, "silver", "employees", "CREATE (seed)", bucketing=("employee_id", buckets))
+    lh.create_keyed(seed, "silver", "employees", "CREATE (seed)", "employee_id", parts)
     return True
 
 
-def touched_buckets(lh: Lakehouse, layer: str, name: str, changes_df: DataFrame, key: str) -> list[int] | None:
-    """The buckets of a bucketed table that rows of ``changes_df`` map to (at most one id per bucket)."""
-    spec = lh.bucketing(layer, name)
-    if spec is None:
-        return None
-    if spec[1] == 1:
-        return [0]
-    rows = changes_df.filter(F.col(key).isNotNull()).select(bucket_of(key, spec[1]).alias("b")).distinct().collect()
-    return sorted(r.b for r in rows)
+def merge_history(lh: Lakehouse, updates: DataFrame, apply_date: str | dt.date, operation: str = "MERGE") -> int | None:
+    """Merge the change feed into silver.employees in one write.
 
-
-def _history_args(lh: Lakehouse, updates: DataFrame, apply_date: str | dt.date, buckets=None) -> tuple:
-    return (
-        lh.read("silver", "employees", buckets=buckets),
-        updates.select(*EMPLOYEE_COLUMNS, "landed_at", "landing_file", "line_no"),
-        "employee_id",
-        EMPLOYEE_COLUMNS,
-        "job_title",
-        apply_date,
-        feed_order(),
+    Only partitions with changed rows are rewritten. Nothing is written when the
+    merge changes no row, as on a rerun over the same feed on the same date.
+    """
+    parts = lh.parts_with("silver", "employees", updates.where("employee_id IS NOT NULL"))
+    current = lh.read("silver", "employees", parts=parts)
+    merged = changes.scd2_apply(
+        current, updates, "employee_id", EMPLOYEE_COLUMNS, "job_title", apply_date, feed_order(), flag_changes=True
     )
+    return lh.merge_parts(merged, "silver", "employees", operation, changes.CHANGED)
 
 
-def merge_history(lh: Lakehouse, updates: DataFrame, apply_date: str | dt.date) -> int | None:
-    """Merge the change feed into silver.employees as one new version.
+def replay_history(employees: DataFrame, updates: DataFrame, seed_date: str | dt.date) -> DataFrame:
+    """The type 2 history after every change file took effect on the day it landed, computed in one pass.
 
-    Nothing is written when the merge changes no row, so a rerun over the
-    same feed on the same date leaves the table and its versions unchanged.
-    On the bucketed history only the buckets holding changed keys are read
-    and rewritten.
+    Equals merging one file after the other in order of arrival.
     """
-    buckets = touched_buckets(lh, "silver", "employees", updates, "employee_id")
-    nxt = changes.scd2_apply(*_history_args(lh, updates, apply_date, buckets), flag_changes=True)
-    return lh.commit(
-        nxt, "silver", "employees", "MERGE", changed_flag=changes.CHANGED, replace_buckets=buckets
+    return changes.scd2_apply_in_order(
+        changes.scd2_seed(employees, EMPLOYEE_COLUMNS, seed_date),
+        updates.withColumn("apply_date", utc_date("landed_at")),
+        "employee_id",
+        EMPLOYEE_COLUMNS,
+        "job_title",
+        day="apply_date",
+        step=["landed_at", "landing_file"],
+        order=[F.col("line_no").desc()],
     )
 
 
 def merge_salary_events(lh: Lakehouse, events: DataFrame, apply_date: str) -> int | None:
-    """Put landed salary changes in effect on ``apply_date`` into silver.employees_enriched.
+    """Put landed salary changes in effect on ``apply_date`` into silver.employees_enriched, a keyed table.
 
-    Only rows whose pay is older than the change are updated, in one write.
+    Only rows whose pay is older than the change are updated, in one write
+    that replaces the partitions of those rows.
     Merging the same events again changes no row and adds no version.
     """
     newest = cut_lineage(pay.effective_salary_events(events, apply_date), "salary-changes")
     base, bonus, day = (F.col(f"src_{c}") for c in ("base_salary", "bonus_pct", "effective_date"))
+    parts = lh.parts_with("silver", "employees_enriched", newest)
     merged = changes.merge_update(
-        lh.read("silver", "employees_enriched"),
+        lh.read("silver", "employees_enriched", parts=parts),
         newest,
         "employee_id",
         {
@@ -160,7 +154,7 @@ def merge_salary_events(lh: Lakehouse, events: DataFrame, apply_date: str) -> in
         condition=F.col("effective_date").isNull() | (F.col("effective_date") < day),
         flag_changes=True,
     )
-    return lh.commit(merged, "silver", "employees_enriched", "MERGE (salary changes)", changed_flag=changes.CHANGED)
+    return lh.merge_parts(merged, "silver", "employees_enriched", "MERGE (salary changes)", changes.CHANGED)
 
 
 def compact_enriched(lh: Lakehouse, rows_per_file: int = 2_000_000) -> int:
@@ -258,17 +252,17 @@ FROM v2 WHERE employee_id IN (SELECT employee_id FROM changed)
 
 def land_policies(lh: Lakehouse, group_members: DataFrame, entitlements: DataFrame) -> None:
     """Land the access lists and create the policy functions over them in the silver database."""
-    lh.commit(group_members, "bronze", "group_members", "WRITE", source=input_fingerprint(group_members))
-    lh.commit(entitlements, "bronze", "row_entitlements", "WRITE", source=input_fingerprint(entitlements))
+    lh.commit(group_members, "access", "group_members", "WRITE", source=input_fingerprint(group_members))
+    lh.commit(entitlements, "access", "row_entitlements", "WRITE", source=input_fingerprint(entitlements))
     lh.create_database("silver")
     register_policy_functions(
-        lh.spark, lh.database("silver"), lh.qualified("bronze", "group_members"), lh.qualified("bronze", "row_entitlements")
+        lh.spark, lh.database("silver"), lh.qualified("access", "group_members"), lh.qualified("access", "row_entitlements")
     )
 
 
 def policy_sql(lh: Lakehouse, name: str, reader: str, mask: bool, own_departments: bool) -> str:
     """What ``reader`` (a SQL expression) may see of a silver table, as a query over ``{rows}``."""
-    fn, members = lh.database("silver"), lh.qualified("bronze", "group_members")
+    fn, members = lh.database("silver"), lh.qualified("access", "group_members")
     sees, admin = member_sql(members, reader, PII_GROUP), member_sql(members, reader, ADMIN_GROUP)
     columns = [
         f"{fn}.mask_pii_string({c}, {sees}) AS {c}" if mask and c in PII_COLUMNS else c

@@ -3,16 +3,16 @@
 Order: the three bronze ingests; both landing streams until every landed
 file is taken (and awaited); enrichment from bronze.employees, so only rows
 passing the employment-type check; the type 2 history seeded if absent and
-merged with the change feed; when access lists are given, the policies on the
+merged with the lines of the change feed that are new; when access lists are given, the policies on the
 silver tables; and the gold views, which count all rows. Rerunning with no new files
 changes no table's rows: the ingests overwrite with the same rows, the
-streams find no new file, and the history merge is skipped when it would
-change nothing.
+streams find no new file, and the history merge no new line.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -54,9 +54,7 @@ def daily_refresh(
     layers.build_enriched(lh, as_of)
     bronze_employees = layers.without_lineage(lh.read("bronze", "employees"))
     layers.seed_history(lh, bronze_employees, as_of)
-    updates = lh.read("bronze", "employees_updates")
-    feed = _update_feed(updates)
-    layers.merge_history(lh, feed, apply_date)
+    merge_new_updates(lh, f"{checkpoints}/silver_employees", apply_date)
     if inputs.group_members is not None and inputs.row_entitlements is not None:
         layers.land_policies(lh, inputs.group_members, inputs.row_entitlements)
         layers.guard_silver(lh)
@@ -64,41 +62,34 @@ def daily_refresh(
     return reports.budget_status(spark.table(lh.qualified("gold", "headcount_vs_budget")))
 
 
-def _update_feed(updates: DataFrame) -> DataFrame:
-    """bronze.employees_updates with its file lineage under the names the history merge orders by."""
-    return updates.withColumnsRenamed(
-        {"_source_file": "landing_file", "_landed_at": "landed_at", "_line_no": "line_no"}
-    )
+def merge_new_updates(lh: Lakehouse, checkpoint: str, apply_date: str | dt.date) -> None:
+    """Merge the lines that bronze.employees_updates gained since the last run into the history, all at once."""
+    source = lh.read("bronze", "employees_updates")
+    lines = lh.spark.readStream.schema(source.schema).parquet(lh.table_dir("bronze", "employees_updates"))
+    feed = lines.withColumnsRenamed({"_source_file": "landing_file", "_landed_at": "landed_at", "_line_no": "line_no"})
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        layers.merge_history(lh, batch, apply_date)
 
-CENSUS = [
-    ("bronze", "employees"),
-    ("bronze", "employees_quarantine"),
-    ("bronze", "salaries"),
-    ("bronze", "departments"),
-    ("bronze", "employees_updates"),
-    ("silver", "employees_enriched"),
-    ("silver", "employees"),
-    ("gold", "dept_payroll_summary"),
-    ("gold", "headcount_vs_budget"),
-    ("gold", "live_salary_updates"),
-]
+    writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+LAYERS = ("bronze", "silver", "gold")
 
 
 def layer_census(lh: Lakehouse) -> DataFrame:
-    """Row count of every bronze, silver and gold table and view, as one DataFrame.
+    """Row count of every table and report that the catalog holds in the bronze, silver and gold layers.
 
-    Each count is an aggregate over its own table; they are combined with
-    ``unionByName`` so the whole census is one job.
+    Guarded tables are counted with all their rows. The counts are combined
+    with ``unionByName``, so the whole census is one job.
     """
     spark = lh.spark
     parts = [
         spark.table(lh.all_rows(layer, name)).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"
         )
-        for layer, name in CENSUS
+        for layer in LAYERS
+        for name in lh.tables(layer)
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return functools.reduce(DataFrame.unionByName, parts)

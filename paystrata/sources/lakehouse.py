@@ -1,27 +1,21 @@
-"""Versioned Parquet tables in layered namespaces (bronze, silver, gold).
-
-Stock Spark has no table format with versions, history or change feeds, so
-this module keeps them itself on plain Parquet:
-
-* every write is a *commit* with a number ``n``; its rows land in the folder
-  ``<table>/_version=n`` (a partition folder, so reads prune to the commits
-  they need);
-* a commit's log entry, ``<table>/_log/<n>.json``, records the time, operation,
-  rows written, the table schema and the *manifest*: the commits whose rows
-  make up the table at version ``n``. An overwrite's manifest is itself; an
-  append's is the previous manifest plus itself, so appends copy nothing;
-* a version exists once its log entry exists. A write that dies before that
-  leaves an orphan folder that no version names; retrying overwrites it.
-
-Reading version ``n`` is one Parquet scan of the base folder with a filter
-on ``_version``, which Spark turns into partition pruning. Row counts come
-from an ``Observation`` on the write itself, not from a second pass. The
-log is metadata (one small row per commit) and is the only thing read back
-to the driver.
-
-Each table is also registered in the session catalog as ``<layer>.<table>``,
-a view over its current version, and gold reports are published as views.
-One writer per table is assumed.
+"""Tables in layered namespaces (bronze, silver, gold), kept as plain Parquet that Spark writes and reads.
+
+A table is one of three kinds:
+
+* a *snapshot* table is replaced as a whole. Each write fills a partition folder of
+  its own, ``_version=<n>``, so earlier versions stay readable;
+* a *keyed* table is partitioned by a hash of its key. A merge replaces only the
+  partitions that hold changed rows, through Spark's dynamic partition overwrite;
+* a *streamed* table only grows and is written by Spark's streaming file sink, or
+  by batches that each own a partition.
+
+A small audit table beside each table has one row for every version: when it was
+written, by which operation and how many rows the table has since (streams are
+noted once, when they start). A version exists once its audit row does, so a
+write that fails half-way is never read.
+
+Each table is also a view in the session catalog, ``<layer>.<table>``. One writer
+for each table is assumed.
 """
 
 from __future__ import annotations
@@ -30,156 +24,60 @@ import datetime as dt
 import hashlib
 import json
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paystrata.operators.lineage import cut_lineage
+
 VERSION_COLUMN = "_version"
+PART_COLUMN = "_part"
+BATCH_COLUMN = "_batch"
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("written_at", T.TimestampType()),
-        T.StructField("operation", T.StringType()),
-        T.StructField("num_rows", T.LongType()),
-        T.StructField("rows_added", T.LongType()),
-        T.StructField("manifest", T.ArrayType(T.LongType())),
-        T.StructField("schema_json", T.StringType()),
-        T.StructField("txn_app", T.StringType()),
-        T.StructField("txn_id", T.LongType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("bucket_key", T.StringType()),
-        T.StructField("bucket_versions", T.ArrayType(T.LongType())),
-        T.StructField("bucket_rows", T.ArrayType(T.LongType())),
-    ]
+AUDIT_SCHEMA = (
+    "version long, written_at timestamp, operation string, num_rows long, source string, kind string, columns string, key string, parts int"
 )
 
-BUCKET_COLUMN = "_bucket"
-
-
-def bucket_of(key: str, buckets: int):
-    """The bucket of a key value: a stable hash of the key modulo the bucket count."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def manifest_ranges(manifest: list[int]) -> list[tuple[int, int]]:
-    """Commit numbers as sorted, merged inclusive ranges (an append-only table is one range)."""
-    ranges: list[tuple[int, int]] = []
-    for v in sorted(set(manifest)):
-        if ranges and v == ranges[-1][1] + 1:
-            ranges[-1] = (ranges[-1][0], v)
-        else:
-            ranges.append((v, v))
-    return ranges
-
-
-def manifest_filter(manifest: list[int]):
-    """A partition filter on ``_version`` selecting exactly the commits of ``manifest``."""
-    cond = None
-    for lo, hi in manifest_ranges(manifest):
-        part = F.col(VERSION_COLUMN) == lo if lo == hi else F.col(VERSION_COLUMN).between(lo, hi)
-        cond = part if cond is None else cond | part
-    return cond
-
-
-def _bucket_groups(bucket_versions: list[int], only: list[int] | None) -> dict[int, list[int]]:
-    wanted = set(range(len(bucket_versions))) if only is None else set(only)
-    groups: dict[int, list[int]] = {}
-    for b, v in enumerate(bucket_versions):
-        if b in wanted:
-            groups.setdefault(v, []).append(b)
-    return groups
-
+# Input size of one partition of a keyed table.
+PART_BYTES = 128 * 1024 * 1024
 
-def bucket_filter(bucket_versions: list[int], only: list[int] | None = None):
-    """Partition filter selecting, per bucket, the commit that holds its current rows."""
-    total = len(bucket_versions)
-    cond = None
-    for v, bs in sorted(_bucket_groups(bucket_versions, only).items()):
-        part = F.col(VERSION_COLUMN) == v
-        if len(bs) < total:
-            part = part & F.col(BUCKET_COLUMN).isin(bs)
-        cond = part if cond is None else cond | part
-    return cond if cond is not None else F.lit(False)
+# Catalog names for other views of a table's rows: without its policy, and under all policies.
+ALL_ROWS, SECURED = "_all_rows", "_secured"
 
 
-def bucket_sql(bucket_versions: list[int]) -> str:
-    total = len(bucket_versions)
-    parts = []
-    for v, bs in sorted(_bucket_groups(bucket_versions, None).items()):
-        text = f"{VERSION_COLUMN} = {v}"
-        if len(bs) < total:
-            text += f" AND {BUCKET_COLUMN} IN ({', '.join(str(b) for b in bs)})"
-        parts.append(f"({text})")
-    return " OR ".join(parts) or "false"
+def part_of(key: str, parts: int) -> Column:
+    """The partition of a key value in a keyed table."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(parts)).cast("int")
 
 
-def manifest_sql(manifest: list[int]) -> str:
-    parts = [
-        f"{VERSION_COLUMN} = {lo}" if lo == hi else f"{VERSION_COLUMN} BETWEEN {lo} AND {hi}"
-        for lo, hi in manifest_ranges(manifest)
-    ]
-    return " OR ".join(parts)
-
-
-def input_fingerprint(df: DataFrame) -> str | None:
-    """A digest of the files ``df`` reads: their paths, sizes and modification times.
-
-    Sizes and times come from one listing per folder (not one call per
-    file), so inputs of millions of files stay cheap to fingerprint.
-    ``None`` when ``df`` reads no files (built in memory), so such inputs are
-    always written.
-    """
+def input_files(df: DataFrame) -> dict[str, tuple[int, int]]:
+    """The files that ``df`` reads, each with its size and modification time, from one listing per folder."""
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    files = sorted(str(jvm.org.apache.hadoop.fs.Path(f).toString()) for f in df.inputFiles())
-    if not files:
-        return None
-    wanted = set(files)
-    by_folder: dict[str, list[str]] = {}
-    for name in files:
-        by_folder.setdefault(name.rsplit("/", 1)[0], []).append(name)
-    seen: dict[str, str] = {}
-    for folder in by_folder:
+    wanted = {jvm.org.apache.hadoop.fs.Path(f).toString() for f in df.inputFiles()}
+    found = {}
+    for folder in {name.rsplit("/", 1)[0] for name in wanted}:
         path = jvm.org.apache.hadoop.fs.Path(folder)
         for status in path.getFileSystem(conf).listStatus(path):
-            full = status.getPath().toString()
-            if full in wanted:
-                seen[full] = f"{status.getLen()}|{status.getModificationTime()}"
-    digest = hashlib.sha256()
-    for name in files:
-        digest.update(f"{name}|{seen.get(name, 'missing')}\n".encode())
-    return digest.hexdigest()
-
+            name = status.getPath().toString()
+            if name in wanted:
+                found[name] = (int(status.getLen()), int(status.getModificationTime()))
+    return found
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files ``df`` reads (0 when it reads none), from one listing per folder."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    files = {str(jvm.org.apache.hadoop.fs.Path(f).toString()) for f in df.inputFiles()}
-    folders = {f.rsplit("/", 1)[0] for f in files}
-    total = 0
-    for folder in folders:
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        for status in path.getFileSystem(conf).listStatus(path):
-            if status.getPath().toString() in files:
-                total += int(status.getLen())
-    return total
 
+def input_fingerprint(df: DataFrame) -> str | None:
+    """A digest of the files ``df`` reads: their paths, sizes and modification times.
 
-def buckets_for(df: DataFrame, target_bytes: int = 128 * 1024 * 1024, most: int = 65536) -> int:
-    """A power-of-two bucket count giving buckets of about ``target_bytes`` of input each."""
-    wanted = max(1, -(-input_bytes(df) // target_bytes))
-    count = 1
-    while count < wanted and count < most:
-        count *= 2
-    return count
+    ``None`` when ``df`` reads no files (built in memory), so such inputs are
+    always written.
+    """
+    files = input_files(df)
+    return hashlib.sha256(repr(sorted(files.items())).encode()).hexdigest() if files else None
 
 
 class Lakehouse:
-    """A root folder of layered, versioned tables plus their catalog entries.
+    """A root folder of layered tables plus their catalog entries.
 
     ``database_prefix`` is prepended to the layer names in the catalog, so
     several lakehouses can share one session without clashing.
@@ -190,16 +88,12 @@ class Lakehouse:
         self.root = root.rstrip("/")
         self.database_prefix = database_prefix
         self.register = register
-        self._logs: dict[tuple[str, str], list] = {}
         self._databases: set[str] = set()
 
-    # -- layout ---------------------------------------------------------
+    # -- names ------------------------------------------------------------
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _log_dir(self, layer: str, name: str) -> str:
-        return f"{self.table_dir(layer, name)}/_log"
-
     def database(self, layer: str) -> str:
         return f"{self.database_prefix}{layer}"
 
@@ -208,274 +102,143 @@ class Lakehouse:
 
     def all_rows(self, layer: str, name: str) -> str:
         """The catalog view of a table's unfiltered rows: a second name once a policy guards the table's own."""
-        guarded = f"{self.qualified(layer, name)}_all_rows"
+        guarded = f"{self.qualified(layer, name)}{ALL_ROWS}"
         return guarded if self.spark.catalog.tableExists(guarded) else self.qualified(layer, name)
 
-    # -- log --------------------------------------------------------------
     def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, hadoop_path
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
-    def exists(self, layer: str, name: str) -> bool:
-        fs, path = self._fs_path(self._log_dir(layer, name))
-        return bool(fs.exists(path))
+    # -- audit ------------------------------------------------------------
+    def _audit_dir(self, layer: str, name: str) -> str:
+        return f"{self.root}/audit/{layer}/{name}"
 
-    def log(self, layer: str, name: str) -> list:
-        """All commits of a table, oldest first (small metadata rows).
+    def _last_write(self, layer: str, name: str) -> Row | None:
+        """The newest audit row, ``None`` for a table that doesn't exist."""
+        fs, path = self._fs_path(self._audit_dir(layer, name))
+        if not fs.exists(path):
+            return None
+        rows = self.spark.read.schema(AUDIT_SCHEMA).json(self._audit_dir(layer, name))
+        return rows.orderBy(F.col("version").desc()).first()
+
+    def _record(self, layer: str, name: str, kind: str, columns: T.StructType, last: Row | None, operation: str, num_rows: int | None, **more) -> int:
+        version = last.version + 1 if last else 0
+        row = {"version": version, "written_at": dt.datetime.now(), "operation": operation, "num_rows": num_rows, "kind": kind, "columns": columns.json()} | more
+        written = self.spark.createDataFrame([row], AUDIT_SCHEMA)
+        written.coalesce(1).write.mode("append").json(self._audit_dir(layer, name))
+        return version
 
-        The log is listed once per table and then kept up to date by this
-        object's own commits (one writer per table).
-        """
-        cached = self._logs.get((layer, name))
-        if cached is not None:
-            return cached
-        if not self.exists(layer, name):
-            return []
-        rows = self.spark.read.schema(LOG_SCHEMA).json(self._log_dir(layer, name)).collect()
-        entries = sorted(rows, key=lambda r: r.version)
-        self._logs[(layer, name)] = entries
-        return entries
+    def exists(self, layer: str, name: str) -> bool:
+        """Whether the table has been created."""
+        return self._last_write(layer, name) is not None
+
+    def latest_version(self, layer: str, name: str) -> int | None:
+        last = self._last_write(layer, name)
+        return last.version if last else None
 
     def version_tag(self, *tables: tuple[str, str]) -> str:
         """A fingerprint of the current versions of some tables, for jobs that derive from them."""
         return ",".join(f"{layer}.{name}@{self.latest_version(layer, name)}" for layer, name in tables)
 
-    def latest_version(self, layer: str, name: str) -> int | None:
-        entries = self.log(layer, name)
-        return entries[-1].version if entries else None
+    def history(self, layer: str, name: str) -> DataFrame:
+        """One row per version: when it was written, by which operation, and the table's row count."""
+        rows = self.spark.read.schema(AUDIT_SCHEMA).json(self._audit_dir(layer, name))
+        return rows.select("version", "written_at", "operation", "num_rows").orderBy("version")
 
     # -- write ------------------------------------------------------------
-    def commit(
-        self,
-        df: DataFrame,
-        layer: str,
-        name: str,
-        operation: str,
-        mode: str = "overwrite",
-        sort_within: list[str] | None = None,
-        txn: tuple[str, int] | None = None,
-        changed_flag: str | None = None,
-        source: str | None = None,
-        register: bool | None = None,
-        bucketing: tuple[str, int] | None = None,
-        replace_buckets: list[int] | None = None,
-    ) -> int | None:
-        """Write ``df`` as the next version of ``layer.name`` and return that version.
-
-        ``mode`` is ``overwrite`` (the new version holds exactly ``df``) or
-        ``append`` (the previous rows plus ``df``). ``txn`` is an (application,
-        sequence number) pair, such as a streaming query's name and
-        micro-batch id: when the log already holds that application with a
-        number at least as large, the write is skipped and ``None`` returned,
-        so a micro-batch replayed after a failure is not written twice.
-
-        ``changed_flag`` names a boolean column of ``df`` that marks changed
-        rows; it is counted while writing and dropped from the table. When
-        no row is marked, the written folder is removed again and no version
-        is added, so a no-op merge costs one pass and leaves the table as it
-        was.
-
-        ``source`` is a fingerprint of the inputs (see
-        :func:`input_fingerprint`); when the latest version was written from
-        the same fingerprint, nothing is written and ``None`` is returned, so
-        rerunning a job over unchanged inputs leaves the table untouched.
-
-        ``register=False`` skips re-pointing the catalog view (streams commit
-        every micro-batch and call :meth:`publish` once when they stop).
-
-        ``bucketing=(key, n)`` stores the rows hash-bucketed on ``key`` into
-        ``n`` bucket folders. On a bucketed table, ``replace_buckets`` makes
-        the commit replace only those buckets: ``df`` must hold exactly the
-        new rows of those buckets, and every other bucket keeps its rows
-        from earlier commits, so rewriting a few keys costs a few buckets
-        instead of the whole table.
+    def commit(self, df: DataFrame, layer: str, name: str, operation: str, source: str | None = None, register: bool | None = None) -> int | None:
+        """Write ``df`` as the next version of a snapshot table and return its number.
+
+        ``source`` is a fingerprint of the inputs (see :func:`input_fingerprint`).
+        When the latest version was written from the same one, nothing is
+        written and ``None`` is returned, so a rerun leaves the table as it is.
+        ``register=False`` leaves the catalog view to a later :meth:`publish`.
         """
-        entries = self.log(layer, name)
-        if txn is not None:
-            app, seq = txn
-            if any(e.txn_app == app and e.txn_id is not None and e.txn_id >= seq for e in entries):
-                return None
-        if source is not None and entries and entries[-1].source == source:
+        last = self._last_write(layer, name)
+        if source is not None and last is not None and last.source == source:
             return None
-        version = entries[-1].version + 1 if entries else 0
-        last = entries[-1] if entries else None
-        bucket_versions = None
-        if replace_buckets is not None:
-            if last is None or last.bucket_versions is None:
-                raise ValueError(f"{layer}.{name} is not bucketed; cannot replace buckets")
-            bucketing = (last.bucket_key, len(last.bucket_versions))
-            bucket_versions = list(last.bucket_versions)
-            for b in replace_buckets:
-                bucket_versions[b] = version
-        elif bucketing is None and last is not None and last.bucket_versions is not None:
-            bucketing = (last.bucket_key, len(last.bucket_versions))
-        if replace_buckets is None and bucketing is not None:
-            bucket_versions = [version] * bucketing[1]
-        if bucket_versions is not None:
-            if mode != "overwrite":
-                raise ValueError("bucketed tables take overwrite commits")
-            manifest = sorted(set(bucket_versions))
-            previous_rows = 0
-        elif mode == "append" and entries:
-            manifest = list(entries[-1].manifest) + [version]
-            previous_rows = entries[-1].num_rows
-        elif mode in ("append", "overwrite"):
-            manifest, previous_rows = [version], 0
-        else:
-            raise ValueError(f"unknown write mode: {mode}")
-        if mode == "append" and entries:
-            schema = T.StructType.fromJson(json.loads(entries[-1].schema_json))
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        observation = Observation(f"commit_{layer}_{name}_{version}")
-        metrics = [F.count(F.lit(1)).alias("rows")]
-        if changed_flag:
-            metrics.append(F.sum(F.col(changed_flag).cast("long")).alias("changed"))
-        observed = df.observe(observation, *metrics)
-        if changed_flag:
-            observed = observed.drop(changed_flag)
-            df = df.drop(changed_flag)
-        if sort_within:
-            observed = observed.sortWithinPartitions(*sort_within)
-        data_path = f"{self.table_dir(layer, name)}/{VERSION_COLUMN}={version}"
-        if bucketing is not None:
-            key, count = bucketing
-            observed = observed.withColumn(BUCKET_COLUMN, bucket_of(key, count))
-            if replace_buckets is not None:
-                observed = observed.filter(F.col(BUCKET_COLUMN).isin(list(replace_buckets)))
-            if count > 1:
-                observed = observed.repartition(BUCKET_COLUMN)
-            observed.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(data_path)
-        else:
-            observed.write.mode("overwrite").parquet(data_path)
-        got = observation.get
-        added = int(got.get("rows", 0))
-        bucket_rows = None
-        if bucket_versions is not None:
-            written = {}
-            if added and len(bucket_versions) == 1:
-                written = {0: added}
-            elif added:
-                written = {
-                    r[0]: r[1]
-                    for r in self.spark.read.parquet(data_path).groupBy(BUCKET_COLUMN).count().collect()
-                }
-            if replace_buckets is not None:
-                bucket_rows = list(last.bucket_rows)
-                for b in replace_buckets:
-                    bucket_rows[b] = int(written.get(b, 0))
-            else:
-                bucket_rows = [int(written.get(b, 0)) for b in range(bucketing[1])]
-            previous_rows, added = 0, sum(bucket_rows)
-        if changed_flag and not got.get("changed"):
-            fs, path = self._fs_path(data_path)
-            fs.delete(path, True)
+        counted = Observation()
+        rows = df.observe(counted, F.count(F.lit(1)).alias("rows"))
+        rows.write.mode("overwrite").parquet(f"{self.table_dir(layer, name)}/{VERSION_COLUMN}={last.version + 1 if last else 0}")
+        version = self._record(layer, name, "snapshot", df.schema, last, operation, int(counted.get.get("rows", 0)), source=source)
+        if register is not False:
+            self.publish(layer, name)
+        return version
+
+    def create_keyed(self, df: DataFrame, layer: str, name: str, operation: str, key: str, parts: int | None = None) -> None:
+        """Write ``df`` as a new keyed table, by default with a partition for every 128 MB that ``df`` reads."""
+        if parts is None:
+            parts = max(1, -(-sum(size for size, _ in input_files(df).values()) // PART_BYTES))
+        rows = df.withColumn(PART_COLUMN, part_of(key, parts))
+        self._write_parts(rows, layer, name, "static")
+        self._record(layer, name, "keyed", df.schema, None, operation, self._count(layer, name, df.schema), key=key, parts=parts)
+        self.publish(layer, name)
+
+    def parts_with(self, layer: str, name: str, keys: DataFrame) -> list[int]:
+        """The partitions of a keyed table that can hold the keys of ``keys``."""
+        last = self._last_write(layer, name)
+        return [r[0] for r in keys.select(part_of(last.key, last.parts)).distinct().collect()]
+
+    def merge_parts(self, rows: DataFrame, layer: str, name: str, operation: str, changed: str) -> int | None:
+        """Replace the partitions of a keyed table in which something changed; returns the new version.
+
+        ``rows`` are the next rows of whole partitions, with changed ones marked by
+        the column ``changed``. Partitions without a marked row keep their files, and
+        without any the table stays as it is (``None``). The rows are stored before
+        anything is replaced. Merging them again after a failure gives the same table.
+        """
+        last = self._last_write(layer, name)
+        columns = T.StructType.fromJson(json.loads(last.columns))
+        staged = cut_lineage(rows.withColumn(PART_COLUMN, part_of(last.key, last.parts)), "merged")
+        parts = [r[0] for r in staged.where(changed).select(PART_COLUMN).distinct().collect()]
+        if not parts:
             return None
-        entry = (
-            version,
-            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-            operation,
-            previous_rows + added,
-            added,
-            manifest,
-            df.schema.json(),
-            txn[0] if txn else None,
-            txn[1] if txn else None,
-            source,
-            bucketing[0] if bucketing else None,
-            bucket_versions,
-            bucket_rows,
-        )
-        self._write_log_entry(layer, name, version, entry)
-        self._logs[(layer, name)] = [*entries, Row(**dict(zip(LOG_SCHEMA.fieldNames(), entry)))]
-        if self.register if register is None else register:
-            self._register(layer, name, df.schema, manifest, bucket_versions)
+        replaced = staged.where(F.col(PART_COLUMN).isin(parts))
+        self._write_parts(replaced.select(*columns.fieldNames(), PART_COLUMN), layer, name, "dynamic")
+        version = self._record(layer, name, "keyed", columns, last, operation, self._count(layer, name, columns), key=last.key, parts=last.parts)
+        if not last.num_rows:
+            self.publish(layer, name)  # the view of an empty table names no files
         return version
 
-    def publish(self, layer: str, name: str) -> None:
-        """Point the catalog view ``layer.name`` at the table's current version."""
-        if self.register and self.exists(layer, name):
-            entry = self._entry(layer, name, None)
-            self._register(
-                layer, name, T.StructType.fromJson(json.loads(entry.schema_json)), list(entry.manifest),
-                list(entry.bucket_versions) if entry.bucket_versions is not None else None,
-            )
+    def _write_parts(self, rows: DataFrame, layer: str, name: str, mode: str) -> None:
+        writer = rows.repartition(PART_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer.partitionBy(PART_COLUMN).parquet(self.table_dir(layer, name))
 
-    def _write_log_entry(self, layer: str, name: str, version: int, entry: tuple) -> None:
-        """Write one log entry as a JSON line: to a temporary name, then renamed into place.
+    def _count(self, layer: str, name: str, columns: T.StructType) -> int:
+        return self.spark.read.schema(columns).parquet(self.table_dir(layer, name)).count()
 
-        The rename is the commit point; it fails if the version already
-        exists, so two writers cannot both create the same version.
-        """
-        record = dict(zip(LOG_SCHEMA.fieldNames(), entry))
-        record["written_at"] = record["written_at"].strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-        fs, final = self._fs_path(f"{self._log_dir(layer, name)}/{version:020d}.json")
-        _, temp = self._fs_path(f"{self._log_dir(layer, name)}/.{version:020d}.json.tmp")
-        stream = fs.create(temp, True)
-        try:
-            stream.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
-        finally:
-            stream.close()
-        if fs.exists(final) or not fs.rename(temp, final):
-            fs.delete(temp, False)
-            raise RuntimeError(f"version {version} of {layer}.{name} was written concurrently")
+    def create_streamed(self, columns: T.StructType, layer: str, name: str) -> None:
+        """Note a table that streams append to, if it is new; it is empty until the first batch."""
+        if self._last_write(layer, name) is None:
+            fs, path = self._fs_path(self.table_dir(layer, name))
+            fs.mkdirs(path)
+            self._record(layer, name, "streamed", columns, None, "CREATE (stream)", None)
+
+    def append_batch(self, df: DataFrame, layer: str, name: str, batch_id: int) -> None:
+        """Add a micro-batch to a streamed table, in a partition of its own that a replay overwrites."""
+        df.write.mode("overwrite").parquet(f"{self.table_dir(layer, name)}/{BATCH_COLUMN}={batch_id}")
 
     # -- read -------------------------------------------------------------
-    def _entry(self, layer: str, name: str, version: int | None):
-        entries = self.log(layer, name)
-        if not entries:
+    def read(self, layer: str, name: str, version: int | None = None, parts: list[int] | None = None) -> DataFrame:
+        """The rows of a table; of a snapshot table also at an earlier ``version``, of a keyed one only some ``parts``."""
+        last = self._last_write(layer, name)
+        if last is None:
             raise LookupError(f"table {layer}.{name} does not exist under {self.root}")
-        if version is None:
-            return entries[-1]
-        for e in entries:
-            if e.version == version:
-                return e
-        raise LookupError(f"table {layer}.{name} has no version {version}")
-
-    def read(
-        self, layer: str, name: str, version: int | None = None, buckets: list[int] | None = None
-    ) -> DataFrame:
-        """The rows of ``layer.name`` at ``version`` (default: the latest).
-
-        On a bucketed table, ``buckets`` limits the read to those buckets;
-        the filter prunes partitions, so other buckets are never listed or
-        opened.
-        """
-        entry = self._entry(layer, name, version)
-        schema = T.StructType.fromJson(json.loads(entry.schema_json))
+        version = last.version if version is None else version
+        if last.kind != "snapshot" and version != last.version:
+            raise LookupError(f"{layer}.{name} is changed in place and keeps no earlier versions")
+        folder = self._current_folder(last, layer, name)
+        columns = T.StructType.fromJson(json.loads(last.columns))
+        if version != last.version:
+            return self.spark.read.parquet(f"{self.table_dir(layer, name)}/{VERSION_COLUMN}={version}")
+        if last.kind == "keyed":
+            columns.add(PART_COLUMN, T.IntegerType())
+        rows = self.spark.read.schema(columns).parquet(folder)
+        return (rows if parts is None else rows.where(F.col(PART_COLUMN).isin(parts))).drop(PART_COLUMN, BATCH_COLUMN)
+
+    def _current_folder(self, last: Row, layer: str, name: str) -> str:
         folder = self.table_dir(layer, name)
-        # Only the folders of commits with current rows are listed, whatever was overwritten before.
-        current = [f"{folder}/{VERSION_COLUMN}={v}" for v in sorted(set(entry.manifest))]
-        extra = [T.StructField(VERSION_COLUMN, T.LongType())]
-        if entry.bucket_versions is not None:
-            extra.append(T.StructField(BUCKET_COLUMN, T.IntegerType()))
-            condition = bucket_filter(list(entry.bucket_versions), buckets)
-        else:
-            condition = manifest_filter(list(entry.manifest))
-        return (
-            self.spark.read.schema(T.StructType(list(schema.fields) + extra))
-            .option("basePath", folder)
-            .parquet(*current)
-            .filter(condition)
-            .drop(VERSION_COLUMN, BUCKET_COLUMN)
-        )
-
-    def bucketing(self, layer: str, name: str) -> tuple[str, int] | None:
-        """(key, bucket count) of a bucketed table, else ``None``."""
-        entry = self._entry(layer, name, None)
-        if entry.bucket_versions is None:
-            return None
-        return entry.bucket_key, len(entry.bucket_versions)
-
-    def history(self, layer: str, name: str) -> DataFrame:
-        """One row per version: when it was written, by which operation, and its row count."""
-        return (
-            self.spark.read.schema(LOG_SCHEMA)
-            .json(self._log_dir(layer, name))
-            .select("version", "written_at", "operation", "num_rows")
-            .orderBy("version")
-        )
+        return f"{folder}/{VERSION_COLUMN}={last.version}" if last.kind == "snapshot" else folder
 
     # -- catalog ------------------------------------------------------------
     def create_database(self, layer: str) -> None:
@@ -493,34 +256,36 @@ class Lakehouse:
                 self.spark.sql(f"DROP FUNCTION {row[0]}")
             self.spark.sql(f"DROP DATABASE {name} CASCADE")
 
-    def _register(
-        self, layer: str, name: str, schema: T.StructType, manifest: list[int], bucket_versions: list[int] | None = None,
-        view: str | None = None,
-    ) -> None:
+    def publish(self, layer: str, name: str, view: str | None = None) -> None:
+        """Point the catalog view of a table's rows at its current files."""
+        if not self.register:
+            return
         self.create_database(layer)
-        cols = ", ".join(f"`{f.name}`" for f in schema.fields)
-        folder = self.table_dir(layer, name)
-        if bucket_versions is None and len(manifest) == 1:
-            rows = f"parquet.`{folder}/{VERSION_COLUMN}={manifest[0]}`"
-        else:
-            where = bucket_sql(bucket_versions) if bucket_versions is not None else manifest_sql(manifest)
-            rows = f"parquet.`{folder}` WHERE {where}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view or self.all_rows(layer, name)} AS SELECT {cols} FROM {rows}")
+        last, rows = self._last_write(layer, name), self.read(layer, name)
+        names = ", ".join(f"`{c}`" for c in rows.columns)
+        source = f"parquet.`{self._current_folder(last, layer, name)}`"
+        if last.kind != "snapshot" and not rows.inputFiles():
+            nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in rows.schema.fields)
+            source = f"(SELECT {nulls}) WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view or self.all_rows(layer, name)} AS SELECT {names} FROM {source}")
 
     def guard(self, layer: str, name: str, policy_sql: str) -> None:
         """Make every catalog read of ``layer.name`` go through a policy.
 
         ``policy_sql`` is a query over ``{rows}``, which stands for the table's
-        unfiltered rows. From now on commits re-point only the view of those
+        unfiltered rows. From now on writes re-point only the view of those
         rows, so a new version never opens the table. Views that must see all
         rows read :meth:`all_rows` and are published after this.
         """
-        entry = self._entry(layer, name, None)
-        buckets = list(entry.bucket_versions) if entry.bucket_versions is not None else None
-        rows = f"{self.qualified(layer, name)}_all_rows"
-        self._register(layer, name, T.StructType.fromJson(json.loads(entry.schema_json)), list(entry.manifest), buckets, rows)
+        rows = f"{self.qualified(layer, name)}{ALL_ROWS}"
+        self.publish(layer, name, rows)
         self.publish_view(layer, name, policy_sql.format(rows=rows))
 
+    def tables(self, layer: str) -> list[str]:
+        """Names of all tables and reports that the catalog holds for a layer, each once."""
+        names = {t.name for t in self.spark.catalog.listTables(self.database(layer)) if not t.isTemporary}
+        return sorted(n for n in names if not any(n.endswith(end) and n.removesuffix(end) in names for end in (ALL_ROWS, SECURED)))
+
     def publish_view(self, layer: str, name: str, sql: str) -> None:
         """Publish ``sql`` (over catalog names) as the view ``layer.name``."""
         self.create_database(layer)

@@ -1,10 +1,11 @@
 """Streaming jobs over the landing folders.
 
 Every job drains what has landed and stops (``availableNow``), and waits
-for the stop, so a scheduled run leaves its tables complete. Sinks that
-write versioned tables go through ``foreachBatch`` with the micro-batch id
-as a transaction number, so a micro-batch replayed after a failure is
-skipped; together with the checkpoint this gives exactly-once tables.
+for the stop, so a scheduled run leaves its tables complete. Tables that only
+grow are written by Spark's streaming file sink, which writes every row exactly
+once; such a table belongs to one checkpoint. Tables that are merged go through
+``foreachBatch`` with merges that can be repeated, so a micro-batch replayed
+after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from pyspark.sql import types as T
 from paystrata.functions.columns import event_timestamp, plain_number, utc_date
 from paystrata.operators import changes
 from paystrata.operators.latest import latest_per_key
+from paystrata.plans import layers
 from paystrata.plans.enrichment import latest_salary
 from paystrata.operators.lineage import cut_lineage
 from paystrata.schemas import EMPLOYEE_COLUMNS, EMPLOYEES, SALARY_EVENT_TEXT
-from paystrata.sources.lakehouse import Lakehouse, bucket_of
+from paystrata.sources.lakehouse import Lakehouse
 from paystrata.streaming.sources import csv_landing_stream
 
 LINE_NO = T.StructField("line_no", T.IntegerType())
@@ -43,7 +45,15 @@ def _drain(stream_writer, lh: Lakehouse, layer: str, name: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    lh.publish(layer, name)
+    if lh.exists(layer, name):
+        lh.publish(layer, name)
+
+
+def _append(rows: DataFrame, lh: Lakehouse, layer: str, name: str, checkpoint: str) -> None:
+    """Append every available row to a streamed table through Spark's file sink."""
+    lh.create_streamed(rows.schema, layer, name)
+    writer = rows.writeStream.format("parquet").option("path", lh.table_dir(layer, name))
+    _drain(writer.option("checkpointLocation", checkpoint), lh, layer, name)
 
 
 def _feed_columns(df: DataFrame) -> DataFrame:
@@ -67,10 +77,7 @@ def ingest_employee_updates(
         *EMPLOYEE_COLUMNS, "_ingested_at", "_source_file", "_landed_at", F.col("line_no").alias("_line_no")
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        lh.commit(batch, "bronze", "employees_updates", "STREAMING UPDATE", mode="append", txn=(checkpoint, batch_id), register=False)
-
-    _drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), lh, "bronze", "employees_updates")
+    _append(stream, lh, "bronze", "employees_updates", checkpoint)
 
 
 # -- gold.live_salary_updates ------------------------------------------------------
@@ -103,10 +110,25 @@ def stream_live_salaries(
         .select(*LIVE_COLUMNS)
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        lh.commit(batch, "gold", "live_salary_updates", "STREAMING UPDATE", mode="append", txn=(checkpoint, batch_id), register=False)
+    _append(stream, lh, "gold", "live_salary_updates", checkpoint)
 
-    _drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), lh, "gold", "live_salary_updates")
+
+def stream_untyped_salaries(
+    spark: SparkSession, landing_dir: str, lh: Lakehouse, checkpoint: str, max_files: int | None = FILES_PER_BATCH
+) -> None:
+    """Append salary files to bronze.salary_feed under the column types of the first delivery.
+
+    No schema is declared: the files that arrive first decide the types, and
+    restarts keep them. A later value that does not fit becomes NULL in its
+    column and is kept, as it stands, in ``_rescued``.
+    """
+    _append(csv_landing_stream(spark, landing_dir, None, checkpoint, max_files), lh, "bronze", "salary_feed", checkpoint)
+
+
+def rescued_values(feed: DataFrame) -> DataFrame:
+    """One row per value of a streamed table that did not fit its column, with its file and line."""
+    rescued = feed.select(F.col("_source_file").alias("landing_file"), "line_no", F.inline("_rescued"))
+    return rescued.select("landing_file", F.col("line_no").cast("int").alias("line_no"), "column_name", "value")
 
 
 # -- deduplicated salary events ------------------------------------------------------
@@ -136,9 +158,11 @@ def stream_deduplicated_salary_events(
         F.max("_ingested_at").alias("last_seen"),
     )
 
+    lh.create_streamed(stream.select(*DEDUP_COLUMNS).schema, "silver", "salary_events_dedup")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         new = batch.filter("first_seen = last_seen").select("line.*").select(*DEDUP_COLUMNS)
-        lh.commit(new, "silver", "salary_events_dedup", "STREAMING UPDATE", mode="append", txn=(checkpoint, batch_id), register=False)
+        lh.append_batch(new, "silver", "salary_events_dedup", batch_id)
 
     _drain(met.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint), lh, "silver", "salary_events_dedup")
 
@@ -171,11 +195,15 @@ def stream_latest_salary(
     ).filter(F.col("employee_id").isNotNull())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ranked = batch.select(*LATEST_EVENT_COLUMNS, "landing_file", "line_no")
-        if lh.exists("gold", "live_latest_salary"):
-            ranked = ranked.unionByName(lh.read("gold", "live_latest_salary"))
-        merged = latest_per_key(ranked, ["employee_id"], _event_order())
-        lh.commit(merged, "gold", "live_latest_salary", "STREAMING MERGE", txn=(checkpoint, batch_id), register=False)
+        ranked = batch.select(*LATEST_EVENT_COLUMNS, "landing_file", "line_no").withColumn(changes.CHANGED, F.lit(True))
+        table = ("gold", "live_latest_salary")
+        if not lh.exists(*table):
+            newest = latest_per_key(ranked, ["employee_id"], _event_order()).drop(changes.CHANGED)
+            lh.create_keyed(cut_lineage(newest, "latest-salaries"), *table, "CREATE", "employee_id")
+            return
+        current = lh.read(*table, parts=lh.parts_with(*table, batch)).withColumn(changes.CHANGED, F.lit(False))
+        merged = latest_per_key(ranked.unionByName(current), ["employee_id"], _event_order())
+        lh.merge_parts(merged, *table, "STREAMING MERGE", changes.CHANGED)
 
     _drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), lh, "gold", "live_latest_salary")
 
@@ -228,7 +256,7 @@ def stream_payroll_reconciliation(
             F.lit(None).cast("bigint").alias("stream_events"),
             F.lit(None).cast("double").alias("stream_latest_base"),
         )
-        lh.commit(seed, "gold", "payroll_reconciliation", "CREATE (batch history)")
+        lh.create_keyed(seed, "gold", "payroll_reconciliation", "CREATE (batch history)", "employee_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(
@@ -237,12 +265,11 @@ def stream_payroll_reconciliation(
             F.col("stream_events").cast("bigint").alias("stream_events"),
             F.col("_newest.base_salary").alias("stream_latest_base"),
         )
-        current = lh.read("gold", "payroll_reconciliation")
-        kept = current.join(changed.select("employee_id"), "employee_id", "left_anti")
-        lh.commit(
-            kept.unionByName(changed), "gold", "payroll_reconciliation", "STREAMING MERGE",
-            txn=(checkpoint, batch_id), register=False,
-        )
+        table = ("gold", "payroll_reconciliation")
+        changed = cut_lineage(changed, "reconciled")
+        current = lh.read(*table, parts=lh.parts_with(*table, changed))
+        kept = current.join(changed.select("employee_id"), "employee_id", "left_anti").withColumn("_changed", F.lit(False))
+        lh.merge_parts(kept.unionByName(changed.withColumn("_changed", F.lit(True))), *table, "STREAMING MERGE", "_changed")
 
     _drain(running.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint), lh, "gold", "payroll_reconciliation")
 
@@ -276,7 +303,7 @@ def stream_daily_salary_windows(
         seen = days.select(F.max(F.unix_timestamp("latest"))).first()[0] or 0
         closed = days.where((F.unix_date("event_day") + 2) * 86400 <= seen)
         closed = closed.select("event_day", "events", "total_base_salary")
-        lh.commit(closed, "gold", "salary_events_daily", "STREAMING UPDATE", txn=(checkpoint, batch_id), register=False)
+        lh.commit(closed, "gold", "salary_events_daily", "STREAMING UPDATE", register=False)
 
     _drain(daily.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint), lh, "gold", "salary_events_daily")
 
@@ -289,43 +316,14 @@ def stream_history_per_file(spark: SparkSession, landing_dir: str, lh: Lakehouse
     One file per micro-batch, in arrival order; the apply date is the UTC
     date the file landed; within a file the last line of an employee wins.
     The history is written after every file, and a restart resumes after
-    the last merged file. On the bucketed history each file reads and
-    rewrites only the buckets of the employees it names, so a file costs
-    in proportion to its own size, not the history's.
+    the last merged file. Each file reads and rewrites only the partitions of
+    the employees it names.
     """
     stream = _feed_columns(csv_landing_stream(spark, landing_dir, EMPLOYEE_FEED, checkpoint, max_files=1))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        files = (
-            batch.select("landing_file", "landed_at", utc_date("landed_at").alias("apply_date"))
-            .distinct()
-            .orderBy("landed_at", "landing_file")
-            .collect()
-        )
-        spec = lh.bucketing("silver", "employees")
-        for i, f in enumerate(files):
-            lines = batch.filter(F.col("landing_file") == f.landing_file)
-            apply_date = f.apply_date
-            touched = None
-            if spec is not None and spec[1] == 1:
-                touched = [0]
-            elif spec is not None:
-                ids = lines.filter(F.col("employee_id").isNotNull())
-                touched = sorted(
-                    r.b for r in ids.select(bucket_of("employee_id", spec[1]).alias("b")).distinct().collect()
-                )
-            nxt = changes.scd2_apply(
-                lh.read("silver", "employees", buckets=touched),
-                lines,
-                "employee_id",
-                EMPLOYEE_COLUMNS,
-                "job_title",
-                apply_date,
-                order=[F.col("line_no").desc()],
-            )
-            lh.commit(
-                nxt, "silver", "employees", f"MERGE ({f.landing_file})",
-                txn=(checkpoint, batch_id * 1_000_000 + i), register=False, replace_buckets=touched,
-            )
+        file = batch.select("landing_file", utc_date("landed_at").alias("apply_date")).first()
+        if file is not None:
+            layers.merge_history(lh, batch, file.apply_date, f"MERGE ({file.landing_file})")
 
     _drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), lh, "silver", "employees")

@@ -29,7 +29,7 @@ def test_matches_reference_sql(spark, sf01, duck, name, sql):
 
 def test_merging_salary_changes_again_adds_no_version(spark, sf01):
     lh = Lakehouse(spark, fresh_folder(spark, "merge"))
-    lh.commit(jobs._enriched(spark, sf01), "silver", "employees_enriched", "WRITE")
+    lh.create_keyed(jobs._enriched(spark, sf01), "silver", "employees_enriched", "WRITE", "employee_id")
     events = spark.read.parquet(f"{sf01}/salary_events.parquet")
     assert layers.merge_salary_events(lh, events, "2026-10-01") == 1
     assert layers.merge_salary_events(lh, events, "2026-10-01") is None

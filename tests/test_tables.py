@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from row_checks import assert_same_rows, rows_of_spark
 from paystrata import jobs
-from paystrata.operators import changes
+from paystrata.operators import changes, layout
 from paystrata.operators.quality import ConstraintViolation, enforce
 from paystrata.plans import history, layers
 from paystrata.schemas import EMPLOYEE_COLUMNS, HISTORY_COLUMNS
 from paystrata.session import fresh_folder
-from paystrata.sources.lakehouse import Lakehouse
+from paystrata.sources.lakehouse import Lakehouse, input_files, part_of
 
 CASES = [
     ("employees_upsert", layers.EMPLOYEES_UPSERT_SQL),
@@ -60,13 +63,13 @@ def test_version_zero_survives_overwrite(spark):
     assert lh.commit(second, "bronze", "t", "WRITE") == 1
     assert sorted(rows_of_spark(lh.read("bronze", "t", version=0))) == [(1, "a"), (2, "b")]
     assert rows_of_spark(lh.read("bronze", "t")) == [(3, "c")]
-    lh.commit(first, "bronze", "t", "APPEND", mode="append")
-    assert sorted(rows_of_spark(lh.read("bronze", "t"))) == [(1, "a"), (2, "b"), (3, "c")]
-    hist = sorted(rows_of_spark(lh.history("bronze", "t").select("version", "operation", "num_rows")))
-    assert hist == [(0, "WRITE", 2), (1, "WRITE", 1), (2, "APPEND", 3)]
+    hist = rows_of_spark(lh.history("bronze", "t").select("version", "operation", "num_rows"))
+    assert hist == [(0, "WRITE", 2), (1, "WRITE", 1)]
     times = [r.written_at for r in lh.history("bronze", "t").collect()]
     assert all(t is not None for t in times) and times == sorted(times)
-    assert sorted(rows_of_spark(spark.table("bronze.t"))) == [(1, "a"), (2, "b"), (3, "c")]
+    assert rows_of_spark(spark.table("bronze.t")) == [(3, "c")]
+    with pytest.raises(LookupError):
+        lh.read("bronze", "missing")
 
 
 def test_constraint_refuses_bad_rows_before_writing(spark):
@@ -83,8 +86,6 @@ def _history_rows(spark, rows):
 
 
 def test_scd2_apply_rules_and_idempotence(spark):
-    import datetime as dt
-
     d0 = dt.date(2026, 7, 1)
     seed = _history_rows(spark, [
         (1, "A", "a@x", "D1", "Engineer", d0, "full_time", None, True, d0, None),
@@ -160,34 +161,74 @@ def test_input_fingerprint_follows_file_changes(spark, tmp_path):
     assert input_fingerprint(spark.createDataFrame([(1,)], "k long")) is None
 
 
-def test_bucketed_table_replaces_only_touched_buckets(spark):
-    from paystrata.sources.lakehouse import bucket_of
-
+def test_merge_leaves_files_of_other_partitions_untouched(spark):
     lh = Lakehouse(spark, fresh_folder(spark, "test-lake"))
-    base = spark.createDataFrame([(k, f"v{k}") for k in range(40)], "k long, v string")
-    lh.commit(base, "silver", "b", "WRITE", bucketing=("k", 8))
-    touched = sorted({r.b for r in spark.createDataFrame([(3,), (41,)], "k long").select(bucket_of("k", 8).alias("b")).collect()})
-    current = lh.read("silver", "b", buckets=touched)
-    assert {r.k for r in current.collect()} == {
-        r.k for r in base.filter(bucket_of("k", 8).isin(touched)).collect()
-    }
-    replaced = current.filter(F.col("k") != 3).unionByName(spark.createDataFrame([(3, "new"), (41, "v41")], "k long, v string"))
-    v = lh.commit(replaced, "silver", "b", "MERGE", replace_buckets=touched)
-    got = dict((r.k, r.v) for r in lh.read("silver", "b").collect())
-    want = {k: f"v{k}" for k in range(40)} | {3: "new", 41: "v41"}
-    assert got == want
-    assert lh.log("silver", "b")[-1].num_rows == 41
-    assert dict((r.k, r.v) for r in lh.read("silver", "b", version=0).collect()) == {k: f"v{k}" for k in range(40)}
-    assert dict((r.k, r.v) for r in spark.table("silver.b").collect()) == want
-    assert v == 1
-
-
-def test_bucketed_history_merge_matches_reference_sql(spark, sf01, duck):
+    base = spark.createDataFrame([(k, f"v{k}") for k in range(40)] + [(None, "no key")], "k long, v string")
+    lh.create_keyed(base, "silver", "b", "WRITE", "k", parts=8)
+    before = input_files(lh.read("silver", "b"))
+    parts = lh.parts_with("silver", "b", spark.createDataFrame([(3,)], "k long"))
+    current = lh.read("silver", "b", parts=parts)
+    assert {r.k for r in current.collect()} == {r.k for r in base.filter(part_of("k", 8).isin(parts)).collect()}
+    changed = current.withColumn("v", F.when(F.col("k") == 3, "new").otherwise(F.col("v"))).withColumn("hit", F.col("k").eqNullSafe(3))
+    assert lh.merge_parts(changed, "silver", "b", "MERGE", "hit") == 1
+    want = {k: f"v{k}" for k in range(40)} | {3: "new", None: "no key"}
+    assert {r.k: r.v for r in lh.read("silver", "b").collect()} == want == {r.k: r.v for r in spark.table("silver.b").collect()}
+    after = input_files(lh.read("silver", "b"))
+    replaced = set(before.items()) ^ set(after.items())
+    assert {name.rsplit("/", 2)[1] for name, _ in replaced} == {f"_part={parts[0]}"}
+    assert lh.merge_parts(lh.read("silver", "b").withColumn("hit", F.lit(False)), "silver", "b", "MERGE", "hit") is None
+    assert [r.num_rows for r in lh.history("silver", "b").collect()] == [41, 41]
+    with pytest.raises(LookupError):
+        lh.read("silver", "b", version=0)
+
+
+def test_partitioned_history_merge_matches_reference_sql(spark, sf01, duck):
     lh = Lakehouse(spark, fresh_folder(spark, "test-lake"))
     employees = spark.read.parquet(f"{sf01}/employees.parquet")
     updates = spark.read.parquet(f"{sf01}/employees_updates.parquet")
-    layers.seed_history(lh, employees, "2026-07-01", buckets=8)
-    assert lh.bucketing("silver", "employees") == ("employee_id", 8)
+    layers.seed_history(lh, employees, "2026-07-01", parts=8)
     assert layers.merge_history(lh, updates, "2026-10-01") == 1
     assert_same_rows(lh.read("silver", "employees"), duck, history.SCD2_APPLY_UPDATES_SQL)
     assert layers.merge_history(lh, updates, "2026-10-01") is None
+
+
+def test_many_change_files_in_one_pass_equal_one_merge_after_the_other(spark):
+    # Made-up histories and changes: few titles and ids, so that every order of events occurs.
+    rng = random.Random(5)
+    titles = ["Clerk", "Lead", "Lead ", None]
+    kinds = "employee_id long, job_title string, is_current boolean, effective_start_date date, effective_end_date date"
+    day = dt.date(2026, 7, 1)
+    old = [(rng.randrange(120), rng.choice(titles), rng.random() < 0.8, day, None) for _ in range(150)]
+    lines = [
+        (rng.choice([None, *range(160)]), rng.choice(titles), f"f{file}", line, day + dt.timedelta(days=file // 2))
+        for file in range(1, 7) for line in range(80)
+    ]
+    history_rows = spark.createDataFrame(old, kinds)
+    feed = spark.createDataFrame(lines, "employee_id long, job_title string, landing_file string, line_no int, day date")
+    order, columns = [F.col("line_no").desc()], ["employee_id", "job_title"]
+    once = changes.scd2_apply_in_order(history_rows, feed, "employee_id", columns, "job_title", "day", ["landing_file"], order)
+    replayed = history_rows
+    for file in range(1, 7):
+        own = feed.where(F.col("landing_file") == f"f{file}")
+        replayed = changes.scd2_apply(replayed, own, "employee_id", columns, "job_title", day + dt.timedelta(days=file // 2), order)
+        replayed = spark.createDataFrame(replayed.collect(), kinds)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, replayed.collect()), key=str)
+    assert changes.scd2_apply_in_order(history_rows, feed.limit(0), "employee_id", columns, "job_title", "day", ["landing_file"], order).count() == 150
+
+
+def test_zorder_ranks_texts_over_all_ranges(spark):
+    rows = spark.range(400).select(F.format_string("k%03d", F.col("id") % 100).alias("k"), F.col("id").alias("n"))
+    rows = rows.unionByName(spark.createDataFrame([(None, 7)], "k string, n long"))
+    ranked, rank = layout._distinct_rank(rows, "k", 8)
+    got = {r["k"]: r["rank"] for r in ranked.select("k", rank.alias("rank")).collect()}
+    assert got == {k: place * 256 // 101 for place, k in enumerate([None] + [f"k{k:03d}" for k in range(100)])}
+    assert sorted(map(tuple, layout.zorder(rows, ["k", "n"], 5).collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+
+
+def test_first_merge_into_an_empty_table(spark):
+    lh = Lakehouse(spark, fresh_folder(spark, "test-lake"))
+    rows = spark.createDataFrame([(1, "a")], "k long, v string")
+    lh.create_keyed(rows.limit(0), "silver", "empty", "WRITE", "k")
+    assert lh.read("silver", "empty").count() == 0 == spark.table("silver.empty").count()
+    lh.merge_parts(rows.withColumn("hit", F.lit(True)), "silver", "empty", "MERGE", "hit")
+    assert [tuple(r) for r in spark.table("silver.empty").collect()] == [(1, "a")]
