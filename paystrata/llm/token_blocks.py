@@ -33,6 +33,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystrata.llm.files import arrow_uri
 from paystrata.operators.lineage import cut_lineage
 from paystrata.session import fresh_folder
 
@@ -193,7 +194,7 @@ def write_token_files(
     get the end id; rows without an id are left out; repeated ids are all kept,
     side by side. The vocabulary must drop white space.
     """
-    uri = folder if "://" in folder else f"file://{folder}"
+    uri = arrow_uri(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -240,7 +241,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     files' totals are added up first (one row a file), so every file is read by
     itself.
     """
-    uri = folder if "://" in folder else f"file://{folder}"
+    uri = arrow_uri(files.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(uri)

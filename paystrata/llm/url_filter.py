@@ -23,6 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystrata.llm.files import arrow_uri
 from paystrata.session import fresh_folder
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -120,10 +121,9 @@ class RuleFile:
 def share_rules(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> str:
     """Write a rule file in the shared folder and have every executor fetch it; returns its name."""
     name = f"rules-{uuid.uuid4().hex}.bin"
-    folder = fresh_folder(spark, "url-rules")
-    uri = f"{folder}/{name}" if "://" in folder else f"file://{folder}/{name}"
-    write_rules(rules, uri)
-    spark.sparkContext.addFile(uri)
+    path = f"{fresh_folder(spark, 'url-rules')}/{name}"
+    write_rules(rules, arrow_uri(spark, path))
+    spark.sparkContext.addFile(path)
     return name
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from paystrata.llm import (
     content_dedup,
     decontaminate,
+    files,
     language_id,
     packing,
     pseudonyms,
@@ -166,6 +167,28 @@ def test_equal_texts(docs, empty):
     assert content_dedup.content_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("range_bytes", [300, 64 << 20])
+def test_copies_are_grouped_however_many_ranges_hold_them(spark, range_bytes):
+    # Made-up texts: copies in other case, a large group, equal beginnings and lengths, repeated rows and ids.
+    texts = ["Same Text", "same text", "SAME TEXT É", "same text É", "same text é", None, "", "a" * 5000 + "b", "a" * 5000 + "c"]
+    rows = [(k, texts[k % 9], "x") for k in range(90)] + [(1000 + k, "copied", "x") for k in range(300)] + [(7, "other", "x"), (7, "other", "x")]
+    want = {}
+    for k, text, _ in rows:
+        plain = "".join(c.lower() if c.isascii() else c for c in text or "")
+        want.setdefault(plain, []).append(k)
+    want = sorted((k, max(own), len(own), k == max(own), hashlib.sha256(t.encode()).hexdigest()) for t, own in want.items() for k in own)
+    docs = spark.createDataFrame(rows + [(None, "copied", "x")], "doc_id long, text string, digest string").repartition(5)
+    assert sorted(map(tuple, content_dedup.content_groups(docs, range_bytes=range_bytes).collect())) == want
+
+
+def test_files_reach_the_shared_folder_however_it_is_written(spark, tmp_path):
+    for folder in (f"file:{tmp_path}/a", f"file://{tmp_path}/b", f"{tmp_path}/c"):
+        assert files.arrow_uri(spark, folder) == f"file://{tmp_path}/{folder[-1]}"
+        docs = spark.createDataFrame([(1, "one text"), (2, None)], "doc_id long, text string")
+        written = token_blocks.write_token_files(docs, token_blocks.word_vocabulary(), folder, 2)
+        assert sorted(r["n_tokens"] for r in token_blocks.read_token_files(written, folder).collect())[0] == 1
+
+
 @pytest.mark.parametrize("block_words", [200_000, 20])
 def test_benchmark_hits(spark, docs, empty, block_words):
     split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
