@@ -21,22 +21,26 @@ def lower_ascii(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
-def content_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", range_bytes: int = 64 << 20) -> DataFrame:
+def content_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", range_bytes: int | None = None) -> DataFrame:
     """One row for each document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal when identical after lower-casing A-Z; a null text is empty.
     The row with the largest id of a group stays. Texts are ordered by their first
     characters, length and content, so copies stand side by side and are compared
-    as a whole. Only texts whose copies exceed ``range_bytes`` together are dealt
-    to several ranges; one row of each then meets the others and is compared as a
-    whole too. Rows without an id are left out; of repeated ids that stay, every
-    row is marked as kept.
+    as a whole. Only texts whose copies exceed ``range_bytes`` together (by default an
+    even share of the table, at most 64 MB) are dealt to several ranges; one row of
+    each then meets the others and is compared as a whole too. Rows without an id
+    are left out; of repeated ids that stay, every row is marked as kept.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     digest, size = F.xxhash64(lower_ascii(text)), F.octet_length(text)
     known = docs.where(F.col(id_col).isNotNull())
-    # Every row here stands for range_bytes of text or more, which bounds what is broadcast.
-    copied = known.groupBy(digest.alias("digest")).agg(F.ceil(F.sum(size + 64) / range_bytes).alias("ranges")).where("ranges > 1")
+    copies = cut_lineage(known.groupBy(digest.alias("digest")).agg(F.sum(size + 64).alias("bytes")), "copies")
+    if range_bytes is None:
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        range_bytes = min(64 << 20, max(1, (copies.agg(F.sum("bytes")).first()[0] or 0) // tasks))
+    # Each of these texts fills a range or more, so there are no more of them than ranges.
+    copied = copies.select("digest", F.ceil(F.col("bytes") / range_bytes).alias("ranges")).where("ranges > 1")
     rows = known.select(
         F.col(id_col).alias("doc_id"),
         text.alias("text"),

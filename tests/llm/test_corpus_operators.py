@@ -167,7 +167,7 @@ def test_equal_texts(docs, empty):
     assert content_dedup.content_groups(empty).count() == 0
 
 
-@pytest.mark.parametrize("range_bytes", [300, 64 << 20])
+@pytest.mark.parametrize("range_bytes", [300, 64 << 20, None])
 def test_copies_are_grouped_however_many_ranges_hold_them(spark, range_bytes):
     # Made-up texts: copies in other case, a large group, equal beginnings and lengths, repeated rows and ids.
     texts = ["Same Text", "same text", "SAME TEXT É", "same text É", "same text é", None, "", "a" * 5000 + "b", "a" * 5000 + "c"]
