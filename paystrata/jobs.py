@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.operators import changes
-from paystrata.plans import audits, enrichment, history, identity, layers, models, org, pay, reports, secured, sketches
+from paystrata.plans import (
+    audits, budgets, enrichment, forecast, history, identity, layers, models, org, pay, release, repair, reports, secured, sketches, timeline,
+)
 from paystrata.schemas import EMPLOYEE_COLUMNS, EMPLOYEES
 from paystrata.session import fresh_folder
 from paystrata.sources.datasets import read_export, read_table, write_csv
@@ -536,3 +538,30 @@ def payroll_cost_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def retroactive_pay_due(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back pay owed because salary changes landed after the months they apply to."""
     return pay.retroactive_pay_due(*_t(spark, data_dir, "salaries", "salary_events"), until=APPLY_DATE)
+
+
+def employee_pay_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every employee's periods of one title, department and base salary."""
+    return timeline.pay_timeline(_replayed_history(spark, data_dir), *_t(spark, data_dir, "salaries", "salary_events"))
+
+
+def budget_overrun_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each department went over its headcount budget while the employee changes landed."""
+    return budgets.overrun_periods(*_t(spark, data_dir, "departments", "employees", "employees_updates"))
+
+
+def anonymous_pay_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-level pay with only such details as at least ten employees share."""
+    return release.anonymous_pay(_enriched(spark, data_dir))
+
+
+def payroll_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's expected payroll in the six months after January 2026."""
+    return forecast.payroll_forecast(*_t(spark, data_dir, "employees", "salaries"), cutoff="2026-01-01")
+
+
+def salary_events_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed salary changes read from badly written text; lines that stay unreadable go to quarantine as they stand."""
+    lh = new_lakehouse(spark)
+    layers.quarantine_salary_events(lh, read_table(spark, data_dir, "salary_events"))
+    return repair.repair_salary_events(read_table(spark, data_dir, "salary_events"))

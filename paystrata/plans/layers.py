@@ -18,7 +18,7 @@ from paystrata.operators import changes, quality
 from paystrata.operators.policy import ADMIN_GROUP, PII_COLUMNS, PII_GROUP, member_sql, register_policy_functions
 from paystrata.operators.layout import zorder
 from paystrata.operators.lineage import cut_lineage
-from paystrata.plans import enrichment, pay
+from paystrata.plans import enrichment, pay, repair
 from paystrata.plans.audits import feed_order
 from paystrata.schemas import EMPLOYEE_COLUMNS
 from paystrata.sources.lakehouse import Lakehouse, input_fingerprint
@@ -63,6 +63,12 @@ def land_departments(lh: Lakehouse, departments: DataFrame, ingested_at: dt.date
     return lh.commit(tagged, "bronze", "departments", "WRITE", source=input_fingerprint(departments))
 
 
+def quarantine_salary_events(lh: Lakehouse, events: DataFrame) -> int | None:
+    """Keep salary change lines that hold an unreadable value in bronze.salary_events_quarantine, as they stand."""
+    lost = events.where(F.size(repair.unreadable()) > 0)
+    return lh.commit(lost, "bronze", "salary_events_quarantine", "WRITE (quarantine)", source=input_fingerprint(events))
+
+
 def without_lineage(df: DataFrame) -> DataFrame:
     return df.drop("_ingested_at", "_source_file")
 

@@ -96,15 +96,14 @@ def payroll_cost_by_month(employees: DataFrame, salaries: DataFrame, until: str)
     )
 
 
-def retroactive_pay_due(salaries: DataFrame, events: DataFrame, until: str) -> DataFrame:
-    """Back pay of every employee whose salary changes landed after the pay days they apply to.
+def pay_records(salaries: DataFrame, events: DataFrame) -> DataFrame:
+    """Salary records and landed salary changes together, as ``employee_id``, ``_from``, ``landed_at`` and ``record``.
 
-    Pay days are the first of every month up to ``until``. A record is due from
-    the first pay day it is in force, and paid from the first one by which it
-    is also known. Both are the greatest record so far in pay-day order, so one
-    pass over each employee's few distinct pay days gives every difference.
+    ``_from`` is the time in microseconds from which a record is in force. Of an
+    employee's records, the greatest ``record`` in force counts; ``landed_at`` is
+    NULL for records that were always known. Lines without an id, a date or a
+    readable base salary are left out, and so are re-sent lines.
     """
-    last = date_lit(until)
     arrival = [F.col("landed_at"), F.col("landing_file"), F.col("line_no")]
     none = [F.lit(None).cast(t).alias(n) for t, n in (("timestamp", "landed_at"), ("string", "landing_file"), ("int", "line_no"))]
     old = salaries.select(
@@ -115,12 +114,25 @@ def retroactive_pay_due(salaries: DataFrame, events: DataFrame, until: str) -> D
         "employee_id", F.unix_micros("effective_date").alias("_from"),
         F.lit(1).alias("_event"), *arrival, "salary_id", F.col("base_salary").try_cast("decimal(20,2)").alias("base"),
     )
-    records = old.unionByName(landed).dropna(subset=["employee_id", "_from", "base"])
-    dated = records.select(
+    return old.unionByName(landed).dropna(subset=["employee_id", "_from", "base"]).select(
+        "employee_id", "_from", "landed_at", F.struct("_from", "_event", *arrival, "salary_id", "base").alias("record")
+    )
+
+
+def retroactive_pay_due(salaries: DataFrame, events: DataFrame, until: str) -> DataFrame:
+    """Back pay of every employee whose salary changes landed after the pay days they apply to.
+
+    Pay days are the first of every month up to ``until``. A record is due from
+    the first pay day it is in force, and paid from the first one by which it
+    is also known. Both are the greatest record so far in pay-day order, so one
+    pass over each employee's few distinct pay days gives every difference.
+    """
+    last = date_lit(until)
+    dated = pay_records(salaries, events).select(
         "employee_id",
         pay_day_from(F.col("_from")).alias("due_from"),
-        F.when(F.col("_event") == 1, pay_day_from(F.unix_micros("landed_at"))).alias("known_from"),
-        F.struct("_from", "_event", *arrival, "salary_id", "base").alias("record"),
+        pay_day_from(F.unix_micros("landed_at")).alias("known_from"),
+        "record",
     ).withColumn("paid_from", F.greatest("due_from", "known_from"))
     days = (
         dated.withColumn("day", F.explode(F.array_distinct(F.array("due_from", "paid_from"))))
