@@ -101,15 +101,17 @@ def train_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     max_texts: int = 8000,
-    least_share: float = 0.025,
+    least_evidence: float = 30.0,
     times_as_common: float = 10.0,
 ) -> ToxicityModel:
     """Learn dictionaries and calibration from labelled texts (1: toxic, 0: not).
 
     About ``max_texts`` whole texts are used, chosen by a hash of the text; this
     bound keeps training short at any size of the table. Copies of a text count once. Typical of toxic text
-    is a word beginning that occurs in ``least_share`` of the toxic texts and makes
-    up ``times_as_common`` times as much of them as of the others. Null labels are left
+    is a word beginning that makes up ``times_as_common`` times as much of the toxic texts
+    as of the others, in so many texts that chance is ruled out: ``least_evidence`` is
+    the least log-likelihood ratio (G), 30 being about seven texts when a tenth is toxic.
+    So the more labelled texts there are, the rarer the words that are learned. Null labels are left
     out. Without texts of both kinds the model gives every text the same score.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
@@ -122,8 +124,8 @@ def train_toxicity(
         return ToxicityModel(b" ", b" ")
 
     def beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """For each word beginning: its summed share of the toxic and of the other texts, and its toxic texts."""
-        sums: tuple[Counter, Counter, Counter] = (Counter(), Counter(), Counter())
+        """For each word beginning: its summed share of the toxic and of the other texts, and the texts of both that hold it."""
+        sums: tuple[Counter, ...] = (Counter(), Counter(), Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 words = _WORDS(text.lower().encode())
@@ -133,17 +135,20 @@ def train_toxicity(
                     for k in range(5, min(len(word), 12) + 1):
                         own[word[:k]] += n / len(words)
                 sums[0 if toxic else 1].update(own)
-                if toxic:
-                    sums[2].update(own.keys())
+                sums[2 if toxic else 3].update(own.keys())
         rows = [(piece, *(s[piece] for s in sums)) for piece in {*sums[0], *sums[1]}]
-        yield pd.DataFrame(rows, columns=["piece", "toxic", "other", "texts"]).astype({"texts": int})
+        yield pd.DataFrame(rows, columns=["piece", "toxic", "other", "toxic_texts", "other_texts"]).astype({"toxic_texts": int, "other_texts": int})
 
-    counts = rows.mapInPandas(beginnings, "piece binary, toxic double, other double, texts long").groupBy("piece")
+    counts = rows.mapInPandas(beginnings, "piece binary, toxic double, other double, toxic_texts long, other_texts long").groupBy("piece")
     toxic, other = F.sum("toxic") / sizes[1], F.sum("other") / sizes[0]
-    typical = counts.agg(toxic.alias("a"), (other + 1e-5).alias("b"), F.sum("texts").alias("texts")).where(
-        (F.col("texts") >= max(4, least_share * sizes[1])) & (F.col("a") >= times_as_common * F.col("b"))
+    held, texts = (F.sum("toxic_texts"), F.sum("other_texts")), sizes[0] + sizes[1]
+    evidence = sum(
+        2 * F.when(n > 0, n * F.log(n * texts / ((held[0] + held[1]) * sizes[label]))).otherwise(0) for n, label in zip(held, (1, 0))
     )
-    # At most 12 / least_share pieces for each word of a text pass the bound on the share.
+    typical = counts.agg(toxic.alias("a"), (other + 1e-5).alias("b"), evidence.alias("evidence")).where(
+        (F.col("evidence") >= least_evidence) & (F.col("a") >= times_as_common * F.col("b"))
+    )
+    # Only beginnings found in several of the max_texts texts pass, so few reach the driver.
     chosen: list[bytes] = []
     ranked = sorted((-r["a"] * np.log(r["a"] / r["b"]), -len(r["piece"]), bytes(r["piece"])) for r in typical.collect())
     for *_, piece in ranked:

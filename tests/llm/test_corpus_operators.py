@@ -286,6 +286,25 @@ def test_simhash_groups(docs, empty):
     assert simhash.simhash_groups(empty).count() == 0
 
 
+def test_toxicity_learns_many_rare_abusive_words(spark):
+    # Made-up words: each of the 150 abusive ones occurs in about 3 % of the toxic texts.
+    draw = np.random.default_rng(5)
+
+    def invent(n: int) -> list[str]:
+        return ["".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz"), draw.integers(5, 10))) for _ in range(n)]
+
+    ordinary, abusive, rows = invent(2000), invent(150), []
+    for k in range(2400):
+        toxic = int(k % 4 == 0)
+        own = [*draw.choice(ordinary, 60), *draw.choice(abusive, 4 * toxic)]
+        rows.append((k, " ".join(draw.permutation(own)), toxic))
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    held = toxicity.score_toxicity(data.where("doc_id >= 2000"), toxicity.train_toxicity(data.where("doc_id < 2000")))
+    found = held.groupBy("toxic").agg(F.avg("predicted").alias("share"))
+    share = {r["toxic"]: r["share"] for r in found.collect()}
+    assert share[1] >= 0.8 and share[0] <= 0.05
+
+
 def test_toxicity_on_held_out_texts(spark, docs, empty):
     rng = np.random.default_rng(5)
     rows = []
