@@ -278,23 +278,18 @@ def secured_enriched(spark: SparkSession, data_dir: str, reader: str | None | ob
     return _seen_by(spark, data_dir, "employees_enriched", reader, True, mask=True, own_departments=True)
 
 
-def _policy_inputs(spark: SparkSession, data_dir: str):
-    members, entitlements = _t(spark, data_dir, "group_members", "row_entitlements")
-    return _enriched(spark, data_dir), members, entitlements
-
-
 def secured_payroll_summary(spark: SparkSession, data_dir: str, reader: str | None | object = ANY_READER) -> DataFrame:
     """The payroll summary over only the rows a reader may see."""
-    enriched, members, entitlements = _policy_inputs(spark, data_dir)
-    reader = secured.first_entitled_non_admin(members, entitlements) if reader is ANY_READER else F.lit(reader).cast("string")
-    return secured.secured_payroll_summary(enriched, members, entitlements, reader)
+    tables = _t(spark, data_dir, "employees", "salaries", "departments", "group_members", "row_entitlements")
+    reader = secured.first_entitled_non_admin(*tables[3:]) if reader is ANY_READER else F.lit(reader).cast("string")
+    return secured.secured_payroll_summary(*tables, reader)
 
 
 def secured_headcount_vs_budget(spark: SparkSession, data_dir: str, reader: str | None | object = ANY_READER) -> DataFrame:
     """Headcount against budget for the departments a reader may see."""
-    enriched, members, entitlements = _policy_inputs(spark, data_dir)
+    members, entitlements, departments = _t(spark, data_dir, "group_members", "row_entitlements", "departments")
     reader = secured.first_entitled_non_admin(members, entitlements) if reader is ANY_READER else F.lit(reader).cast("string")
-    departments = read_table(spark, data_dir, "departments")
+    enriched = _enriched(spark, data_dir)
     return secured.secured_headcount_vs_budget(departments, enriched, members, entitlements, reader)
 
 

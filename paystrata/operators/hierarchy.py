@@ -10,7 +10,8 @@ key with many rows on one side, which adaptive execution splits.
 
 Every round's result is written to the shared checkpoint folder and read
 back, which cuts the lineage so a lost executor recomputes one round, not
-all of them.
+all of them. A round takes up only the nodes that are still open: what is
+settled stays where it was written and is only looked up.
 
 Inputs are DataFrames ``nodes(node)`` and ``links(node, parent)`` with at
 most one link per node; a parent that is not a node is ignored by
@@ -44,15 +45,16 @@ def chain_roots(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> Dat
         F.when(F.col("parent").isNull(), F.col("node")).alias("top"),
     )
     state = cut_lineage(state, "roots")
+    settled, open_nodes = state.filter("done"), state.filter("NOT done")
     for _ in range(max_rounds):
-        ahead = state.select(
+        ahead = settled.unionByName(open_nodes).select(
             F.col("node").alias("ptr"),
             F.col("ptr").alias("_ptr"),
             F.col("dist").alias("_dist"),
             F.col("done").alias("_done"),
             F.col("top").alias("_top"),
         )
-        open_rows = state.filter(~F.col("done")).join(ahead, "ptr", "left")
+        open_rows = open_nodes.join(ahead, "ptr", "left")
         resolved = F.coalesce(F.col("_done"), F.lit(False))
         stepped = open_rows.select(
             "node",
@@ -60,17 +62,15 @@ def chain_roots(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> Dat
             (F.col("dist") + F.col("_dist")).alias("dist"),
             resolved.alias("done"),
             F.when(resolved, F.col("_top")).alias("top"),
-            resolved.alias("_new"),
         )
-        carried = state.filter(F.col("done")).withColumn("_new", F.lit(False))
-        nxt = cut_lineage(carried.unionByName(stepped), "roots")
-        newly_done = nxt.filter(F.col("_new")).count()
-        state = nxt.drop("_new")
-        if newly_done == 0:
+        stepped = cut_lineage(stepped, "roots")
+        newly_done, open_nodes = stepped.filter("done"), stepped.filter("NOT done")
+        if newly_done.isEmpty():
             break
+        settled = settled.unionByName(newly_done)
     else:
         raise RuntimeError(f"links did not settle in {max_rounds} rounds")
-    return state.select(
+    return settled.unionByName(open_nodes).select(
         "node",
         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"),
         F.when(F.col("done"), F.col("top")).alias("top"),
@@ -137,7 +137,9 @@ def subtree_totals(
     and has no parent, which turns the graph into a forest. Totals then grow
     by doubling: after round k a node's total covers descendants closer
     than 2^k, and round k adds the totals of the nodes exactly 2^k below it,
-    found as the nodes whose 2^k-th ancestor it is.
+    found as the nodes whose 2^k-th ancestor it is. A node without such an
+    ancestor adds to nobody any more: it is written as it is, and what it still
+    gains is written beside it and added up at the end.
 
     Returns ``node``, ``group`` (the collapsed node it belongs to) and, per
     weight, ``<weight>_below``: the total of its group's subtree.
@@ -163,28 +165,19 @@ def subtree_totals(
         .join(group_of, "parent", "inner")
         .select(F.col("node").alias("group"), F.col("parent_group").alias("ptr"))
     )
-    totals = group.groupBy("group").agg(*[F.sum(w).alias(w) for w in weights])
-    state = cut_lineage(totals.join(forest_links, "group", "left"), "subtree")
+    sums = [F.sum(w).alias(w) for w in weights]
+    state = cut_lineage(group.groupBy("group").agg(*sums).join(forest_links, "group", "left"), "subtree")
+    settled, open_groups = state.filter("ptr IS NULL"), state.filter("ptr IS NOT NULL")
     for _ in range(max_rounds):
-        if state.filter(F.col("ptr").isNotNull()).isEmpty():
+        if open_groups.isEmpty():
             break
-        gained = (
-            state.filter(F.col("ptr").isNotNull())
-            .groupBy(F.col("ptr").alias("group"))
-            .agg(*[F.sum(w).alias(f"_add_{w}") for w in weights])
-        )
-        ahead = state.select(F.col("group").alias("ptr"), F.col("ptr").alias("_ptr"))
-        moved = state.join(ahead, "ptr", "left").join(gained, "group", "left")
-        state = cut_lineage(
-            moved.select(
-                "group",
-                F.col("_ptr").alias("ptr"),
-                *[(F.col(w) + F.coalesce(F.col(f"_add_{w}"), F.lit(0))).alias(w) for w in weights],
-            ),
-            "subtree",
-        )
+        gained = open_groups.select(F.col("ptr").alias("group"), F.lit(None).cast("bigint").alias("ptr"), *weights)
+        ahead = open_groups.select(F.col("group").alias("ptr"), F.col("ptr").alias("_ptr"))
+        moved = open_groups.join(ahead, "ptr", "left").select("group", F.col("_ptr").alias("ptr"), *weights)
+        state = moved.unionByName(gained).groupBy("group").agg(F.max("ptr").alias("ptr"), *sums)
+        state = cut_lineage(state, "subtree")
+        settled, open_groups = settled.unionByName(state.filter("ptr IS NULL")), state.filter("ptr IS NOT NULL")
     else:
         raise RuntimeError(f"links did not settle in {max_rounds} rounds")
-    return group.select("node", "group").join(
-        state.select("group", *[F.col(w).alias(f"{w}_below") for w in weights]), "group"
-    )
+    totals = settled.groupBy("group").agg(*[F.sum(w).alias(f"{w}_below") for w in weights])
+    return group.select("node", "group").join(totals, "group")

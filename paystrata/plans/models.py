@@ -8,14 +8,18 @@ import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.columns import text_key
 from paystrata.operators.latest import latest_per_key
 from paystrata.operators.lineage import cut_lineage
 
-CATEGORICAL = ["title_key", "department_id", "employment_key"]
+CATEGORICAL = ["title_bucket", "department_id", "employment_bucket"]
+
+# Titles and employment types are free text, so they are hashed into this many
+# categories: the model keeps its size however many spellings a larger export brings.
+TITLE_BUCKETS, EMPLOYMENT_BUCKETS = 2048, 256
 
 # A record is an outlier when its log pay is further from the model than
 # this many robust standard deviations (1.4826 x median absolute residual).
@@ -65,10 +69,17 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
+def _bucket(column: str, buckets: int) -> Column:
+    hashed = F.pmod(F.xxhash64(column), F.lit(buckets)).cast("string")
+    return F.when(F.col(column).isNotNull(), hashed)
+
+
 def _prepared(features: DataFrame) -> DataFrame:
     tenure = F.coalesce(F.col("tenure_years"), F.lit(0.0))
     return features.withColumns(
         {
+            "title_bucket": _bucket("title_key", TITLE_BUCKETS),
+            "employment_bucket": _bucket("employment_key", EMPLOYMENT_BUCKETS),
             "tenure": tenure,
             "tenure_sq": tenure * tenure,
             "tenure_known": F.col("tenure_years").isNotNull().cast("double"),

@@ -20,7 +20,7 @@ from paystrata.operators.policy import (
     reader_column,
 )
 from paystrata.plans import reports
-from paystrata.plans.enrichment import EMPLOYEES_ENRICHED_SQL
+from paystrata.plans.enrichment import EMPLOYEES_ENRICHED_SQL, enrich
 from paystrata.schemas import EMPLOYEE_COLUMNS
 
 
@@ -45,10 +45,20 @@ def secured_enriched(
 
 
 def secured_payroll_summary(
-    enriched: DataFrame, group_members: DataFrame, entitlements: DataFrame, reader: Reader
+    employees: DataFrame,
+    salaries: DataFrame,
+    departments: DataFrame,
+    group_members: DataFrame,
+    entitlements: DataFrame,
+    reader: Reader,
 ) -> DataFrame:
-    """The payroll summary over only the rows the reader may see."""
-    return reports.dept_payroll_summary(filter_departments(enriched, group_members, entitlements, reader))
+    """The payroll summary over only the rows the reader may see.
+
+    Employees are filtered before they meet the salaries, so hidden
+    departments are never shuffled.
+    """
+    visible = filter_departments(employees, group_members, entitlements, reader)
+    return reports.dept_payroll_summary(enrich(visible, salaries, departments))
 
 
 def secured_headcount_vs_budget(

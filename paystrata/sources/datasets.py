@@ -85,6 +85,10 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as headed CSV files that :func:`read_export` reads back unchanged."""
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = 500_000) -> None:
+    """Write ``df`` as headed CSV files that :func:`read_export` reads back unchanged.
+
+    Values may hold line breaks, so a file is read by one task; ``rows_per_file``
+    bounds what that task gets.
+    """
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
