@@ -51,7 +51,8 @@ def _scan(rows: DataFrame, windows: DataFrame, size: int) -> tuple[DataFrame, Da
     vocabulary = [r[0] for r in windows.select(F.explode("window").alias("w")).distinct().orderBy("w").collect()]
     known = rows.select(F.explode(F.expr(f"filter(words, w -> w IN {_in(vocabulary)})")).alias("w"))
     counts = known.groupBy("w").agg(F.count("*").alias("count"))
-    placed = windows.select("item_id", "window", F.posexplode("window").alias("at", "w")).join(counts, "w")
+    # One row for each word of the block, which block_words bounds; a join by word would gather common ones in a task.
+    placed = windows.select("item_id", "window", F.posexplode("window").alias("at", "w")).join(F.broadcast(counts), "w")
     rank = F.row_number().over(Window.partitionBy("item_id", "window").orderBy("count", "w", "at"))
     first = placed.withColumn("rank", rank).where("rank = 1")
     keyed = cut_lineage(first.select("item_id", "window", "at", F.col("w").alias("key")), "window-keys")

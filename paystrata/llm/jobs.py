@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """Replace personal numbers, dates and addresses; the key comes from PSEUDONYM_KEY unless given."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymise(docs, key or os.environ.get("PSEUDONYM_KEY", "not secret"))
+    key = key or os.environ.get("PSEUDONYM_KEY")
+    if not key:
+        warnings.warn("PSEUDONYM_KEY is not set: anyone can trace pseudonyms made with the default key", stacklevel=2)
+    return pseudonyms.pseudonymise(docs, key or "not secret")
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Format-preserving pseudonyms for personal numbers, dates and addresses.
 
-Card numbers, phone numbers, IPv4 addresses and dates are found by their shape,
+Card numbers, IBANs, phone numbers, IP addresses and dates are found by their shape,
 validated, and replaced by another valid value of the same format. A Feistel
 network, keyed by a secret, permutes the values of each format, so a value has
 the same pseudonym in all documents and two values of a format never share one.
@@ -16,10 +16,22 @@ from pyspark.sql import functions as F
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 IPV4 = r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])"
+#: All eight groups, or a shortened address of the global, local or link range.
+IPV6 = (
+    r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?:[23][0-9A-Fa-f]{3}|[Ff][C-Fc-f][0-9A-Fa-f]{2})(?::[0-9A-Fa-f]{1,4}){0,6}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\w:])"
+)
+#: In one piece, or in groups of four of which those behind the bank's code hold a digit.
+IBAN = (
+    r"(?<![\w])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}"
+    r"| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}(?: (?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?)(?![\w])"
+)
 PHONE = r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w])"
-CARD = r"(?<![\w])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![\w])"
-DATE = r"(?<![\w.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![\w])"
-ANY = "|".join((EMAIL, IPV4, PHONE, DATE, CARD))
+#: Any other number behind a plus sign.
+ABROAD = r"(?<![\w+])\+[1-9][0-9]{0,2}(?:[ ./-]?(?:\([0-9]{1,5}\)|[0-9]{2,12})){1,5}(?![\w])"
+CARD = r"(?<![\w])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![\w])"
+DATE = r"(?<![\w.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?:(?![\w])|(?=T[0-9]{2}:))"
+ANY = "|".join((EMAIL, IPV4, IPV6, IBAN, PHONE, ABROAD, DATE, CARD))
 #: Dates are permuted within spans of this many days, the first from 1970-01-01; 190 * 192 is about a century.
 SPAN = (190, 192)
 
@@ -74,24 +86,58 @@ def _fill(shape: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(shape)), one), "")
 
 
-def _card(text: Column, key: str) -> Column:
-    digits = _digits(text)
-    size = F.length(digits) - 1
+def _permuted_digits(digits: Column, key: str, kind: Column) -> Column:
+    """Up to 18 digits mapped one to one onto as many digits."""
+    size = F.length(digits)
     low = F.floor(size / 2)
-    payload = F.left(digits, size).cast("long")
     ten = lambda n: F.pow(F.lit(10.0), n).cast("long")
-    new = keyed_permutation(payload, ten(size - low), ten(low), key, F.concat(F.lit("card"), size.cast("string")))
-    new = F.lpad(new.cast("string"), size, F.lit("0"))
+    new = keyed_permutation(digits.cast("long"), ten(size - low), ten(low), key, F.concat(kind, size.cast("string")))
+    return F.lpad(new.cast("string"), size, F.lit("0"))
+
+
+def _card(text: Column, key: str) -> Column:
+    digits = _digits(text)
+    new = _permuted_digits(F.left(digits, F.length(digits) - 1), key, F.lit("card"))
     check = (10 - luhn_sum(F.concat(new, F.lit("0"))) % 10) % 10
     return F.when(luhn_sum(digits) % 10 == 0, _fill(text, F.concat(new, check.cast("string")))).otherwise(text)
 
 
+def _remainder(account: Column) -> Column:
+    """An account number, its letters read as 10 to 35, modulo 97."""
+
+    def add(rest: Column, place: Column) -> Column:
+        mark = F.substring(account, place, F.lit(1))
+        return F.when(mark <= "9", rest * 10 + mark.cast("int")).otherwise(rest * 100 + F.ascii(mark) - 55) % 97
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(account)), F.lit(0), add)
+
+
+def _iban(text: Column, key: str) -> Column:
+    plain = F.replace(text, F.lit(" "), F.lit(""))
+    country, account = F.left(plain, F.lit(2)), F.substring(plain, F.lit(5), F.length(plain))
+    digits = _digits(account)
+    # Two parts, because up to 30 digits are more than a long holds; the second one's mapping depends on the first.
+    head, tail = F.left(digits, F.lit(15)), F.substring(digits, F.lit(16), F.length(digits))
+    kind = F.concat(F.lit("iban"), country)
+    new = F.concat(
+        F.when(head != "", _permuted_digits(head, key, kind)).otherwise(""),
+        F.when(tail != "", _permuted_digits(tail, key, F.concat(kind, head))).otherwise(""),
+    )
+    check = 98 - _remainder(F.concat(_fill(account, new), country, F.lit("00")))
+    valid = _remainder(F.concat(account, F.left(plain, F.lit(4)))) == 1
+    return F.when(valid, _fill(text, F.concat(F.lpad(check.cast("string"), 2, "0"), new))).otherwise(text)
+
+
 def _phone(text: Column, key: str) -> Column:
     digits = _digits(text)
-    country = F.length(digits) - 10
-    half = F.lit(100_000)
+    size, half = F.length(digits), F.lit(100_000)
     new = keyed_permutation(F.right(digits, F.lit(10)).cast("long"), half, half, key, F.lit("phone"))
-    return _fill(text, F.concat(F.left(digits, country), F.lpad(new.cast("string"), 10, "0")))
+    ten_digits = F.concat(F.left(digits, size - 10), F.lpad(new.cast("string"), 10, "0"))
+    # Country codes have up to three digits, and without a separator nothing tells where they end.
+    country = F.left(digits, F.lit(3))
+    abroad = F.concat(country, _permuted_digits(F.substring(digits, F.lit(4), size), key, F.concat(F.lit("phone"), country)))
+    home = ~text.startswith("+") | (digits.startswith("1") & (size == 11))
+    return F.when(home, _fill(text, ten_digits)).when(size.between(8, 15), _fill(text, abroad)).otherwise(text)
 
 
 def _ipv4(text: Column, key: str) -> Column:
@@ -102,6 +148,25 @@ def _ipv4(text: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda p: p <= 255), F.array_join(octets.cast("array<string>"), ".")).otherwise(text)
 
 
+def _ipv6(text: Column, key: str) -> Column:
+    def groups(part: Column) -> Column:
+        return F.filter(F.split(part, ":"), lambda g: g != "")
+
+    before = groups(F.substring_index(text, "::", 1))
+    after = F.when(text.contains("::"), groups(F.substring_index(text, "::", -1))).otherwise(F.array().cast("array<string>"))
+    missing = F.greatest(F.lit(0), 8 - F.size(before) - F.size(after))
+    numbers = F.transform(F.concat(before, F.array_repeat(F.lit("0"), missing), after), lambda g: F.conv(g, 16, 10).cast("long"))
+
+    def add(done: Column, place: Column) -> Column:
+        # Each group's mapping depends on those before it, so neighbours in a network stay neighbours.
+        network = F.concat(F.lit("ipv6"), F.array_join(F.slice(numbers, F.lit(1), place - 1).cast("array<string>"), ":"))
+        new = keyed_permutation(F.element_at(numbers, place.cast("int")), F.lit(256), F.lit(256), key, network)
+        return F.concat(done, F.array(F.lower(F.hex(new))))
+
+    new = F.aggregate(F.sequence(F.lit(1), F.lit(8)), F.array().cast("array<string>"), add)
+    return F.when(F.size(numbers) == 8, F.array_join(new, ":")).otherwise(text)
+
+
 def _date(text: Column, key: str) -> Column:
     out = text
     for shape in ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy"):
@@ -125,7 +190,9 @@ def pseudonym(found: Column, key: str) -> Column:
         F.when(found.contains("@"), _email(found, key))
         .when(found.rlike(r"^[0-9]+([.][0-9]+){3}$"), _ipv4(found, key))
         .when(found.rlike(r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})$"), _date(found, key))
-        .when(F.length(_digits(found)).between(10, 13) & found.rlike("[^0-9]"), _phone(found, key))
+        .when(found.contains(":"), _ipv6(found, key))
+        .when(found.rlike("^[A-Z]"), _iban(found, key))
+        .when(found.rlike("^([+(]|[0-9]{3}[ .-])"), _phone(found, key))
         .otherwise(_card(found, key))
     )
 
@@ -133,16 +200,20 @@ def pseudonym(found: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with personal values of ``text_col`` replaced, and ``n_found`` and ``n_replaced``.
 
-    Card numbers must pass the Luhn check, addresses have parts up to 255 and
-    dates must exist; other numbers stay as they are. Phone numbers keep their
-    country code and punctuation, dates stay within about a century, and the
-    local part of an e-mail address becomes ``user`` and a keyed number. Null
-    texts stay null with counts of 0. Each row is treated by itself, so repeated
-    rows stay equal. Input columns named like the two counts are replaced.
+    Card numbers must pass the Luhn check and IBANs theirs, addresses have parts up
+    to 255 and dates must exist; other numbers stay as they are. Phone numbers are
+    those written as three, three and four digits, and any of 8 to 15 digits behind
+    a plus sign; they keep their country code and punctuation. IPv6 addresses come
+    out with all eight groups, IBANs keep their country and letters, dates stay
+    within about a century, and the local part of an e-mail address becomes ``user``
+    and a keyed number. Null texts stay null with counts of 0, an empty table stays
+    empty, and texts are searched whole, however long. Each row is treated by
+    itself, so repeated rows stay equal. Input columns named like the two counts
+    are replaced.
     """
     text = F.col(text_col)
     # Texts without a digit or an @ are left alone before the long pattern is tried.
-    likely = text.rlike(r"[0-9][ .)/-]?[0-9]|@")
+    likely = text.rlike(r"[0-9][ .)/-]?[0-9]|@|::")
     none = F.array().cast("array<string>")
     found = F.when(likely, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(none)
     rows = docs.withColumn("n_found", F.coalesce(found, none))

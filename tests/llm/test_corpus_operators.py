@@ -123,6 +123,47 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert (found[3]["text"], found[4]["text"], found[5]["text"], found[5]["n_replaced"]) == (None, "", "plain", 0)
 
 
+def permuted(value: int, high: int, low: int, key: str, kind: str) -> int:
+    """The keyed permutation, step by step."""
+    x, y = divmod(value, low)
+    for turn in range(8):
+        half = y if turn % 2 == 0 else x
+        shift = int(hashlib.sha256(f"{key}|{kind}|{turn}|{half}".encode()).hexdigest()[:15], 16)
+        x, y = ((x + shift) % high, y) if turn % 2 == 0 else (x, (y + shift) % low)
+    return x * low + y
+
+
+def test_pseudonyms_of_further_formats(spark):
+    # Numbers from public format examples and made-up ones.
+    found = {
+        "+49 30 1234567": r"\+49 3\d \d{7}",
+        "+49301234567": r"\+493\d{8}",
+        "3782 822463 10005": r"\d{4} \d{6} \d{5}",
+        "1984-02-29": r"\d{4}-\d\d-\d\d",
+        "DE89 3704 0044 0532 0130 00": r"DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d",
+        "GB82WEST12345698765432": r"GB\d\dWEST\d{14}",
+        "2001:db8::8a2e:370:7334": r"[0-9a-f]{1,4}(:[0-9a-f]{1,4}){7}",
+        "2001:0db8:0:0:0:8a2e:0370:7334": r"[0-9a-f]{1,4}(:[0-9a-f]{1,4}){7}",
+    }
+    clear = ["DE89 3704 0044 0532 0130 01", "std::vector", "10:30:15", "+12 34", "3782 822463 10006", "Nr. 12345"]
+    rows = [(k, f"at {t}{'T10:00' if t[4:5] == '-' else ''}, end") for k, t in enumerate([*found, *clear])] * 2
+    rows.append((99, "x " * 200_000 + "017-555-7713"))
+    out = pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    assert len(out) == len(rows) and len({(r["doc_id"], r["text"]) for r in out}) == len(found) + len(clear) + 1
+    texts = {r["doc_id"]: r["text"] for r in out}
+    new = [re.fullmatch(r"at (.*?)(T10:00)?, end", texts[k])[1] for k in range(len(found) + len(clear))]
+    for old, value, shape in zip(found, new, found.values()):
+        assert re.fullmatch(shape, value) and value != old, (old, value)
+    assert new[len(found) :] == clear
+    assert new[0].replace(" ", "") == new[1] and new[6] == new[7]
+    for value in new[4:6]:
+        plain = value.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert new[1] == f"+493{permuted(1234567, 10**4, 10**4, 'key', 'phone4938'):08}"
+    assert texts[99].endswith(re.sub(r"(...)(...)(....)", r"\1-\2-\3", f"{permuted(175557713, 10**5, 10**5, 'key', 'phone'):010}"))
+    assert pseudonyms.pseudonymise(spark.createDataFrame([], "doc_id long, text string"), "key").count() == 0
+
+
 def test_keyed_permutation_is_one_to_one(spark):
     value = pseudonyms.keyed_permutation(F.col("id"), F.lit(19), F.lit(23), "key", F.lit("kind"))
     assert sorted(r[0] for r in spark.range(19 * 23).select(value).collect()) == list(range(19 * 23))
