@@ -31,7 +31,11 @@ PHONE = r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]
 ABROAD = r"(?<![\w+])\+[1-9][0-9]{0,2}(?:[ ./-]?(?:\([0-9]{1,5}\)|[0-9]{2,12})){1,5}(?![\w])"
 CARD = r"(?<![\w])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![\w])"
 DATE = r"(?<![\w.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?:(?![\w])|(?=T[0-9]{2}:))"
-ANY = "|".join((EMAIL, IPV4, IPV6, IBAN, PHONE, ABROAD, DATE, CARD))
+#: No value begins inside a word, and only e-mail addresses begin with just any letters: most places are passed at once.
+ANY = (
+    rf"(?<!\w)(?:{EMAIL}|(?=[0-9+(]|[A-Z]{{2}}[0-9]{{2}}|[0-9A-Fa-f]{{1,4}}:)"
+    rf"(?:{'|'.join((IPV4, IPV6, IBAN, PHONE, ABROAD, DATE, CARD))}))"
+)
 #: Dates are permuted within spans of this many days, the first from 1970-01-01; 190 * 192 is about a century.
 SPAN = (190, 192)
 
