@@ -182,6 +182,25 @@ def test_merge_leaves_files_of_other_partitions_untouched(spark):
         lh.read("silver", "b", version=0)
 
 
+def test_merge_of_a_few_keys_stores_only_their_rows(spark):
+    lh = Lakehouse(spark, fresh_folder(spark, "test-lake"))
+    base = spark.createDataFrame([(k % 50, f"v{k}") for k in range(100)] + [(None, "no key")], "k long, v string")
+    lh.create_keyed(base, "silver", "few", "WRITE", "k")
+    spark.sparkContext.setJobGroup("versions", "looking a version up")
+    try:
+        assert lh.latest_version("silver", "few") == 0 and lh.exists("silver", "few")
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("versions")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    own = lh.rows_with("silver", "few", spark.createDataFrame([(3,), (None,), (3,)], "k long"))
+    assert sorted(map(tuple, own.collect())) == [(3, "v3"), (3, "v53")]
+    once = spark.createDataFrame([(3, "new", True), (50, "added", True)], "k long, v string, hit boolean")
+    for version in (1, 2):
+        assert lh.merge_parts(once, "silver", "few", "MERGE", "hit") == version
+        want = [tuple(r) for r in base.collect() if r.k != 3] + [(3, "new"), (50, "added")]
+        assert sorted(map(tuple, lh.read("silver", "few").collect()), key=str) == sorted(want, key=str)
+
+
 def test_partitioned_history_merge_matches_reference_sql(spark, sf01, duck):
     lh = Lakehouse(spark, fresh_folder(spark, "test-lake"))
     employees = spark.read.parquet(f"{sf01}/employees.parquet")
