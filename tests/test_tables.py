@@ -201,6 +201,18 @@ def test_merge_of_a_few_keys_stores_only_their_rows(spark):
         assert sorted(map(tuple, lh.read("silver", "few").collect()), key=str) == sorted(want, key=str)
 
 
+def test_large_partition_is_written_by_several_tasks(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    lh = Lakehouse(spark, fresh_folder(spark, "test-lake"))
+    spark.conf.set(size, "100k")
+    try:
+        lh.create_keyed(spark.range(0, 200_000, 1, 8).withColumn("v", F.sha2(F.col("id").cast("string"), 256)), "silver", "large", "WRITE", "id")
+    finally:
+        spark.conf.unset(size)
+    assert len(input_files(lh.read("silver", "large"))) > 4
+    assert lh.read("silver", "large").distinct().count() == 200_000
+
+
 def test_partitioned_history_merge_matches_reference_sql(spark, sf01, duck):
     lh = Lakehouse(spark, fresh_folder(spark, "test-lake"))
     employees = spark.read.parquet(f"{sf01}/employees.parquet")
