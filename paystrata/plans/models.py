@@ -26,6 +26,26 @@ TITLE_BUCKETS, EMPLOYMENT_BUCKETS = 2048, 256
 OUTLIER_SIGMAS = 4.0
 
 
+# An employee id with a larger share of all salary records (a pool account) is joined by
+# broadcast, so that no task gets all its records.
+FREQUENT_SHARE = 0.001
+
+
+def _with_person(records: DataFrame, person: DataFrame) -> DataFrame:
+    """``records`` with the row of ``person`` for their employee, if any.
+
+    At most ``1 / FREQUENT_SHARE`` ids can be frequent, so they and their rows are few.
+    Records without an id have no match and stay where they are, too.
+    """
+    known = records.filter(F.col("employee_id").isNotNull())
+    frequent = known.stat.freqItems(["employee_id"], FREQUENT_SHARE).first()[0] or []
+    own = F.col("employee_id").isin(frequent)
+    apart = records.filter(F.col("employee_id").isNull() | own)
+    return known.filter(~own).join(person, "employee_id", "left").unionByName(
+        apart.join(F.broadcast(person.filter(own)), "employee_id", "left")
+    )
+
+
 def salary_features(employees: DataFrame, salaries: DataFrame, as_of: str) -> DataFrame:
     """Salary records with the paid employee's title, department, tenure and employment type.
 
@@ -48,7 +68,7 @@ def salary_features(employees: DataFrame, salaries: DataFrame, as_of: str) -> Da
     since = F.coalesce("effective_date", F.lit(as_of).cast("date"))
     records = salaries.select("salary_id", "employee_id", "base_salary", since.alias("_since"))
     tenure = F.round(F.datediff("_since", "hire_date") / F.lit(365.25), 1)
-    return records.join(person, "employee_id", "left").withColumn("tenure_years", tenure).drop("_since", "hire_date")
+    return _with_person(records, person).withColumn("tenure_years", tenure).drop("_since", "hire_date")
 
 
 def _pipeline() -> Pipeline:

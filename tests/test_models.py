@@ -40,6 +40,31 @@ def test_outliers_catch_planted_records(spark, sf01):
     assert flagged.count() < 0.1 * total
 
 
+def test_records_of_a_frequent_employee_stay_spread(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    day = F.lit("2020-01-01").cast("date")
+    staff = spark.range(50).select(
+        F.col("id").alias("employee_id"), F.lit("Clerk").alias("job_title"), F.lit("D1").alias("department_id"),
+        F.lit("contract").alias("employment_type"), day.alias("hire_date"),
+    )
+    # Half of the records belong to one pool account, some to nobody, some to unknown ids.
+    owner = F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 101 != 0, F.col("id") % 60)
+    pay = spark.range(0, 8000, 1, 8).select(
+        F.col("id").alias("salary_id"), owner.cast("long").alias("employee_id"), F.lit(100).alias("base_salary"), day.alias("effective_date")
+    )
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        features = models.salary_features(staff, pay, "2026-07-01")
+        pool = features.filter(F.col("employee_id") == 7)
+        assert pool.select(F.spark_partition_id()).distinct().count() > 1
+        got = {r.salary_id: (r.employee_id, r.title_key) for r in features.collect()}
+    finally:
+        spark.conf.set(limit, before)
+    want = {r.salary_id: (r.employee_id, "clerk" if r.employee_id is not None and r.employee_id < 50 else None) for r in pay.collect()}
+    assert got == want and features.count() == 8000
+
+
 def test_title_clusters_match_plain_fingerprints(spark, sf01):
     df = jobs.title_normalization_clusters(spark, sf01).toPandas()
     emp = pd.read_parquet(f"{sf01}/employees.parquet")
