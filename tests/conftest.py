@@ -5,15 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
-from paystrata.schemas import TABLES
 from paystrata.session import build_session, ensure_checkpoint_dir
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from row_checks import data_root, duck_views
 
 
 def dataset(sf: str = "sf0.01") -> str:
@@ -36,11 +31,3 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def duck(sf01):
     return duck_views(sf01)
-
-
-def duck_views(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con

@@ -1,11 +1,27 @@
-"""Comparing Spark results with DuckDB results row by row."""
+"""Comparing Spark results with DuckDB results row by row, and the test tables in DuckDB."""
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
+import duckdb
 import pandas as pd
 
+from paystrata.schemas import TABLES
+
+
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+def duck_views(folder: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
 
 def _norm(value):
     if value is None:

@@ -9,8 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import data_root, duck_views
-from row_checks import assert_same_rows
+from row_checks import assert_same_rows, data_root, duck_views
 from paystrata import jobs
 from paystrata.plans import budgets, forecast, pay, release, repair
 
